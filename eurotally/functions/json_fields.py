@@ -1,8 +1,10 @@
 """Typed access to members of JSON record bodies.
 
-Bodies are parsed once into Spark's VARIANT type with ``try_parse_json``:
-truncated text, single quotes and repeated member names give NULL instead of
-an error, and members keep their JSON type. A member is read as text so that a
+Two readers are offered. :func:`read_members` parses a body once with
+``from_json`` into string members; it is the fast path for the high-volume
+transaction records. :func:`parse_json` parses into Spark's VARIANT type,
+which keeps each member's JSON type (string, number, boolean, null) for the
+envelopes whose rules depend on it. Members are compared as text so that a
 number and a numeric string are treated alike (``5`` and ``"5"``), while
 ``true``, objects and other text fail the numeric tests below.
 """
@@ -20,6 +22,32 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 KEY_PATTERN = r"^-?[0-9]+$"
 #: Text that starts a JSON object after optional JSON white space.
 OBJECT_START_PATTERN = r"^[ \t\r\n]*\{"
+#: Text that is braced as one JSON object, optional JSON white space around.
+OBJECT_TEXT_PATTERN = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+
+#: Strict JSON reading: no single quotes, NaN or leading zeros; malformed text
+#: lands in ``_corrupt``.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+}
+
+
+def read_members(text: Column, members: list[str]) -> Column:
+    """Parse a JSON object once into a struct of its ``members`` as text.
+
+    Strings come back as their content and numbers as written, so ``5`` and
+    ``"5"`` read alike; ``true`` and nested objects come back as JSON text and
+    fail the numeric tests. ``_corrupt`` holds text that is not valid JSON or
+    not an object. A repeated member name keeps its last value.
+    """
+    fields = ", ".join(f"`{m}` string" for m in members)
+    return F.from_json(text, f"{fields}, `_corrupt` string", JSON_OPTIONS)
 
 
 def parse_json(text: Column) -> Column:

@@ -6,7 +6,8 @@ by one core. :func:`running_totals` instead
 
 1. range-partitions the rows on (keys, order) into ``slices`` contiguous,
    equally sized runs of the global order; the range partitioner samples the
-   data, so a hot key is spread over many slices;
+   data, so a hot key is spread over many slices. The sliced rows are saved
+   with a reliable checkpoint in the cluster's checkpoint folder;
 2. computes running sums of each key inside each slice (a window over
    (slice, key), balanced because no slice is larger than 1/slices of the data);
 3. totals every (slice, key) and turns them into per-slice offsets: only the
@@ -24,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eurotally.session import checkpoint_dir
+
 SLICE = "_slice"
 
 
@@ -42,8 +45,15 @@ def running_totals(df: DataFrame, keys: list[str], order: list[Column | str],
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     names = list(measures)
     base = df.select("*", *[measures[m].alias(f"_v_{m}") for m in names])
+    # The slice of a row is the range partition it lands in. Range bounds come
+    # from sampling the input, so they are fixed once by a reliable checkpoint:
+    # both uses below then see the same slices, even when the input is an
+    # aggregate whose row order changes between evaluations or an executor is
+    # lost and a stage is recomputed.
+    checkpoint_dir(spark)
     ranged = (base.repartitionByRange(slices, *[F.col(k) for k in keys], *order_cols)
-              .withColumn(SLICE, F.spark_partition_id()))
+              .withColumn(SLICE, F.spark_partition_id())
+              .checkpoint(eager=True))
 
     local_w = (Window.partitionBy(SLICE, *keys).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

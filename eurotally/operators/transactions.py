@@ -39,6 +39,9 @@ PAYMENT_TOPIC = "Payments_topic"
 #: Record identity within a topic-partitioned log.
 RECORD_ID = ["topic", "partition", "offset"]
 
+#: Members of a transaction body.
+BODY_MEMBERS = ["Counter", "Value", "Currency", "Rate", "Manager"]
+
 #: Rejection reasons in the order they are tested.
 REASONS = ["bad_topic", "bad_key", "null_body", "bad_json", "missing_field",
            "bad_number", "zero_rate"]
@@ -52,6 +55,19 @@ def _kind(topic: Column) -> Column:
             .when(topic == F.lit(PAYMENT_TOPIC), F.lit("payment")))
 
 
+def evaluate_once(df: DataFrame, columns: list[Column], drop: tuple[str, ...] = ()) -> DataFrame:
+    """Append ``columns`` computed exactly once per row.
+
+    The columns are produced by a one-row generator (``inline`` of a one-element
+    array of structs). Predicates on generated columns cannot be pushed below a
+    generator, so later filters reuse the values instead of re-evaluating
+    expensive expressions (JSON parsing, regular expressions) in every
+    predicate that mentions them.
+    """
+    kept = [name for name in df.columns if name not in drop]
+    return df.select(*kept, F.inline(F.array(F.struct(*columns))))
+
+
 def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Decode every record into transaction columns plus ``reason``.
 
@@ -60,64 +76,78 @@ def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     the narrow decoded rows, after the JSON bodies are gone, so the shuffle it
     needs carries about a hundred bytes per record whatever the body size.
     Works on streaming DataFrames with ``distinct=False``.
+
+    Each body is parsed a single time per record, by one ``from_json`` into
+    string members inside :func:`evaluate_once`; the validation rules then
+    test the members as often as they need without parsing again.
     """
-    body = F.col("value")
-    parsed = J.parse_json(body)
-    counter_t = J.member_text(parsed, "$.Counter")
-    value_t = J.member_text(parsed, "$.Value")
-    currency = J.member_text(parsed, "$.Currency")
-    rate_t = J.member_text(parsed, "$.Rate")
-    manager_t = J.member_text(parsed, "$.Manager")
-
-    kind = _kind(F.col("topic"))
-    is_payment = kind == F.lit("payment")
-    key = F.col("key")
-    client_id = F.when(key.rlike(J.KEY_PATTERN), key.try_cast("bigint"))
-
-    counter = J.integral_value(counter_t)
-    value = J.number_value(value_t)
-    rate = J.number_value(rate_t)
-    manager = J.integral_value(manager_t)
-
-    missing = (counter_t.isNull() | value_t.isNull() | currency.isNull() | rate_t.isNull()
-               | (is_payment & manager_t.isNull()))
-    bad_number = (counter.isNull() | value.isNull() | rate.isNull()
-                  | (manager_t.isNotNull() & manager.isNull()))
-    zero_rate = (currency != F.lit(EURO)) & (rate == F.lit(0.0))
-    null_body = body.isNull()
-
-    reason = (F.when(kind.isNull(), F.lit("bad_topic"))
-              .when(key.isNotNull() & client_id.isNull(), F.lit("bad_key"))
-              .when(null_body & is_payment, F.lit("null_body"))
-              .when(null_body, F.lit(None))
-              .when(~J.is_json_object(body, parsed), F.lit("bad_json"))
+    parsed = evaluate_once(
+        records.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "key",
+                       "value",
+                       F.col("value").isNull().alias("null_body"),
+                       F.col("value").rlike(J.OBJECT_TEXT_PATTERN).alias("object_text")),
+        [J.read_members(F.col("value"), BODY_MEMBERS).alias("body")],
+        drop=("value",),
+    )
+    members = parsed.select(
+        "topic", "partition", "offset", "ts", "key", "null_body",
+        (F.coalesce(F.col("object_text"), F.lit(False))
+         & F.col("body").isNotNull() & F.col("body._corrupt").isNull()).alias("is_object"),
+        F.col("body.Counter").alias("counter_t"),
+        F.col("body.Value").alias("value_t"),
+        F.col("body.Currency").alias("currency_t"),
+        F.col("body.Rate").alias("rate_t"),
+        F.col("body.Manager").alias("manager_t"))
+    typed = evaluate_once(members, [
+        _kind(F.col("topic")).alias("kind"),
+        F.col("key").isNotNull().alias("has_key"),
+        F.when(F.col("key").rlike(J.KEY_PATTERN), F.col("key").try_cast("bigint")).alias("client_id"),
+        J.integral_value(F.col("counter_t")).alias("counter"),
+        J.number_value(F.col("value_t")).alias("value"),
+        J.number_value(F.col("rate_t")).alias("rate"),
+        J.integral_value(F.col("manager_t")).alias("manager_id"),
+    ]).drop("key")
+
+    c = F.col
+    is_payment = c("kind") == F.lit("payment")
+    missing = (c("counter_t").isNull() | c("value_t").isNull() | c("currency_t").isNull()
+               | c("rate_t").isNull() | (is_payment & c("manager_t").isNull()))
+    bad_number = (c("counter").isNull() | c("value").isNull() | c("rate").isNull()
+                  | (c("manager_t").isNotNull() & c("manager_id").isNull()))
+    zero_rate = (c("currency_t") != F.lit(EURO)) & (c("rate") == F.lit(0.0))
+    reason = (F.when(c("kind").isNull(), F.lit("bad_topic"))
+              .when(c("has_key") & c("client_id").isNull(), F.lit("bad_key"))
+              .when(c("null_body") & is_payment, F.lit("null_body"))
+              .when(c("null_body"), F.lit(None).cast("string"))
+              .when(~c("is_object"), F.lit("bad_json"))
               .when(missing, F.lit("missing_field"))
               .when(bad_number, F.lit("bad_number"))
               .when(zero_rate, F.lit("zero_rate")))
+    checked = typed.select("*", reason.alias("reason"))
+
+    def valid(col: Column) -> Column:
+        return F.when(c("reason").isNull(), col)
 
     # A credit without a body is a 0.0 euro credit; its other fields stay NULL.
-    value_out = F.when(null_body, F.lit(0.0)).otherwise(value)
-    currency_out = F.when(null_body, F.lit(EURO)).otherwise(currency)
-
-    decoded = records.select(
-        "topic", "partition", "offset",
-        F.col("timestamp").alias("ts"),
-        kind.alias("kind"),
-        client_id.alias("client_id"),
-        manager.alias("manager_id"),
-        counter.alias("counter"),
-        value_out.alias("value"),
-        currency_out.alias("currency"),
-        rate.alias("rate"),
-        reason.alias("reason"),
-    ).withColumn("eur", F.when(F.col("reason").isNull(),
-                               to_eur(F.col("value"), F.col("currency"), F.col("rate"))))
-    # Invalid rows keep only what identifies them and why they failed.
-    cleared = [F.when(F.col("reason").isNull(), F.col(c)).alias(c)
-               for c in ["kind", "client_id", "manager_id", "counter", "value", "currency", "rate"]]
-    decoded = decoded.select("topic", "partition", "offset", "ts", *cleared, "eur", "reason")
+    value_out = F.when(c("null_body"), F.lit(0.0)).otherwise(c("value"))
+    currency_out = F.when(c("null_body"), F.lit(EURO)).otherwise(c("currency_t"))
+    decoded = checked.select(
+        "topic", "partition", "offset", "ts",
+        valid(c("kind")).alias("kind"),
+        valid(c("client_id")).alias("client_id"),
+        valid(c("manager_id")).alias("manager_id"),
+        valid(c("counter")).alias("counter"),
+        valid(value_out).alias("value"),
+        valid(currency_out).alias("currency"),
+        valid(c("rate")).alias("rate"),
+        valid(to_eur(value_out, currency_out, c("rate"))).alias("eur"),
+        "reason")
     if distinct:
-        decoded = decoded.dropDuplicates(RECORD_ID)
+        # Copies of a record are identical rows, so a distinct over the decoded
+        # columns keeps one per (topic, partition, offset). It plans as a hash
+        # aggregate with map-side pre-aggregation, unlike dropDuplicates on a
+        # subset, which needs first() buffers and a sort-based aggregate.
+        decoded = decoded.distinct()
     return decoded
 
 
