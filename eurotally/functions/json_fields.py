@@ -38,6 +38,12 @@ JSON_OPTIONS = {
 }
 
 
+def is_braced_object(text: Column) -> Column:
+    """True when text, without surrounding JSON white space, is wrapped in braces."""
+    inner = F.trim(text, F.lit(" \t\r\n"))
+    return inner.startswith("{") & inner.endswith("}")
+
+
 def read_members(text: Column, members: list[str]) -> Column:
     """Parse a JSON object once into a struct of its ``members`` as text.
 

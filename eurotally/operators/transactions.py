@@ -68,6 +68,22 @@ def evaluate_once(df: DataFrame, columns: list[Column], drop: tuple[str, ...] =
     return df.select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
+def _spread(records: DataFrame) -> DataFrame:
+    """Spread a batch over the cluster's cores when its scan has fewer tasks.
+
+    Large inputs already have many more file splits than cores and are
+    decoded where they are read. A small input read as a few row groups is
+    hash-partitioned by record id first; that partitioning also serves the
+    deduplication that follows, so it adds no shuffle of its own there.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, *RECORD_ID)
+
+
 def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Decode every record into transaction columns plus ``reason``.
 
@@ -82,10 +98,10 @@ def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     test the members as often as they need without parsing again.
     """
     parsed = evaluate_once(
-        records.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "key",
-                       "value",
-                       F.col("value").isNull().alias("null_body"),
-                       F.col("value").rlike(J.OBJECT_TEXT_PATTERN).alias("object_text")),
+        _spread(records).select(
+            "topic", "partition", "offset", F.col("timestamp").alias("ts"), "key", "value",
+            F.col("value").isNull().alias("null_body"),
+            J.is_braced_object(F.col("value")).alias("object_text")),
         [J.read_members(F.col("value"), BODY_MEMBERS).alias("body")],
         drop=("value",),
     )
