@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.operators import approx, audit
-from eurotally.plans.ledger import transactions_of
+from eurotally.plans.ledger import shared_transactions_of, transactions_of
 from eurotally.sources.tables import read_records, read_table
 
 
@@ -32,8 +32,8 @@ def stamped_manager_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_payers_per_hour(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_distinct_payers_per_hour(transactions_of(spark, base))
+    return approx.approx_distinct_payers_per_hour(shared_transactions_of(spark, base))
 
 
 def approx_payment_quantiles_per_manager(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_payment_quantiles_per_manager(transactions_of(spark, base))
+    return approx.approx_payment_quantiles_per_manager(shared_transactions_of(spark, base))

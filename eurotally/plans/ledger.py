@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.operators import history, leaders, metrics, transactions, windows
@@ -25,6 +26,18 @@ def transactions_of(spark: SparkSession, base: str) -> DataFrame:
     return transactions.decode_transactions(read_records(spark, base))
 
 
+def shared_transactions_of(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded transactions kept on the executors for jobs that read them several times.
+
+    Jobs that combine several metrics (changelogs, summaries, listings) read
+    the transactions in many branches, each pushing its own filters below
+    the deduplication, so Spark cannot share one scan between them. Keeping
+    the decoded rows (memory first, spilling to disk) decodes them once; a
+    lost executor's blocks are recomputed from the records.
+    """
+    return transactions_of(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def decode_transactions(spark: SparkSession, base: str) -> DataFrame:
     return transactions_of(spark, base)
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.operators import reports
-from eurotally.plans.ledger import transactions_of
+from eurotally.plans.ledger import shared_transactions_of, transactions_of
 from eurotally.sources.tables import read_table
 
 #: Defaults of :func:`clients_without_payments_window` (UTC).
@@ -41,12 +41,12 @@ def report_client_bill(spark: SparkSession, base: str) -> DataFrame:
 
 def list_clients(spark: SparkSession, base: str) -> DataFrame:
     return reports.list_clients(_accounts(spark, base), _managers(spark, base),
-                                transactions_of(spark, base))
+                                shared_transactions_of(spark, base))
 
 
 def list_managers(spark: SparkSession, base: str) -> DataFrame:
     return reports.list_managers(_managers(spark, base), _accounts(spark, base),
-                                 transactions_of(spark, base))
+                                 shared_transactions_of(spark, base))
 
 
 def list_currencies(spark: SparkSession, base: str) -> DataFrame:
@@ -54,7 +54,7 @@ def list_currencies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def results_summary(spark: SparkSession, base: str) -> DataFrame:
-    return reports.results_summary(transactions_of(spark, base))
+    return reports.results_summary(shared_transactions_of(spark, base))
 
 
 def clients_without_payments(spark: SparkSession, base: str) -> DataFrame:
@@ -78,4 +78,4 @@ def top_manager_detail(spark: SparkSession, base: str) -> DataFrame:
 
 def manager_portfolio(spark: SparkSession, base: str) -> DataFrame:
     return reports.manager_portfolio(_managers(spark, base), _accounts(spark, base),
-                                     transactions_of(spark, base))
+                                     shared_transactions_of(spark, base))
