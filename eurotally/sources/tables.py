@@ -49,3 +49,24 @@ def read_record_stream(spark: SparkSession, folder: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a relational table over JDBC, split into ranges of a numeric column.
+
+    With ``partition_column`` and its bounds, Spark issues ``num_partitions``
+    range queries in parallel instead of one scan through a single
+    connection; filters and column selection are pushed into the queries.
+    The JDBC driver must be on the cluster's class path.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions or 8)))
+    return reader.load()

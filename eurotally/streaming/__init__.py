@@ -1,5 +1,8 @@
 """Incremental ledger jobs on Structured Streaming."""
 
 from eurotally.streaming.ledger_stream import LedgerStream
+from eurotally.streaming.lookups import FeedStream, FirstSeenLookup
+from eurotally.streaming.windowed import WindowedMetricsStream, windowed_metrics
 
-__all__ = ["LedgerStream"]
+__all__ = ["LedgerStream", "FeedStream", "FirstSeenLookup", "WindowedMetricsStream",
+           "windowed_metrics"]
