@@ -127,11 +127,11 @@ def latest_hourly_count_per_client(spark: SparkSession, base: str) -> DataFrame:
 
 
 def balance_history(spark: SparkSession, base: str) -> DataFrame:
-    return history.balance_history(transactions_of(spark, base))
+    return history.balance_history(shared_transactions_of(spark, base))
 
 
 def lowest_balance_per_client(spark: SparkSession, base: str) -> DataFrame:
-    return history.lowest_balance_per_client(transactions_of(spark, base))
+    return history.lowest_balance_per_client(shared_transactions_of(spark, base))
 
 
 def client_balance_as_of(spark: SparkSession, base: str,
@@ -148,7 +148,7 @@ def biggest_debtor(spark: SparkSession, base: str) -> DataFrame:
 
 
 def biggest_debtor_lowest_ever(spark: SparkSession, base: str) -> DataFrame:
-    return leaders.biggest_debtor_lowest_ever(transactions_of(spark, base))
+    return leaders.biggest_debtor_lowest_ever(shared_transactions_of(spark, base))
 
 
 def biggest_debtor_last_update(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+import uuid
+
+from pyspark.sql import functions as F
+
+from eurotally.session import checkpoint_dir
 from eurotally.streaming.ledger_stream import LedgerStream
+from eurotally.streaming.windowed import WindowedMetricsStream
 
 RECORD_FILES = "tx_records*.parquet"
 
@@ -35,3 +42,12 @@ def stream_manager_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_overall_results(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).overall_results()
+
+
+def stream_windowed_bill(spark: SparkSession, base: str) -> DataFrame:
+    """30-second bills kept by a watermarked stream (windows close a day after they start)."""
+    stream = WindowedMetricsStream(
+        spark, os.path.join(checkpoint_dir(spark), f"windows-{uuid.uuid4().hex}"), seconds=30)
+    stream.run_folder(base, glob=RECORD_FILES)
+    return (stream.windows().where(F.col("bill").isNotNull())
+            .select("client_id", "window_start", "window_end", "bill"))

@@ -37,9 +37,8 @@ from eurotally.operators.reports import merge_single_rows
 from eurotally.operators.transactions import (RECORD_ID, TRANSACTION_COLUMNS,
                                               decode_records)
 from eurotally.session import checkpoint_dir
-from eurotally.sources.tables import read_record_stream
-
-BATCH = "batch_id"
+from eurotally.streaming.runner import run_available
+from eurotally.streaming.versioned import BATCH, VersionedTable
 
 
 class LedgerStream:
@@ -54,6 +53,11 @@ class LedgerStream:
         self.managers = os.path.join(workdir, "manager_revenue")
         self.results = os.path.join(workdir, "results")
         self.checkpoint = os.path.join(workdir, "_checkpoint")
+        self._tables = {
+            self.clients: VersionedTable(spark, self.clients, ["client_id"]),
+            self.managers: VersionedTable(spark, self.managers, ["manager_id"]),
+            self.results: VersionedTable(spark, self.results, ["id"]),
+        }
 
     @classmethod
     def in_checkpoint_dir(cls, spark: SparkSession, name: str = "ledger") -> "LedgerStream":
@@ -70,15 +74,8 @@ class LedgerStream:
             raise
 
     def _latest(self, path: str, key: str, before: int | None = None) -> DataFrame | None:
-        """Current rows of a versioned table: the highest batch id per key."""
-        table = self._read(path)
-        if table is None:
-            return None
-        if before is not None:
-            table = table.where(F.col(BATCH) < before)
-        values = [c for c in table.columns if c not in (key, BATCH)]
-        return table.groupBy(key).agg(
-            *[F.max_by(c, BATCH).alias(c) for c in values])
+        """Current rows of a versioned metric table: the highest batch id per key."""
+        return self._tables[path].current(before)
 
     def landed_transactions(self) -> DataFrame | None:
         table = self._read(self.transactions)
@@ -129,9 +126,7 @@ class LedgerStream:
         return fresh
 
     def _write_version(self, rows: DataFrame, path: str, batch_id: int) -> None:
-        (rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(path))
+        self._tables[path].write(rows, batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and upsert the metrics it changes."""
@@ -218,11 +213,8 @@ class LedgerStream:
     def run_folder(self, folder: str, glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> None:
         """Consume every record file now in ``folder`` and stop; resumes on the next call."""
-        stream = read_record_stream(self.spark, folder, max_files_per_trigger, glob)
-        query = self.start(stream, available_now=True)
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
+        run_available(self.spark, folder, self.process_batch, self.checkpoint, glob,
+                      max_files_per_trigger)
 
 
 def _add(stored: str, delta: str):
