@@ -44,7 +44,7 @@ from eurotally.streaming.versioned import BATCH, VersionedTable
 class LedgerStream:
     """The folders of one ledger stream and the logic of one micro-batch."""
 
-    def __init__(self, spark: SparkSession, workdir: str):
+    def __init__(self, spark: SparkSession, workdir: str, snapshot_every: int = 50):
         self.spark = spark
         self.workdir = workdir
         self.transactions = os.path.join(workdir, "transactions")
@@ -54,9 +54,9 @@ class LedgerStream:
         self.results = os.path.join(workdir, "results")
         self.checkpoint = os.path.join(workdir, "_checkpoint")
         self._tables = {
-            self.clients: VersionedTable(spark, self.clients, ["client_id"]),
-            self.managers: VersionedTable(spark, self.managers, ["manager_id"]),
-            self.results: VersionedTable(spark, self.results, ["id"]),
+            self.clients: VersionedTable(spark, self.clients, ["client_id"], snapshot_every),
+            self.managers: VersionedTable(spark, self.managers, ["manager_id"], snapshot_every),
+            self.results: VersionedTable(spark, self.results, ["id"], snapshot_every),
         }
 
     @classmethod

@@ -4,6 +4,11 @@ Each micro-batch writes the absolute values of the rows it changed under its
 batch id (overwriting that batch's own folder, so a replayed batch writes the
 same files again). The current table is, per key, the row of the highest
 batch id; ``current(before=b)`` gives the table as it stood before batch ``b``.
+
+Every ``snapshot_every`` batches the whole current table is also written as a
+snapshot. Reads start from the latest usable snapshot and add only the
+versions written after it, which partition pruning keeps to a few folders,
+so reading stays cheap however many batches have run.
 """
 
 from __future__ import annotations
@@ -12,32 +17,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+SNAPSHOT = "snapshot_id"
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str],
+                 snapshot_every: int | None = 50):
         self.spark = spark
         self.path = path
+        self.snapshots = path + "_snapshots"
         self.keys = keys
-
-    def _read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+        self.snapshot_every = snapshot_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path))
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshot(batch_id)
+
+    def snapshot(self, batch_id: int) -> None:
+        """Write the table as of the end of ``batch_id`` as a snapshot."""
+        current = self.current(before=batch_id + 1)
+        (current.withColumn(SNAPSHOT, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SNAPSHOT).parquet(self.snapshots))
+
+    def _latest_snapshot(self, before: int | None) -> tuple[DataFrame | None, int | None]:
+        snaps = _read(self.spark, self.snapshots)
+        if snaps is None:
+            return None, None
+        ids = snaps.select(SNAPSHOT).distinct()
+        if before is not None:
+            ids = ids.where(F.col(SNAPSHOT) < before)
+        latest = ids.agg(F.max(SNAPSHOT)).first()[0]
+        if latest is None:
+            return None, None
+        return snaps.where(F.col(SNAPSHOT) == latest).drop(SNAPSHOT), latest
 
     def current(self, before: int | None = None) -> DataFrame | None:
-        table = self._read()
+        table = _read(self.spark, self.path)
         if table is None:
             return None
         if before is not None:
             table = table.where(F.col(BATCH) < before)
+        base, snapshot_id = self._latest_snapshot(before)
+        if base is not None:
+            table = table.where(F.col(BATCH) > snapshot_id).unionByName(
+                base.withColumn(BATCH, F.lit(snapshot_id).cast("long")))
         values = [c for c in table.columns if c not in self.keys and c != BATCH]
         return table.groupBy(*self.keys).agg(*[F.max_by(c, BATCH).alias(c) for c in values])

@@ -57,7 +57,8 @@ def test_stream_resumes_and_equals_batch(spark, scratch):
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     records = read_records(spark, data_dir("sf0.001"))
-    stream = LedgerStream(spark, os.path.join(scratch, "ledger"))
+    # a snapshot after every batch: reads then combine snapshots and later versions
+    stream = LedgerStream(spark, os.path.join(scratch, "ledger"), snapshot_every=1)
     first = records.where(F.col("offset") % 2 == 0)
     second = records.where(F.col("offset") % 2 == 1)
     stream.process_batch(first, 0)
@@ -68,6 +69,10 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert stream.landed_transactions().count() == decode_transactions(records).count()
     stream.process_batch(first, 2)           # records seen before add nothing
     assert_same_rows(spark_rows(stream.client_metrics()), before)
+    tx = decode_transactions(records)
+    expected = metrics.client_sums(tx).select(
+        "client_id", "credits", "payments", (F.col("payments") - F.col("credits")).alias("balance"))
+    assert_same_rows(before, spark_rows(expected))
 
 
 def _copy_parquet(src_dir, dest, index):
