@@ -30,3 +30,15 @@ def apply_admin_requests(spark: SparkSession, base: str) -> DataFrame:
         _t(spark, base, "admin_requests"), _t(spark, base, "account_managers"),
         _t(spark, base, "client_accounts"), _t(spark, base, "currency_rates"),
     ).drop("reason")
+
+
+def admin_request_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected administration requests with the reason each was refused.
+
+    Reasons: ``unknown_action``, ``bad_manager_id`` (not a strict integer),
+    ``unknown_manager``, ``missing_currency``, ``bad_rate``, ``currency_exists``.
+    """
+    applied = admin.apply_admin_requests(
+        _t(spark, base, "admin_requests"), _t(spark, base, "account_managers"),
+        _t(spark, base, "client_accounts"), _t(spark, base, "currency_rates"))
+    return applied.where(~applied["accepted"]).select("request_id", "action", "reason")

@@ -66,3 +66,18 @@ def test_managers_numbered_from_one_when_empty(spark):
     reqs = requests(spark, [(1, 5, "add_manager", "z", None, None, None),
                             (2, 0, "add_manager", "y", None, None, None)])
     assert {r.request_id: r.id for r in admin.add_managers(reqs, empty).collect()} == {2: 1, 1: 2}
+
+
+def test_every_rejected_request_has_a_reason(spark):
+    managers, accounts, currencies = registries(spark)
+    reqs = requests(spark, [
+        (1, 0, "add_client", "p", "x1", None, None),
+        (2, 1, "add_currency", None, None, None, "1"),
+        (3, 2, "add_currency", None, None, "Yen", ""),
+        (4, 3, "add_currency", None, None, "Dollar", "2"),
+        (5, 4, "remove_client", "p", None, None, None),
+    ])
+    out = {r.request_id: r.reason
+           for r in admin.apply_admin_requests(reqs, managers, accounts, currencies).collect()}
+    assert out == {1: "bad_manager_id", 2: "missing_currency", 3: "bad_rate",
+                   4: "currency_exists", 5: "unknown_action"}
