@@ -72,6 +72,24 @@ def top_manager_last_update(tx: DataFrame) -> DataFrame:
             .where(F.col("n") > 0).select("manager_id"))
 
 
-__all__ = ["biggest_debtor", "biggest_debtor_lowest_ever", "biggest_debtor_last_update",
+def debtor(tx: DataFrame, by: str = "current") -> DataFrame:
+    """The biggest debtor by ``"current"`` balance, ``"lowest_ever"`` balance or ``"last_update"``."""
+    modes = {"current": biggest_debtor, "lowest_ever": biggest_debtor_lowest_ever,
+             "last_update": biggest_debtor_last_update}
+    if by not in modes:
+        raise ValueError(f"by must be one of {sorted(modes)}, not {by!r}")
+    return modes[by](tx)
+
+
+def manager(tx: DataFrame, by: str = "revenue") -> DataFrame:
+    """The top manager by ``"revenue"``, ``"max_payment"`` or ``"last_update"``."""
+    modes = {"revenue": top_manager, "max_payment": top_manager_max_payment,
+             "last_update": top_manager_last_update}
+    if by not in modes:
+        raise ValueError(f"by must be one of {sorted(modes)}, not {by!r}")
+    return modes[by](tx)
+
+
+__all__ = ["debtor", "manager", "biggest_debtor", "biggest_debtor_lowest_ever", "biggest_debtor_last_update",
            "top_manager", "top_manager_max_payment", "top_manager_last_update",
            "payments_by_manager"]

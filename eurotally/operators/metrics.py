@@ -81,6 +81,15 @@ def balance_per_client_outer(tx: DataFrame) -> DataFrame:
         (F.coalesce(payment_sum(), F.lit(0.0)) - F.coalesce(credit_sum(), F.lit(0.0))).alias("balance"))
 
 
+def balance(tx: DataFrame, how: str = "inner") -> DataFrame:
+    """Per-client balance: ``"inner"`` needs both kinds, ``"outer"`` counts a missing side as 0.0."""
+    if how == "inner":
+        return balance_per_client(tx)
+    if how == "outer":
+        return balance_per_client_outer(tx)
+    raise ValueError(f"how must be 'inner' or 'outer', not {how!r}")
+
+
 def totals(tx: DataFrame) -> DataFrame:
     """One row: total credits, payments and balance, NULL client keys included."""
     return tx.agg(credit_sum().alias("total_credits"), payment_sum().alias("total_payments")).select(

@@ -50,10 +50,22 @@ def windowed_payments(tx: DataFrame, seconds: int = BILL_SECONDS) -> DataFrame:
     return _flatten(agg, "payments")
 
 
-def windowed_bill(tx: DataFrame, seconds: int = BILL_SECONDS) -> DataFrame:
-    """|payments - credits| per client and window holding both kinds."""
+def _bill(how: str):
+    if how == "inner":
+        return F.abs(payment_sum() - credit_sum())
+    if how == "outer":
+        return F.abs(F.coalesce(payment_sum(), F.lit(0.0)) - F.coalesce(credit_sum(), F.lit(0.0)))
+    raise ValueError(f"how must be 'inner' or 'outer', not {how!r}")
+
+
+def windowed_bill(tx: DataFrame, seconds: int = BILL_SECONDS, how: str = "inner") -> DataFrame:
+    """|payments - credits| per client and window.
+
+    With ``how="inner"`` (the ledger's rule) only windows holding both kinds
+    have a bill; ``"outer"`` counts a missing side as 0.0.
+    """
     agg = (_keyed(tx).groupBy("client_id", _window(seconds))
-           .agg(F.abs(payment_sum() - credit_sum()).alias("bill"))
+           .agg(_bill(how).alias("bill"))
            .where(F.col("bill").isNotNull()))
     return _flatten(agg, "bill")
 
@@ -63,13 +75,26 @@ def daily_bill(tx: DataFrame) -> DataFrame:
     return windowed_bill(tx, 86_400)
 
 
-def monthly_bill(tx: DataFrame) -> DataFrame:
+def monthly_bill(tx: DataFrame, how: str = "inner") -> DataFrame:
     """The bill per client and UTC calendar month (``month`` is its first day)."""
     return (_keyed(tx).groupBy("client_id", utc_month(F.col("ts")).alias("month"))
-            .agg(F.abs(payment_sum() - credit_sum()).alias("bill"))
+            .agg(_bill(how).alias("bill"))
             .where(F.col("bill").isNotNull()))
 
 
+def bill(tx: DataFrame, duration: str = "30 seconds", how: str = "inner") -> DataFrame:
+    """Bills per client for a window ``duration``: ``"<n> seconds|minutes|hours|days"`` or ``"month"``."""
+    if duration == "month":
+        return monthly_bill(tx, how)
+    return windowed_bill(tx, _seconds(duration), how)
+
+
+def _seconds(duration: str) -> int:
+    amount, unit = duration.split()
+    factor = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * factor
+
+
 def hourly_payment_count(tx: DataFrame, seconds: int = COUNT_SECONDS) -> DataFrame:
     """Number of payments per client and clock hour."""
     agg = _keyed(tx, "payment").groupBy("client_id", _window(seconds)).agg(
