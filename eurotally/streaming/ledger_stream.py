@@ -121,7 +121,10 @@ class LedgerStream:
         fresh = rows if earlier is None else rows.join(earlier, RECORD_ID, "left_anti")
         written = self._earlier(path, days, batch_id, same_batch=True)
         to_write = fresh if written is None else fresh.join(written, RECORD_ID, "left_anti")
+        # Rebalancing by date writes few files per date, and adaptive
+        # execution splits a date that holds a large share of the rows.
         (to_write.withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .hint("rebalance", "event_date")
          .write.mode("append").partitionBy("event_date").parquet(path))
         return fresh
 
