@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from eurotally.operators import metrics
 from eurotally.operators.history import lowest_balance_per_client
-from eurotally.operators.transactions import payments_by_manager
 
 
 def _event_key():
@@ -90,6 +89,6 @@ def manager(tx: DataFrame, by: str = "revenue") -> DataFrame:
     return modes[by](tx)
 
 
-__all__ = ["debtor", "manager", "biggest_debtor", "biggest_debtor_lowest_ever", "biggest_debtor_last_update",
-           "top_manager", "top_manager_max_payment", "top_manager_last_update",
-           "payments_by_manager"]
+__all__ = ["debtor", "manager", "biggest_debtor", "biggest_debtor_lowest_ever",
+           "biggest_debtor_last_update", "top_manager", "top_manager_max_payment",
+           "top_manager_last_update"]
