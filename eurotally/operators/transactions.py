@@ -78,8 +78,13 @@ def _spread(records: DataFrame) -> DataFrame:
     """
     if records.isStreaming:
         return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan (Spark Connect) decode in place.
+        return records
+    if splits >= cores:
         return records
     return records.repartition(cores, *RECORD_ID)
 
