@@ -86,3 +86,25 @@ def test_feed_stream_keeps_first_seen_across_runs(spark, scratch):
     assert_same_rows(spark_rows(stream.clients.table()), spark_rows(feeds.load_client_feed(feed)))
     assert_same_rows(spark_rows(stream.currencies.table()),
                      spark_rows(feeds.load_currency_feed(feed)))
+
+
+def test_restamped_stream_equals_batch(spark, scratch):
+    from eurotally.operators.transactions import decode_transactions
+    from eurotally.sources.tables import read_record_stream
+    from eurotally.streaming import restamped_stream
+    base = data_dir("odd")
+    feed = read_records(spark, base, "feed_records")
+    clients, currencies = feeds.load_client_feed(feed).cache(), feeds.load_currency_feed(feed).cache()
+    source = os.path.join(scratch, "source")
+    read_records(spark, base).coalesce(1).write.parquet(source)
+    out = os.path.join(scratch, "restamped")
+    query = (restamped_stream(read_record_stream(spark, source), clients, currencies,
+                              delay="3650 days")
+             .writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(scratch, "ckpt"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    expected = feeds.restamp_transactions(decode_transactions(read_records(spark, base)),
+                                          clients, currencies)
+    assert_same_rows(spark_rows(spark.read.parquet(out).select(*expected.columns)),
+                     spark_rows(expected))
