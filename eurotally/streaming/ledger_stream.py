@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eurotally.functions.time import utc_date
+from eurotally.operators.changelog import encode_metric_updates
 from eurotally.operators.reports import merge_single_rows
 from eurotally.operators.transactions import (RECORD_ID, TRANSACTION_COLUMNS,
                                               decode_records)
@@ -52,6 +53,7 @@ class LedgerStream:
         self.clients = os.path.join(workdir, "client_metrics")
         self.managers = os.path.join(workdir, "manager_revenue")
         self.results = os.path.join(workdir, "results")
+        self.changelog = os.path.join(workdir, "changelog")
         self.checkpoint = os.path.join(workdir, "_checkpoint")
         self._tables = {
             self.clients: VersionedTable(spark, self.clients, ["client_id"], snapshot_every),
@@ -162,7 +164,7 @@ class LedgerStream:
         clients = clients.select(
             "client_id",
             _add("credits", "d_credits").alias("credits"),
-            _add("payments", "d_payments").alias("payments"))
+            _add("payments", "d_payments").alias("payments")).persist()
         self._write_version(clients, self.clients, batch_id)
 
         pays = fresh.where(payment)
@@ -172,7 +174,7 @@ class LedgerStream:
         before_m = self._latest(self.managers, "manager_id", before=batch_id)
         managers = (delta_m.withColumn("revenue", F.lit(None).cast("double")) if before_m is None
                     else delta_m.join(before_m, "manager_id", "left"))
-        managers = managers.select("manager_id", _add("revenue", "d_revenue").alias("revenue"))
+        managers = managers.select("manager_id", _add("revenue", "d_revenue").alias("revenue")).persist()
         self._write_version(managers, self.managers, batch_id)
 
         delta_t = fresh.agg(F.sum(F.when(credit, F.col("eur"))).alias("d_credits"),
@@ -202,7 +204,59 @@ class LedgerStream:
             _add("total_credits", "d_credits").alias("total_credits"),
             _add("total_payments", "d_payments").alias("total_payments"),
             "client_w_biggest_debt", "manager_w_biggest_revenue")
+        row = row.persist()
         self._write_version(row, self.results, batch_id)
+        self._publish_changes(clients, managers, row, batch_id)
+        for frame in (clients, managers, row):
+            frame.unpersist()
+
+    def _publish_changes(self, clients: DataFrame, managers: DataFrame, results: DataFrame,
+                         batch_id: int) -> None:
+        """Write an update record for every metric this batch changed.
+
+        Records go under the batch id, so a replayed batch rewrites the same
+        records; consumers apply them with last-write-wins upserts.
+        """
+        def rows(df, topic, id_col, metric, value):
+            return df.select(F.lit(topic).alias("topic"), id_col.cast("long").alias("id"),
+                             F.lit(metric).alias("metric"), value.cast("double").alias("value"))
+
+        both = F.col("credits").isNotNull() & F.col("payments").isNotNull()
+        changes = [
+            rows(clients, "client", F.col("client_id"), "credits", F.col("credits")),
+            rows(clients, "client", F.col("client_id"), "payments", F.col("payments")),
+            rows(clients.where(both), "client", F.col("client_id"), "balance",
+                 F.col("payments") - F.col("credits")),
+            rows(managers, "manager", F.col("manager_id"), "revenue", F.col("revenue")),
+        ]
+        for name in ("total_credits", "total_payments", "client_w_biggest_debt",
+                     "manager_w_biggest_revenue"):
+            changes.append(rows(results, "results", F.col("id"), name, F.col(name)))
+        changes.append(rows(results, "results", F.col("id"), "total_balance",
+                            F.col("total_payments") - F.col("total_credits")))
+        merged = changes[0]
+        for part in changes[1:]:
+            merged = merged.unionByName(part)
+        records = encode_metric_updates(merged)
+        (records.withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(self.changelog))
+
+    def published_updates(self) -> DataFrame | None:
+        """All update records written so far, as broker-shaped records in batch order.
+
+        ``offset`` numbers the records within their batch; ``partition`` is the
+        batch id, so (timestamp, partition, offset) orders later batches last.
+        """
+        try:
+            table = self.spark.read.parquet(self.changelog)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+        return table.select("topic", F.col(BATCH).cast("int").alias("partition"),
+                            F.monotonically_increasing_id().alias("offset"),
+                            F.lit(0).cast("timestamp").alias("timestamp"), "key", "value")
 
     # -- running ------------------------------------------------------------------------
     def start(self, records: DataFrame, available_now: bool = True, processing_time: str | None = None):

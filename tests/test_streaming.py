@@ -82,3 +82,19 @@ def _copy_parquet(src_dir, dest, index):
             with open(os.path.join(src_dir, name), "rb") as fin, \
                     open(os.path.join(dest, f"records-{index}-{name}"), "wb") as fout:
                 fout.write(fin.read())
+
+
+def test_published_updates_rebuild_the_client_table(spark, scratch):
+    from eurotally.operators import changelog
+    records = read_records(spark, data_dir("sf0.001"))
+    stream = LedgerStream(spark, os.path.join(scratch, "ledger"))
+    stream.process_batch(records.where(F.col("offset") % 3 == 0), 0)
+    stream.process_batch(records.where(F.col("offset") % 3 != 0), 1)
+    stream.process_batch(records.where(F.col("offset") % 3 != 0), 1)   # replayed
+    empty = spark.createDataFrame([], "id bigint, credits double, payments double, balance double")
+    applied = changelog.apply_client_changelog(empty, stream.published_updates())
+    current = stream.client_metrics()
+    got = {r.id: (r.credits, r.payments, r.balance) for r in applied.collect()}
+    for r in current.collect():
+        for stored, exact in zip(got[r.client_id], (r.credits, r.payments, r.balance)):
+            assert (stored is None and exact is None) or abs(stored - round(exact, 4)) < 1e-9
