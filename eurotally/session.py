@@ -51,15 +51,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     is used as is. A session without it (a test or a laptop) gets a fresh
     folder of its own so that ``DataFrame.checkpoint`` works.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current:
         return current
+    configured = context.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="eurotally-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir() or configured
 
 
 def state_dir(spark: SparkSession, name: str) -> str:
