@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eurotally.operators.metrics import credit_sum, payment_count, payment_sum
 from eurotally.operators.transactions import RECORD_ID, decode_records
+from eurotally.operators.windows import latest_window_per_client
 from eurotally.sources.tables import read_record_stream
 from eurotally.streaming.versioned import VersionedTable
 
@@ -75,3 +76,19 @@ class WindowedMetricsStream:
     def windows(self) -> DataFrame | None:
         """Current windows: credits, payments, bill (NULL unless both kinds) and payments count."""
         return self.table.current()
+
+    def latest_bills(self) -> DataFrame | None:
+        """Each client's bill of its latest window that has one (``last_month_bill``)."""
+        current = self.windows()
+        if current is None:
+            return None
+        return latest_window_per_client(current.where(F.col("bill").isNotNull()), "bill",
+                                        "last_month_bill")
+
+    def latest_payment_counts(self) -> DataFrame | None:
+        """Each client's payment count of its latest window with payments."""
+        current = self.windows()
+        if current is None:
+            return None
+        return latest_window_per_client(current.where(F.col("n_payments") > 0), "n_payments",
+                                        "payments_made_in_past_hour")

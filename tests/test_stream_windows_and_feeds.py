@@ -65,7 +65,10 @@ def test_windows_equal_batch_when_nothing_is_late(spark, scratch):
     stream.run_folder(source)
     bills = stream.windows().where(F.col("bill").isNotNull()).select(
         "client_id", "window_start", "window_end", "bill")
-    assert_same_rows(spark_rows(bills), spark_rows(windowed_bill(decode_transactions(records))))
+    tx = decode_transactions(records)
+    assert_same_rows(spark_rows(bills), spark_rows(windowed_bill(tx)))
+    from eurotally.operators.windows import latest_bill_per_client
+    assert_same_rows(spark_rows(stream.latest_bills()), spark_rows(latest_bill_per_client(tx)))
 
 
 def test_feed_stream_keeps_first_seen_across_runs(spark, scratch):
