@@ -13,19 +13,23 @@ def _t(spark, base, name):
 
 
 def add_managers(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted manager requests with their new ids and revenue 0.0."""
     return admin.add_managers(_t(spark, base, "admin_requests"), _t(spark, base, "account_managers"))
 
 
 def add_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Client requests, accepted when their manager exists, with new ids."""
     return admin.add_clients(_t(spark, base, "admin_requests"), _t(spark, base, "client_accounts"),
                              _t(spark, base, "account_managers"))
 
 
 def add_currencies(spark: SparkSession, base: str) -> DataFrame:
+    """Currency requests, accepted for new names with a valid rate."""
     return admin.add_currencies(_t(spark, base, "admin_requests"), _t(spark, base, "currency_rates"))
 
 
 def apply_admin_requests(spark: SparkSession, base: str) -> DataFrame:
+    """All requests in order, with acceptance, assigned id and reject reason."""
     return admin.apply_admin_requests(
         _t(spark, base, "admin_requests"), _t(spark, base, "account_managers"),
         _t(spark, base, "client_accounts"), _t(spark, base, "currency_rates"),

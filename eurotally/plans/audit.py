@@ -10,30 +10,37 @@ from eurotally.sources.tables import read_records, read_table
 
 
 def duplicate_event_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Events sent more than once under different offsets."""
     return audit.duplicate_event_audit(read_records(spark, base))
 
 
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected transaction records per UTC day, topic and reason."""
     return audit.reject_summary(read_records(spark, base))
 
 
 def currency_volume_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily transaction count and volume per exact currency name and kind."""
     return audit.currency_volume_per_day(transactions_of(spark, base))
 
 
 def unregistered_client_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Activity of client keys that are not in the client registry."""
     return audit.unregistered_client_activity(transactions_of(spark, base),
                                               read_table(spark, base, "client_accounts"))
 
 
 def stamped_manager_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Payments stamped with a manager other than the client's registry manager."""
     return audit.stamped_manager_mismatch(transactions_of(spark, base),
                                           read_table(spark, base, "client_accounts"))
 
 
 def approx_distinct_payers_per_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct paying clients per epoch-aligned clock hour."""
     return approx.approx_distinct_payers_per_hour(shared_transactions_of(spark, base))
 
 
 def approx_payment_quantiles_per_manager(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 90th and 99th percentile of single payments per stamped manager."""
     return approx.approx_payment_quantiles_per_manager(shared_transactions_of(spark, base))

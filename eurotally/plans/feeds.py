@@ -15,22 +15,27 @@ def _feed(spark, base):
 
 
 def decode_feed_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """One typed row per distinct enveloped feed record with a payload object."""
     return feeds.decode_feed_envelopes(_feed(spark, base))
 
 
 def load_client_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Client-to-manager lookup, first manager seen per client."""
     return feeds.load_client_feed(_feed(spark, base))
 
 
 def load_currency_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Currency-to-rate lookup, first rate seen per exact currency name."""
     return feeds.load_currency_feed(_feed(spark, base))
 
 
 def ignored_feed_updates(spark: SparkSession, base: str) -> DataFrame:
+    """Later feed copies whose manager or rate differs from the first-seen one."""
     return feeds.ignored_feed_updates(_feed(spark, base))
 
 
 def restamp_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Restamp transactions with the first-seen feed manager and rate."""
     feed = _feed(spark, base)
     return feeds.restamp_transactions(transactions_of(spark, base),
                                       feeds.load_client_feed(feed),
@@ -38,5 +43,6 @@ def restamp_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_dimension_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Client and currency registry rows as enveloped feed records (key NULL)."""
     return publish(read_table(spark, base, "client_accounts"),
                    read_table(spark, base, "currency_rates"))

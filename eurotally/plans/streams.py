@@ -29,18 +29,22 @@ def _run(spark: SparkSession, base: str) -> LedgerStream:
 
 
 def ingest_transaction_records(spark: SparkSession, base: str) -> DataFrame:
+    """Land the records as a date-partitioned transaction table (invalid ones quarantined)."""
     return _run(spark, base).landed_transactions().drop("batch_id")
 
 
 def stream_client_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Each client's lifetime credits, payments and balance, kept by the ledger stream."""
     return _run(spark, base).client_metrics()
 
 
 def stream_manager_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Each stamped manager's revenue, kept by the ledger stream."""
     return _run(spark, base).manager_revenue()
 
 
 def stream_overall_results(spark: SparkSession, base: str) -> DataFrame:
+    """The one overall results row (totals and leaders), kept by the ledger stream."""
     return _run(spark, base).overall_results()
 
 
