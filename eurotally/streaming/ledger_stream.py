@@ -139,6 +139,8 @@ class LedgerStream:
                    .withColumn("event_date", utc_date(F.col("ts")))
                    .persist())
         try:
+            # The batch's distinct event dates (a few per batch, bounded by the time
+            # it spans, not by its size) prune the landed tables to those dates.
             days = [r[0] for r in decoded.select("event_date").distinct().collect()]
             valid = decoded.where(F.col("reason").isNull()).drop("reason")
             invalid = decoded.where(F.col("reason").isNotNull()).select(
