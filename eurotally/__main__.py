@@ -1,7 +1,7 @@
 """Run one ledger job from the command line and write its result.
 
     python -m eurotally list_clients /data/ledger /out/list_clients
-    spark-submit --py-files eurotally.zip -m eurotally results_summary /data/ledger /out/summary
+    spark-submit --py-files eurotally.zip eurotally/__main__.py results_summary /data/ledger /out/summary
 
 The job reads its tables from the folder given and writes the result as
 Parquet (or ``--format json|csv``) to the output folder, which it replaces.
