@@ -81,3 +81,20 @@ def test_every_rejected_request_has_a_reason(spark):
            for r in admin.apply_admin_requests(reqs, managers, accounts, currencies).collect()}
     assert out == {1: "bad_manager_id", 2: "missing_currency", 3: "bad_rate",
                    4: "currency_exists", 5: "unknown_action"}
+
+
+def test_updated_registries_append_accepted_rows(spark):
+    managers, accounts, currencies = registries(spark)
+    reqs = requests(spark, [
+        (1, 0, "add_manager", "new boss", None, None, None),
+        (2, 1, "add_client", "new client", "3", None, None),
+        (3, 2, "add_client", "lost client", "9", None, None),
+        (4, 3, "add_currency", None, None, "Yen", "160.5"),
+    ])
+    tables = admin.updated_registries(reqs, managers, accounts, currencies)
+    assert sorted(tuple(r) for r in tables["account_managers"].collect()) == [
+        (1, "a"), (2, "b"), (3, "new boss")]
+    assert sorted(tuple(r) for r in tables["client_accounts"].collect()) == [
+        (6, "x", 1), (7, "new client", 3)]
+    assert sorted(tuple(r) for r in tables["currency_rates"].collect()) == [
+        ("Dollar", 1.25), ("Yen", 160.5)]
