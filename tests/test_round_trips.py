@@ -97,3 +97,20 @@ def test_update_record_format(spark):
         "7:" + schema % ("int64", "client_w_biggest_debt", -1, "client_w_biggest_debt", 7),
         "3:" + schema % ("double", "credits", 3, "credits", "0.0002"),
     }
+
+
+def test_updating_one_metric_keeps_the_others(spark):
+    stored = spark.createDataFrame(
+        [(1, "client one", 10, 1.0, 5.0, 4.0, 2.0, 3)],
+        "id bigint, name string, mymanager_id bigint, credits double, payments double, "
+        "balance double, last_month_bill double, payments_made_in_past_hour bigint")
+    body = ('{"schema":{},"payload":{"id":%d,"credits":%s}}')
+    updates = spark.createDataFrame(
+        [("client", 0, 1, "2024-03-01 00:00:00", "1", body % (1, "7.5")),
+         ("client", 0, 2, "2024-03-01 00:00:00", "2", body % (2, "1.25"))],
+        "topic string, partition int, offset bigint, timestamp string, key string, value string"
+    ).withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    out = {r.id: r for r in changelog.apply_client_changelog(stored, updates).collect()}
+    assert (out[1].credits, out[1].payments, out[1].balance, out[1].last_month_bill,
+            out[1].payments_made_in_past_hour, out[1].name) == (7.5, 5.0, 4.0, 2.0, 3, "client one")
+    assert (out[2].credits, out[2].payments, out[2].name) == (1.25, None, None)
