@@ -70,3 +70,20 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or 8)))
     return reader.load()
+
+
+def read_landed_transactions(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Read the landed transaction table, optionally only event dates in ``[start, end)``.
+
+    The table is partitioned by ``event_date``, so a date range prunes whole
+    folders before any file is opened; every ledger operator accepts the
+    result in place of freshly decoded records.
+    """
+    from pyspark.sql import functions as F
+
+    table = spark.read.parquet(folder)
+    if start is not None:
+        table = table.where(F.col("event_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        table = table.where(F.col("event_date") < F.lit(end).cast("date"))
+    return table.select(*[f.name for f in schemas.TRANSACTION.fields], "event_date")

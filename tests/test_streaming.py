@@ -98,3 +98,18 @@ def test_published_updates_rebuild_the_client_table(spark, scratch):
     for r in current.collect():
         for stored, exact in zip(got[r.client_id], (r.credits, r.payments, r.balance)):
             assert (stored is None and exact is None) or abs(stored - round(exact, 4)) < 1e-9
+
+
+def test_metrics_from_the_landed_table_equal_metrics_from_records(spark, scratch):
+    from eurotally.sources.tables import read_landed_transactions
+    records = read_records(spark, data_dir("odd"))
+    stream = LedgerStream(spark, os.path.join(scratch, "ledger"))
+    stream.process_batch(records, 0)
+    landed = read_landed_transactions(spark, stream.transactions)
+    tx = decode_transactions(records)
+    assert_same_rows(spark_rows(metrics.client_sums(landed)), spark_rows(metrics.client_sums(tx)))
+    march = read_landed_transactions(spark, stream.transactions, "2024-03-10", "2024-03-20")
+    assert "PartitionFilters: [isnotnull(event_date" in \
+        march._jdf.queryExecution().executedPlan().toString()
+    expected = tx.where((F.col("ts") >= "2024-03-10") & (F.col("ts") < "2024-03-20")).count()
+    assert march.count() == expected
