@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.operators import history, leaders, metrics, transactions, windows
+from eurotally.session import checkpoint_dir
 from eurotally.sources.tables import read_records
 
 #: Default cut-off of :func:`client_balance_as_of` (UTC).
@@ -27,15 +27,19 @@ def transactions_of(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shared_transactions_of(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded transactions kept on the executors for jobs that read them several times.
+    """Decoded transactions materialised once for jobs that read them several times.
 
     Jobs that combine several metrics (changelogs, summaries, listings) read
     the transactions in many branches, each pushing its own filters below
-    the deduplication, so Spark cannot share one scan between them. Keeping
-    the decoded rows (memory first, spilling to disk) decodes them once; a
-    lost executor's blocks are recomputed from the records.
+    the deduplication, so Spark cannot share one scan between them. The
+    decoded rows are written once with a reliable checkpoint in the cluster's
+    checkpoint folder and every branch reads that copy. Unlike a session
+    cache, the copy belongs to this job only: later jobs never read it in
+    place of the records, so they see new files and keep their own filter
+    push-down.
     """
-    return transactions_of(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(spark)
+    return transactions_of(spark, base).checkpoint(eager=True)
 
 
 def decode_transactions(spark: SparkSession, base: str) -> DataFrame:
