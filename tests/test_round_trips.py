@@ -43,6 +43,7 @@ def test_published_feeds_load_back(spark):
 
 
 def test_merge_first_seen_keeps_stored_values(spark):
+    # Made-up currencies and rates.
     stored = spark.createDataFrame([("Dollar", 1.25)], "currency string, rate double")
     fresh = spark.createDataFrame([("Dollar", 1.5), ("dollar", 2.0)], "currency string, rate double")
     merged = {r.currency: r.rate for r in feeds.merge_first_seen(stored, fresh, "currency").collect()}
@@ -84,6 +85,7 @@ def test_changelog_upsert_is_idempotent(spark):
 
 
 def test_update_record_format(spark):
+    # Made-up metric values, chosen to show rounding and integer spelling.
     rows = spark.createDataFrame(
         [("client", 1, "balance", -6.0), ("client", 2, "payments_made_in_past_hour", 3.0),
          ("results", -1, "client_w_biggest_debt", 7.0), ("client", 3, "credits", 0.00015)],
@@ -100,6 +102,7 @@ def test_update_record_format(spark):
 
 
 def test_updating_one_metric_keeps_the_others(spark):
+    # The stored client and the update records are made up for the test.
     stored = spark.createDataFrame(
         [(1, "client one", 10, 1.0, 5.0, 4.0, 2.0, 3)],
         "id bigint, name string, mymanager_id bigint, credits double, payments double, "
