@@ -8,7 +8,6 @@ with reliable checkpoints in the folder the cluster names in
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -60,8 +59,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="eurotally-checkpoint-")
     context.setCheckpointDir(configured)
     return context.getCheckpointDir() or configured
-
-
-def state_dir(spark: SparkSession, name: str) -> str:
-    """A sub-folder of the checkpoint folder for a job's own state."""
-    return os.path.join(checkpoint_dir(spark), name)

@@ -22,6 +22,9 @@ from the landed records of earlier batches and overwrites its own version,
 so the tables never count a record twice and never lose one. Late records
 count in full: nothing is dropped by a watermark, because lifetime sums have
 no window to close.
+
+One stream writes a working folder at a time, as Structured Streaming's own
+checkpoint requires; readers of the tables may run concurrently.
 """
 
 from __future__ import annotations
