@@ -55,3 +55,13 @@ def stream_windowed_bill(spark: SparkSession, base: str) -> DataFrame:
     stream.run_folder(base, glob=RECORD_FILES)
     return (stream.windows().where(F.col("bill").isNotNull())
             .select("client_id", "window_start", "window_end", "bill"))
+
+
+def stream_hourly_payment_count(spark: SparkSession, base: str) -> DataFrame:
+    """Payments per client and clock hour, kept by a watermarked stream (a day after each start)."""
+    stream = WindowedMetricsStream(
+        spark, os.path.join(checkpoint_dir(spark), f"hours-{uuid.uuid4().hex}"), seconds=3600)
+    stream.run_folder(base, glob=RECORD_FILES)
+    return (stream.windows().where(F.col("n_payments") > 0)
+            .select("client_id", "window_start", "window_end",
+                    F.col("n_payments").alias("payments")))

@@ -111,3 +111,12 @@ def test_restamped_stream_equals_batch(spark, scratch):
                                           clients, currencies)
     assert_same_rows(spark_rows(spark.read.parquet(out).select(*expected.columns)),
                      spark_rows(expected))
+
+
+def test_hourly_count_stream_equals_batch(spark):
+    from eurotally.operators.transactions import decode_transactions
+    from eurotally.operators.windows import hourly_payment_count
+    from eurotally.plans.streams import stream_hourly_payment_count
+    base = data_dir("sf0.001")
+    expected = hourly_payment_count(decode_transactions(read_records(spark, base)))
+    assert_same_rows(spark_rows(stream_hourly_payment_count(spark, base)), spark_rows(expected))
