@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eurotally.llm import exact_dedup, learning, mixing, quality, toxicity, url_filter
+from eurotally.llm import (decontamination, exact_dedup, jaccard_join, learning, mixing, quality, sharding, toxicity,
+                           url_filter)
 from eurotally.llm.common import read
 
 
@@ -42,3 +43,23 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = learning.fold(F.col("doc_id"), 5) == 0
     scored = toxicity.score_toxicity(read(spark, base, "documents"), read(spark, base, "labels"), held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers, names or units."""
+    return decontamination.contaminated(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def shard_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """For every document its shard of 16, even in rows, with equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, base, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.sha2(text, 256).alias("digest"))
+    return sharding.balanced_shards(docs, F.col("digest")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, its group of documents linked by similar word shingles."""
+    return jaccard_join.similar_groups(read(spark, base, "documents"))
