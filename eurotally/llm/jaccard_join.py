@@ -128,9 +128,15 @@ def meetings(signed: DataFrame) -> DataFrame:
 
 
 def tiles(met: DataFrame) -> DataFrame:
-    """Cut tiles into blocks by size and pair blocks that may hold similar sets: tile, low, high, key."""
+    """Cut tiles into blocks by size and pair blocks that may hold similar sets: tile, low, high, key.
+
+    A set can only link to one of at least four fifths of its size; those whose
+    nearest neighbours in size are further off than that leave the tile.
+    """
     order = Window.partitionBy("tile").orderBy("size", "key")
-    blocks = stored(met.withColumn("block", F.floor((F.sum("size").over(order) - 1) / BLOCK)), "jaccard-blocks")
+    near = (F.lag("size").over(order) * 5 >= F.col("size") * 4) | (F.lead("size").over(order) * 4 <= F.col("size") * 5)
+    close = met.withColumn("near", near).where("near").drop("near")
+    blocks = stored(close.withColumn("block", F.floor((F.sum("size").over(order) - 1) / BLOCK)), "jaccard-blocks")
     ranges = blocks.groupBy("tile", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     a, b = ranges.alias("a"), ranges.alias("b")
     pairs = a.join(b, (F.col("a.tile") == F.col("b.tile")) & (F.col("a.block") <= F.col("b.block"))
@@ -171,7 +177,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Two documents link when their sets of distinct 5-word shingles have a
     Jaccard similarity of 0.8 or more. A text with fewer words is one shingle;
     without words, or null, it links with nothing. Returns for every row doc_id,
-    n_shingles and component_id, the smallest doc_id reachable by links.
+    n_shingles and component_id, the smallest doc_id reachable by links. Rows
+    without a doc_id are grouped with their exact copies only.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     signed = stored(signatures(texts, rarity(texts)), "jaccard-signatures")
@@ -179,23 +186,20 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     owners = (signed.select("doc_id", "key").join(pairs.select("key").distinct(), "key")
               .groupBy("key").agg(F.min("doc_id").alias("doc_id")))
 
-    def sets_of(batches):
-        hasher = WordHasher()
-        for batch in batches:
-            for _, block in text_blocks(range(batch.num_rows), batch.column("text").to_pylist()):
-                sets = shingle_sets(hasher, block)
-                yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets]), pa.array([s.tobytes() for s in sets])],
-                                                 names=["key", "shingles"])
-
-    sets = (texts.join(owners.select("doc_id"), "doc_id").select("text").mapInArrow(sets_of, "key long, shingles binary")
-            .dropDuplicates(["key"]))
-
     def connect(table: pa.Table) -> pa.Table:
-        links = link_sets(table["key"].to_numpy(), [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()])
+        keys, sets = [], []
+        for expected, texts in text_blocks(table["key"].to_pylist(), table["text"].to_pylist()):
+            for key, shingles in zip(expected, shingle_sets(hasher, texts)):
+                if set_key(shingles) == key:  # another text under the same doc_id is not this node
+                    keys.append(key)
+                    sets.append(shingles)
+        links = link_sets(np.array(keys), sets) if keys else []
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    links = pairs.join(sets, "key").groupBy("tile", "low", "high").applyInArrow(connect, "a long, b long")
+    hasher = WordHasher()
+    links = stored(pairs.join(owners, "key").join(texts, "doc_id").select("tile", "low", "high", "key", "text")
+                   .groupBy("tile", "low", "high").applyInArrow(connect, "a long, b long"), "jaccard-links")
     roots = connected_components(links).withColumnRenamed("node", "key")
     grouped = stored(signed.select("doc_id", "n_shingles", "key").join(roots, "key", "left")
                      .select("doc_id", "n_shingles", F.coalesce("root", "key").alias("root")), "jaccard-groups")
