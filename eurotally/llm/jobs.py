@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eurotally.llm import (decontamination, exact_dedup, jaccard_join, learning, mixing, quality, sharding, toxicity,
-                           url_filter)
+from eurotally.llm import (chat_format, decontamination, exact_dedup, jaccard_join, language_model, learning, mixing,
+                           quality, sharding, toxicity, url_filter)
 from eurotally.llm.common import read
 
 
@@ -63,3 +63,15 @@ def shard_assignment(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """For every document, its group of documents linked by similar word shingles."""
     return jaccard_join.similar_groups(read(spark, base, "documents"))
+
+
+def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, its log probability under a word-pair model; a seventh of them is held out."""
+    held_out = learning.fold(F.col("doc_id"), 7) == 2
+    scored = language_model.score_texts(read(spark, base, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def chat_turns(spark: SparkSession, base: str) -> DataFrame:
+    """Every conversation with its roles in legal order, rendered turn by turn."""
+    return chat_format.repair_roles(read(spark, base, "conversations"))
