@@ -9,9 +9,11 @@ Exact for every pair at or above the threshold, up to 64-bit hashes of shingles:
 3. All nodes that share such a shingle meet in the tile of the smallest of them.
    Tiles are cut into blocks by set size; blocks of like size meet in pairs.
 4. In a tile each set has a bitmap of hashed shingles. The bits in which two
-   bitmaps differ bound their overlap from above; only pairs that could still
-   reach the threshold have their sorted shingles intersected. Pairs known to be
-   connected already are passed over, so a tile returns no more links than nodes.
+   bitmaps differ bound their overlap from above. Sets that could reach the
+   threshold with no other leave the tile.
+5. For those that stay, texts are fetched and sorted shingles intersected. Pairs
+   known to be connected already are passed over, so a tile returns no more links
+   than nodes.
 """
 
 from __future__ import annotations
@@ -42,6 +44,34 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hashed shingle, in two to four times as many bits as there are shingles, 64 at least."""
+    width = max(64, 1 << int(2 * len(shingles)).bit_length())
+    flags = np.zeros(width, dtype=bool)
+    flags[(shingles & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(flags).view(np.uint64)
+
+
+def may_link(sizes: np.ndarray, bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Which sets may reach the threshold with another one of the tile, judged by bitmaps.
+
+    Sets of like size have bitmaps of equal or double width; the wider is folded.
+    """
+    widths, found = np.array([len(b) for b in bitmaps]), np.zeros(len(sizes), dtype=bool)
+    for width in np.unique(widths):
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        bits = np.array([b if len(b) == width else b[:width] | b[width:] for b in (bitmaps[r] for r in rows)])
+        for i in np.flatnonzero(widths[rows] == width):
+            both = sizes[rows] + sizes[rows[i]]
+            if not found[rows[i]] or not found[rows].all():
+                apart = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+                close = (both - apart) // 2 * 9 >= both * 4
+                close[i] = False
+                if close.any():
+                    found[rows[close]] = found[rows[i]] = True
+    return found
+
+
 def rarity(texts: DataFrame) -> np.ndarray:
     """How common shingles are, by the first bits of their hash, as a power of two."""
     parts = 16
@@ -73,9 +103,9 @@ def rarity(texts: DataFrame) -> np.ndarray:
 
 
 def signatures(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, key of the set, and the shingles by which similar sets meet.
+    """doc_id, n_shingles, key of the set, its bitmap, and the shingles by which similar sets meet.
 
-    A task gives those shingles once for copies of a set. Empty sets have no key.
+    A task gives bitmap and shingles once for copies of a set. Empty sets have no key.
     """
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
@@ -85,22 +115,24 @@ def signatures(texts: DataFrame, common: np.ndarray) -> DataFrame:
             rows = []
             for _, block in text_blocks(range(batch.num_rows), batch.column("text").to_pylist()):
                 for shingles in shingle_sets(hasher, block):
-                    n, key, first = len(shingles), None, None
+                    n, key, first, bits = len(shingles), None, None, None
                     if n:
                         key = set_key(shingles)
                         if key not in seen:
                             seen.add(key)
                             order = np.lexsort((shingles, shared.value[shingles >> np.uint64(64 - SLOT_BITS)]))
                             first = shingles[order[:n - (4 * n + 4) // 5 + 1]].view(np.int64)
-                    rows.append((n, key, first))
+                            bits = bitmap(shingles).tobytes()
+                    rows.append((n, key, first, bits))
             if rows:
-                n, key, first = zip(*rows)
+                n, key, first, bits = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(key, pa.int64()),
-                     pa.array(first, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "key", "first"])
+                     pa.array(first, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                    names=["doc_id", "n_shingles", "key", "first", "bits"])
 
     doc_id = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"doc_id {doc_id}, n_shingles long, key long, first array<long>")
+    return texts.mapInArrow(sign, f"doc_id {doc_id}, n_shingles long, key long, first array<long>, bits binary")
 
 
 def meetings(signed: DataFrame) -> DataFrame:
@@ -182,7 +214,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     signed = stored(signatures(texts, rarity(texts)), "jaccard-signatures")
-    pairs = stored(tiles(meetings(signed)), "jaccard-tiles")
+
+    def pick(table: pa.Table) -> pa.Table:
+        close = may_link(table["n_shingles"].to_numpy(), [np.frombuffer(b, np.uint64) for b in table["bits"].to_pylist()])
+        return table.select(["tile", "low", "high", "key"]).filter(pa.array(close))
+
+    bitmaps = signed.where("bits is not null").select("key", "n_shingles", "bits").dropDuplicates(["key"])
+    pairs = stored(tiles(meetings(signed)).join(bitmaps, "key").select("tile", "low", "high", "key", "n_shingles", "bits")
+                   .groupBy("tile", "low", "high").applyInArrow(pick, "tile long, low long, high long, key long"), "jaccard-tiles")
     owners = (signed.select("doc_id", "key").join(pairs.select("key").distinct(), "key")
               .groupBy("key").agg(F.min("doc_id").alias("doc_id")))
 
