@@ -127,7 +127,7 @@ class WordHasher:
                      np.diff(np.searchsorted(starts, bounds)))
 
 
-def text_blocks(ids: list, texts: list, limit: int = 1 << 22) -> Iterator[tuple[list, list[bytes]]]:
+def text_blocks(ids: list, texts: list, limit: int = 1 << 20) -> Iterator[tuple[list, list[bytes]]]:
     """Cut aligned lists into runs of about ``limit`` bytes; a longer text stands alone."""
     start, size = 0, 0
     texts = [t or b"" for t in texts]

@@ -23,7 +23,7 @@ from eurotally.llm.common import WordHasher, mix, shared_folder, text_blocks
 START, END = np.uint64(0), np.uint64(1)
 #: Words are known by the first 48 bits of their hash, which take six bytes in a shuffle.
 WORD_BYTES = 6
-HELD = 1 << 21
+HELD = 1 << 20
 RANGE_BYTES = 32 << 20
 SCHEMA = "part int, a binary, b binary, counts binary"
 
