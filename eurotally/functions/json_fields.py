@@ -15,21 +15,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A decimal number with optional sign, fraction and exponent, blanks around.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_PATTERN = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 #: A whole number with optional sign and no blanks.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 #: A record key naming a client: an optional minus and digits only.
-KEY_PATTERN = r"^-?[0-9]+$"
-#: Text that starts a JSON object after optional JSON white space.
-OBJECT_START_PATTERN = r"^[ \t\r\n]*\{"
-#: Text that is braced as one JSON object, optional JSON white space around.
-OBJECT_TEXT_PATTERN = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+KEY_PATTERN = r"\A-?[0-9]+\z"
+#: A decimal number without exponent whose fraction is not zero.
+FRACTION_PATTERN = r"\A[+-]?[0-9]*\.[0-9]*[1-9][0-9]*\z"
 
 #: Strict JSON reading: no single quotes, NaN or leading zeros; malformed text
-#: lands in ``_corrupt``.
+#: gives NULL.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -38,10 +35,15 @@ JSON_OPTIONS = {
 }
 
 
-def is_braced_object(text: Column) -> Column:
-    """True when text, without surrounding JSON white space, is wrapped in braces."""
-    inner = F.trim(text, F.lit(" \t\r\n"))
-    return inner.startswith("{") & inner.endswith("}")
+def _alone(text: Column) -> Column:
+    """False when text closes a bracket of its own accord, as in ``{} ] [ {}``.
+
+    Parsers stop at the end of the first value, so an object is read inside a
+    pair of brackets, where further text is an error. Only text that closes those
+    brackets itself could slip through; it fails inside braces.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(text.contains("]"), inside.isNotNull()).otherwise(F.lit(True))
 
 
 def read_members(text: Column, members: list[str]) -> Column:
@@ -49,37 +51,20 @@ def read_members(text: Column, members: list[str]) -> Column:
 
     Strings come back as their content and numbers as written, so ``5`` and
     ``"5"`` read alike; ``true`` and nested objects come back as JSON text and
-    fail the numeric tests. ``_corrupt`` holds text that is not valid JSON or
-    not an object. A repeated member name keeps its last value.
+    fail the numeric tests. Text that is not exactly one JSON object gives NULL.
+    A repeated member name keeps its last value.
     """
-    fields = ", ".join(f"`{m}` string" for m in members)
-    return F.from_json(text, f"{fields}, `_corrupt` string", JSON_OPTIONS)
+    fields = ", ".join(f"`{m}`: string" for m in members)
+    inner = F.trim(text, F.lit(" \t\r\n"))
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", JSON_OPTIONS)
+    return F.when(inner.startswith("{") & inner.endswith("}") & (F.size(found) == 1) & _alone(text), F.get(found, F.lit(0)))
 
 
 def parse_json(text: Column) -> Column:
-    """Parse JSON text to VARIANT; invalid or NULL text gives NULL."""
-    return F.try_parse_json(text)
-
-
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is valid JSON whose top level is an object."""
-    return parsed.isNotNull() & text.rlike(OBJECT_START_PATTERN)
-
-
-def member_text(parsed: Column, path: str) -> Column:
-    """A member as text: strings as is, numbers as written; NULL when absent or JSON null."""
-    return F.try_variant_get(parsed, path, "string")
-
-
-def member_type(parsed: Column, path: str) -> Column:
-    """The JSON type of a member (``STRING``, ``BIGINT``, ``DECIMAL(..)``, ``DOUBLE``, ``VOID``...)."""
-    return F.schema_of_variant(F.variant_get(parsed, path, "variant"))
-
-
-def is_json_number(parsed: Column, path: str) -> Column:
-    """True when the member is a JSON number (not a string, boolean or null)."""
-    kind = member_type(parsed, path)
-    return kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
+    """Parse JSON text to VARIANT; text that is not exactly one JSON value gives NULL."""
+    found = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    more = F.try_variant_get(found, "$[1]", "variant")
+    return F.when(more.isNull() & _alone(text), F.try_variant_get(found, "$[0]", "variant"))
 
 
 def is_number_text(text: Column) -> Column:
@@ -99,12 +84,12 @@ def integral_value(text: Column) -> Column:
     non-numeric text give NULL.
     """
     trimmed = F.trim(text)
-    exact = trimmed.try_cast("decimal(38,9)")
+    exact = trimmed.try_cast("decimal(38,18)")
     whole = exact.try_cast("bigint")
     return F.when(
         is_number_text(text),
         F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast("bigint"))
-        .when(exact == whole.cast("decimal(38,9)"), whole),
+        .when(~trimmed.rlike(FRACTION_PATTERN) & (exact == whole.cast("decimal(38,18)")), whole),
     )
 
 

@@ -1,68 +1,36 @@
 """Approximate aggregates for monitoring dashboards.
 
-Both use mergeable sketches (HyperLogLog++ and Greenwald-Khanna), which
-Spark pre-aggregates in every map task, so a busy hour or manager never
-gathers its raw rows in one place. Small groups, where an estimate would be
-visibly off, are answered exactly from a bounded number of rows.
+Both use mergeable sketches (theta and Greenwald-Khanna), which Spark
+pre-aggregates in every map task, so a busy hour or manager never gathers its
+raw rows in one place. Both sketches are exact for small groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eurotally.operators.transactions import payments_by_manager
 
-#: Below this many rows a group is answered exactly.
-SMALL_GROUP = 100
-#: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+#: Entries of the distinct-count sketch as a power of two; fewer clients are counted exactly.
+DISTINCT_ENTRIES = 14
 #: Accuracy of the quantile sketch (rank error about 1/accuracy of n).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_payers_per_hour(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct paying clients per epoch-aligned clock hour.
-
-    Hours whose estimate is near or below ``SMALL_GROUP`` are recounted
-    exactly: their distinct (hour, client) pairs are few by construction.
-    """
-    pays = (tx.where((F.col("kind") == "payment") & F.col("client_id").isNotNull())
-            .select(F.window("ts", "1 hour").start.alias("window_start"), "client_id"))
-    estimate = pays.groupBy("window_start").agg(
-        F.approx_count_distinct("client_id", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < 2 * SMALL_GROUP).select("window_start")
-    exact = (pays.join(small, "window_start", "left_semi").distinct()
-             .groupBy("window_start").agg(F.count(F.lit(1)).alias("exact")))
-    return (estimate.join(exact, "window_start", "left")
-            .select("window_start",
-                    F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("payers")))
+def approx_distinct_payers_per_hour(tx: DataFrame, entries: int = DISTINCT_ENTRIES) -> DataFrame:
+    """Estimated distinct paying clients per epoch-aligned clock hour."""
+    payers = F.theta_sketch_estimate(F.theta_sketch_agg("client_id", entries)).cast("double")
+    return (tx.where((F.col("kind") == "payment") & F.col("client_id").isNotNull())
+            .groupBy(F.window("ts", "1 hour").start.alias("window_start")).agg(payers.alias("payers")))
 
 
-def approx_payment_quantiles_per_manager(tx: DataFrame,
-                                         accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_payment_quantiles_per_manager(tx: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of single payments per stamped manager.
 
-    Managers with fewer than ``SMALL_GROUP`` payments get the exact
-    nearest-rank quantiles (the smallest amount whose rank reaches q * n);
-    larger ones a quantile sketch whose rank error is about n / accuracy.
+    Nearest-rank quantiles: the smallest amount whose rank reaches q * n, with a
+    rank error of about n / accuracy.
     """
-    pays = payments_by_manager(tx).select("manager_id", "amount")
-    sketch = pays.groupBy("manager_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("q"))
-    small = sketch.where(F.col("n") < SMALL_GROUP).select("manager_id", "n")
-    ranked = (pays.join(small, "manager_id")
-              .withColumn("rank", F.row_number().over(
-                  Window.partitionBy("manager_id").orderBy("amount"))))
-
-    def nearest(q: float):
-        return F.min(F.when(F.col("rank") >= F.ceil(F.lit(q) * F.col("n")), F.col("amount")))
-
-    exact = ranked.groupBy("manager_id").agg(nearest(0.5).alias("e50"), nearest(0.9).alias("e90"),
-                                             nearest(0.99).alias("e99"))
-    return (sketch.join(exact, "manager_id", "left")
-            .select("manager_id", "n",
-                    F.coalesce("e50", F.col("q")[0]).alias("p50"),
-                    F.coalesce("e90", F.col("q")[1]).alias("p90"),
-                    F.coalesce("e99", F.col("q")[2]).alias("p99")))
+    return (payments_by_manager(tx).groupBy("manager_id").agg(
+        F.count("*").alias("n"), F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("q"))
+        .select("manager_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))

@@ -68,27 +68,6 @@ def evaluate_once(df: DataFrame, columns: list[Column], drop: tuple[str, ...] =
     return df.select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
-def _spread(records: DataFrame) -> DataFrame:
-    """Spread a batch over the cluster's cores when its scan has fewer tasks.
-
-    Large inputs already have many more file splits than cores and are
-    decoded where they are read. A small input read as a few row groups is
-    hash-partitioned by record id first; that partitioning also serves the
-    deduplication that follows, so it adds no shuffle of its own there.
-    """
-    if records.isStreaming:
-        return records
-    try:
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        splits = records.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan (Spark Connect) decode in place.
-        return records
-    if splits >= cores:
-        return records
-    return records.repartition(cores, *RECORD_ID)
-
-
 def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Decode every record into transaction columns plus ``reason``.
 
@@ -103,17 +82,15 @@ def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     test the members as often as they need without parsing again.
     """
     parsed = evaluate_once(
-        _spread(records).select(
+        records.select(
             "topic", "partition", "offset", F.col("timestamp").alias("ts"), "key", "value",
-            F.col("value").isNull().alias("null_body"),
-            J.is_braced_object(F.col("value")).alias("object_text")),
+            F.col("value").isNull().alias("null_body")),
         [J.read_members(F.col("value"), BODY_MEMBERS).alias("body")],
         drop=("value",),
     )
     members = parsed.select(
         "topic", "partition", "offset", "ts", "key", "null_body",
-        (F.coalesce(F.col("object_text"), F.lit(False))
-         & F.col("body").isNotNull() & F.col("body._corrupt").isNull()).alias("is_object"),
+        F.col("body").isNotNull().alias("is_object"),
         F.col("body.Counter").alias("counter_t"),
         F.col("body.Value").alias("value_t"),
         F.col("body.Currency").alias("currency_t"),
@@ -172,8 +149,14 @@ def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     return decoded
 
 
-def decode_transactions(records: DataFrame, distinct: bool = True) -> DataFrame:
-    """Valid records as typed transactions with their euro amount."""
+def decode_transactions(records: DataFrame, distinct: bool = True, kind: str | None = None) -> DataFrame:
+    """Valid records as typed transactions with their euro amount.
+
+    With ``kind`` (``credit`` or ``payment``) the other topic is filtered out in
+    the scan, so its bodies are never parsed.
+    """
+    if kind:
+        records = records.where(F.col("topic") == (CREDIT_TOPIC if kind == "credit" else PAYMENT_TOPIC))
     return (decode_records(records, distinct)
             .where(F.col("reason").isNull())
             .select(*TRANSACTION_COLUMNS))

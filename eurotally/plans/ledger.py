@@ -3,7 +3,7 @@
 Every job decodes ``tx_records`` in the same way (see
 :mod:`eurotally.operators.transactions`) and then runs one operator. In a
 deployment the decoded table is landed once by
-:func:`eurotally.streaming.ingest.ingest_transaction_records`, partitioned by
+:func:`eurotally.plans.streams.ingest_transaction_records`, partitioned by
 event date, and these operators read that table instead.
 """
 
@@ -21,9 +21,9 @@ from eurotally.sources.tables import read_records
 DEFAULT_AS_OF = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
 
 
-def transactions_of(spark: SparkSession, base: str) -> DataFrame:
-    """Valid, distinct transactions decoded from ``base/tx_records``."""
-    return transactions.decode_transactions(read_records(spark, base))
+def transactions_of(spark: SparkSession, base: str, kind: str | None = None) -> DataFrame:
+    """Valid, distinct transactions decoded from ``base/tx_records``, of one kind or both."""
+    return transactions.decode_transactions(read_records(spark, base), kind=kind)
 
 
 def shared_transactions_of(spark: SparkSession, base: str) -> DataFrame:
@@ -59,27 +59,27 @@ def convert_to_eur(spark: SparkSession, base: str) -> DataFrame:
 
 def payments_by_manager(spark: SparkSession, base: str) -> DataFrame:
     """Each payment attributed to the manager stamped on it."""
-    return transactions.payments_by_manager(transactions_of(spark, base))
+    return transactions.payments_by_manager(transactions_of(spark, base, "payment"))
 
 
 def credits_per_client(spark: SparkSession, base: str) -> DataFrame:
     """Lifetime euro credits of each client with at least one credit."""
-    return metrics.credits_per_client(transactions_of(spark, base))
+    return metrics.credits_per_client(transactions_of(spark, base, "credit"))
 
 
 def payments_per_client(spark: SparkSession, base: str) -> DataFrame:
     """Lifetime euro payments of each client with at least one payment."""
-    return metrics.payments_per_client(transactions_of(spark, base))
+    return metrics.payments_per_client(transactions_of(spark, base, "payment"))
 
 
 def total_credits(spark: SparkSession, base: str) -> DataFrame:
     """Sum of all euro credits, rows without a client key included; NULL without credits."""
-    return metrics.total_credits(transactions_of(spark, base))
+    return metrics.total_credits(transactions_of(spark, base, "credit"))
 
 
 def total_payments(spark: SparkSession, base: str) -> DataFrame:
     """Sum of all euro payments, rows without a client key included; NULL without payments."""
-    return metrics.total_payments(transactions_of(spark, base))
+    return metrics.total_payments(transactions_of(spark, base, "payment"))
 
 
 def total_balance(spark: SparkSession, base: str) -> DataFrame:
@@ -99,12 +99,12 @@ def balance_per_client_outer(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_per_manager(spark: SparkSession, base: str) -> DataFrame:
     """Sum of payments per manager stamped on the payment."""
-    return metrics.revenue_per_manager(transactions_of(spark, base))
+    return metrics.revenue_per_manager(transactions_of(spark, base, "payment"))
 
 
 def max_payment_per_manager(spark: SparkSession, base: str) -> DataFrame:
     """Largest single payment per stamped manager, never below 0.0."""
-    return metrics.max_payment_per_manager(transactions_of(spark, base))
+    return metrics.max_payment_per_manager(transactions_of(spark, base, "payment"))
 
 
 def one_sided_clients(spark: SparkSession, base: str) -> DataFrame:
@@ -114,12 +114,12 @@ def one_sided_clients(spark: SparkSession, base: str) -> DataFrame:
 
 def windowed_credits(spark: SparkSession, base: str) -> DataFrame:
     """Euro credits per client and tumbling window."""
-    return windows.windowed_credits(transactions_of(spark, base))
+    return windows.windowed_credits(transactions_of(spark, base, "credit"))
 
 
 def windowed_payments(spark: SparkSession, base: str) -> DataFrame:
     """Euro payments per client and tumbling window."""
-    return windows.windowed_payments(transactions_of(spark, base))
+    return windows.windowed_payments(transactions_of(spark, base, "payment"))
 
 
 def windowed_bill(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +139,7 @@ def monthly_bill(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_payment_count(spark: SparkSession, base: str) -> DataFrame:
     """Number of payments per client and clock hour."""
-    return windows.hourly_payment_count(transactions_of(spark, base))
+    return windows.hourly_payment_count(transactions_of(spark, base, "payment"))
 
 
 def latest_bill_per_client(spark: SparkSession, base: str) -> DataFrame:
@@ -149,7 +149,7 @@ def latest_bill_per_client(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_hourly_count_per_client(spark: SparkSession, base: str) -> DataFrame:
     """Each client's payment count in its latest clock hour with payments."""
-    return windows.latest_hourly_count_per_client(transactions_of(spark, base))
+    return windows.latest_hourly_count_per_client(transactions_of(spark, base, "payment"))
 
 
 def balance_history(spark: SparkSession, base: str) -> DataFrame:
@@ -190,14 +190,14 @@ def biggest_debtor_last_update(spark: SparkSession, base: str) -> DataFrame:
 
 def top_manager(spark: SparkSession, base: str) -> DataFrame:
     """The stamped manager with the largest revenue."""
-    return leaders.top_manager(transactions_of(spark, base))
+    return leaders.top_manager(transactions_of(spark, base, "payment"))
 
 
 def top_manager_max_payment(spark: SparkSession, base: str) -> DataFrame:
     """The stamped manager with the largest single payment."""
-    return leaders.top_manager_max_payment(transactions_of(spark, base))
+    return leaders.top_manager_max_payment(transactions_of(spark, base, "payment"))
 
 
 def top_manager_last_update(spark: SparkSession, base: str) -> DataFrame:
     """The manager stamped on the last payment in event order."""
-    return leaders.top_manager_last_update(transactions_of(spark, base))
+    return leaders.top_manager_last_update(transactions_of(spark, base, "payment"))

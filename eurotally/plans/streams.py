@@ -1,67 +1,74 @@
 """Streaming jobs: land the transaction records and keep metrics current.
 
-Each job consumes the record files of the tables folder as a stream (every
-file now present, then it stops), through a fresh stream whose landed tables
-and checkpoint live in the cluster's checkpoint folder, and returns the
-resulting table.
+Each job consumes the record files now present as a stream, then stops, and
+returns the resulting table. With a ``work`` folder, where the landed tables and
+the stream's checkpoint live, the next call resumes and reads only new files;
+without one each call starts afresh in the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eurotally.session import checkpoint_dir
+from eurotally.sources.tables import table_path
 from eurotally.streaming.ledger_stream import LedgerStream
 from eurotally.streaming.windowed import WindowedMetricsStream
 
-RECORD_FILES = "tx_records*.parquet"
+#: Most record files that one micro-batch takes.
+FILES_PER_BATCH = 500
+
 
+def record_files(base: str) -> str:
+    """The stored transaction records as a pattern, which a stream can read be it one file or a folder."""
+    path = table_path(base, "tx_records")
+    return f"{path[:-1]}[{path[-1]}]"
 
-def _run(spark: SparkSession, base: str) -> LedgerStream:
-    stream = LedgerStream.in_checkpoint_dir(spark)
-    stream.run_folder(base, glob=RECORD_FILES)
+
+def _ledger(spark: SparkSession, base: str, work: str | None) -> LedgerStream:
+    stream = LedgerStream(spark, work) if work else LedgerStream.in_checkpoint_dir(spark)
+    stream.run_folder(record_files(base), max_files_per_trigger=FILES_PER_BATCH)
     return stream
 
 
-def ingest_transaction_records(spark: SparkSession, base: str) -> DataFrame:
+def _windows(spark: SparkSession, base: str, work: str | None, seconds: int) -> DataFrame:
+    work = work or os.path.join(checkpoint_dir(spark), f"windows-{uuid.uuid4().hex}")
+    stream = WindowedMetricsStream(spark, work, seconds=seconds)
+    stream.run_folder(record_files(base), max_files_per_trigger=FILES_PER_BATCH)
+    return stream.windows()
+
+
+def ingest_transaction_records(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Land the records as a date-partitioned transaction table (invalid ones quarantined)."""
-    return _run(spark, base).landed_transactions().drop("batch_id")
+    return _ledger(spark, base, work).landed_transactions().drop("batch_id")
 
 
-def stream_client_metrics(spark: SparkSession, base: str) -> DataFrame:
+def stream_client_metrics(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Each client's lifetime credits, payments and balance, kept by the ledger stream."""
-    return _run(spark, base).client_metrics()
+    return _ledger(spark, base, work).client_metrics()
 
 
-def stream_manager_revenue(spark: SparkSession, base: str) -> DataFrame:
+def stream_manager_revenue(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Each stamped manager's revenue, kept by the ledger stream."""
-    return _run(spark, base).manager_revenue()
+    return _ledger(spark, base, work).manager_revenue()
 
 
-def stream_overall_results(spark: SparkSession, base: str) -> DataFrame:
+def stream_overall_results(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """The one overall results row (totals and leaders), kept by the ledger stream."""
-    return _run(spark, base).overall_results()
+    return _ledger(spark, base, work).overall_results()
 
 
-def stream_windowed_bill(spark: SparkSession, base: str) -> DataFrame:
+def stream_windowed_bill(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """30-second bills kept by a watermarked stream (windows close a day after they start)."""
-    stream = WindowedMetricsStream(
-        spark, os.path.join(checkpoint_dir(spark), f"windows-{uuid.uuid4().hex}"), seconds=30)
-    stream.run_folder(base, glob=RECORD_FILES)
-    return (stream.windows().where(F.col("bill").isNotNull())
+    return (_windows(spark, base, work, 30).where(F.col("bill").isNotNull())
             .select("client_id", "window_start", "window_end", "bill"))
 
 
-def stream_hourly_payment_count(spark: SparkSession, base: str) -> DataFrame:
+def stream_hourly_payment_count(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Payments per client and clock hour, kept by a watermarked stream (a day after each start)."""
-    stream = WindowedMetricsStream(
-        spark, os.path.join(checkpoint_dir(spark), f"hours-{uuid.uuid4().hex}"), seconds=3600)
-    stream.run_folder(base, glob=RECORD_FILES)
-    return (stream.windows().where(F.col("n_payments") > 0)
-            .select("client_id", "window_start", "window_end",
-                    F.col("n_payments").alias("payments")))
+    return (_windows(spark, base, work, 3600).where(F.col("n_payments") > 0)
+            .select("client_id", "window_start", "window_end", F.col("n_payments").alias("payments")))

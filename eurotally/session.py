@@ -44,11 +44,10 @@ def build_session(master: str | None = None, app_name: str = "eurotally",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset.
+    """Return the shared checkpoint folder, which ``spark.checkpoint.dir`` names.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared file system folder and
-    is used as is. A session without it (a test or a laptop) gets a fresh
-    folder of its own so that ``DataFrame.checkpoint`` works.
+    Only a local session (a test or a laptop) may leave it unset and gets a fresh
+    folder of its own; on a cluster executors would write to their own disks.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -56,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = context.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="eurotally-checkpoint-")
     context.setCheckpointDir(configured)
     return context.getCheckpointDir() or configured

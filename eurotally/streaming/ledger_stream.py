@@ -59,9 +59,13 @@ class LedgerStream:
         self.changelog = os.path.join(workdir, "changelog")
         self.checkpoint = os.path.join(workdir, "_checkpoint")
         self._tables = {
-            self.clients: VersionedTable(spark, self.clients, ["client_id"], snapshot_every),
-            self.managers: VersionedTable(spark, self.managers, ["manager_id"], snapshot_every),
-            self.results: VersionedTable(spark, self.results, ["id"], snapshot_every),
+            self.clients: VersionedTable(spark, self.clients, ["client_id"], snapshot_every,
+                                         "client_id long, credits double, payments double"),
+            self.managers: VersionedTable(spark, self.managers, ["manager_id"], snapshot_every,
+                                          "manager_id long, revenue double"),
+            self.results: VersionedTable(spark, self.results, ["id"], snapshot_every,
+                                         "id long, total_credits double, total_payments double, "
+                                         "client_w_biggest_debt long, manager_w_biggest_revenue long"),
         }
 
     @classmethod

@@ -31,11 +31,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 snapshot_every: int | None = 50):
+                 snapshot_every: int | None = 50, schema: str | None = None):
         self.spark = spark
         self.path = path
         self.snapshots = path + "_snapshots"
         self.keys = keys
+        self.schema = schema
         self.snapshot_every = snapshot_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -67,7 +68,7 @@ class VersionedTable:
     def current(self, before: int | None = None) -> DataFrame | None:
         table = _read(self.spark, self.path)
         if table is None:
-            return None
+            return self.spark.createDataFrame([], self.schema) if self.schema else None
         if before is not None:
             table = table.where(F.col(BATCH) < before)
         base, snapshot_id = self._latest_snapshot(before)

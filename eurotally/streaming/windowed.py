@@ -56,7 +56,9 @@ class WindowedMetricsStream:
         self.seconds = seconds
         self.delay = delay
         self.table = VersionedTable(spark, os.path.join(workdir, "windows"),
-                                    ["client_id", "window_start"])
+                                    ["client_id", "window_start"], schema=(
+                                        "client_id long, window_start timestamp, window_end timestamp, credits double, "
+                                        "payments double, bill double, n_payments long"))
         self.checkpoint = os.path.join(workdir, "_checkpoint")
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
