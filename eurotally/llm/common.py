@@ -153,7 +153,7 @@ def window_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np
     for step in range(width):
         inside = left > step
         shifted = np.zeros(len(words), dtype=np.uint64)
-        shifted[:len(words) - step] = words[step:]
+        shifted[:max(0, len(words) - step)] = words[step:]
         summed += np.where(inside, shifted * np.uint64(factor), np.uint64(step + 1))
         factor = factor * _MULTIPLIER & _MASK
     first = np.repeat(np.cumsum(counts) - counts, counts) == np.arange(len(words))
