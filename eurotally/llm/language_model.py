@@ -23,8 +23,8 @@ from eurotally.llm.common import WordHasher, mix, shared_folder, text_blocks
 START, END = np.uint64(0), np.uint64(1)
 #: Words are known by the first 48 bits of their hash, which take six bytes in a shuffle.
 WORD_BYTES = 6
-HELD = 1 << 20
-RANGE_BYTES = 32 << 20
+HELD = 1 << 21
+RANGE_BYTES = 8 << 20
 SCHEMA = "part int, a binary, b binary, counts binary"
 
 
@@ -169,7 +169,9 @@ def train(texts: DataFrame, folder: str | None = None) -> PairModel:
         def pairs():
             before, words = (np.concatenate(side) for side in zip(*held))
             keys, one, (counts,) = _add_up(pair_keys(before, words), np.ones(len(words), dtype=np.uint32))
-            return rows(keys, before[one], words[one], counts, (WORD_BYTES, WORD_BYTES, 4))
+            # Inside a range pairs go by the word before, whose bytes then compress well.
+            order = np.lexsort((before[one], keys >> np.uint64(64 - bits)))
+            return rows(keys, before[one][order], words[one][order], counts[order], (WORD_BYTES, WORD_BYTES, 4))
 
         for batch in batches:
             for _, block in text_blocks(range(batch.num_rows), batch.column("text").to_pylist()):

@@ -120,7 +120,7 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     docs = spark.createDataFrame([(1, question), (2, asked), (3, mixed), (4, "apples and pears " * 20), (5, None), (6, "")],
                                  "doc_id long, text string")
     bench = spark.createDataFrame([(9, question), (10, None), (11, "3 4 5"), (12, "while her brother waits outside")], "item_id long, text string")
-    rows = decontamination.contaminated(docs, bench, width=17).collect()
+    rows = decontamination.contaminated(docs, bench, width=20).collect()
     assert {r.doc_id for r in rows if r.item_id == 12} == {1, 2, 3}
     found = {r.doc_id: r for r in rows if r.item_id == 9}
     assert set(found) == {1, 2} and found[1].changed == 0 and found[2].changed > 0
