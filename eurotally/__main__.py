@@ -4,7 +4,7 @@
     spark-submit --py-files eurotally.zip eurotally/__main__.py results_summary /data/ledger /out/summary
 
 The job reads its tables from the folder given and writes the result as
-Parquet (or ``--format json|csv``) to the output folder, which it replaces.
+Parquet (or ``--format json|csv``) to the output folder, which must not exist yet.
 ``python -m eurotally --list`` prints the available jobs.
 """
 
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give a known job, the tables folder and an output folder")
     spark = build_session()
     result = available[args.job](spark, args.tables)
-    result.write.mode("overwrite").format(args.format).save(args.output)
+    result.write.format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eurotally.functions.json_fields import parse_decimal_number, parse_integer
+from eurotally.operators.changelog import seeded_clients
 from eurotally.operators.prefix import running_totals
 
 ORDER = ["requested_at", "request_id"]
@@ -147,7 +148,11 @@ def apply_admin_requests(requests: DataFrame, managers: DataFrame, accounts: Dat
 
 def updated_registries(requests: DataFrame, managers: DataFrame, accounts: DataFrame,
                        currencies: DataFrame) -> dict[str, DataFrame]:
-    """The three registries after applying the requests: new rows appended."""
+    """The three registries after applying the requests: new rows appended.
+
+    Managers get revenue 0.0 and clients zeroed metrics, the state before any
+    metric update is applied.
+    """
     applied = apply_admin_requests(requests, managers, accounts, currencies).where("accepted")
     reqs = distinct_requests(requests)
     rows = applied.join(reqs.drop("action"), "request_id")
@@ -159,7 +164,7 @@ def updated_registries(requests: DataFrame, managers: DataFrame, accounts: DataF
     new_currencies = rows.where(F.col("action") == "add_currency").select(
         "currency", parse_decimal_number(F.col("rate")).alias("rate"))
     return {
-        "account_managers": managers.select("id", "name").unionByName(new_managers),
-        "client_accounts": accounts.select("id", "name", "mymanager_id").unionByName(new_clients),
+        "account_managers": managers.select("id", "name").unionByName(new_managers).withColumn("revenue", F.lit(0.0)),
+        "client_accounts": seeded_clients(accounts.select("id", "name", "mymanager_id").unionByName(new_clients)),
         "currency_rates": currencies.select("currency", "rate").unionByName(new_currencies),
     }

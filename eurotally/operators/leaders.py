@@ -28,9 +28,9 @@ def biggest_debtor(tx: DataFrame) -> DataFrame:
     return metrics.balance_per_client(tx).orderBy("balance", "client_id").limit(1)
 
 
-def biggest_debtor_lowest_ever(tx: DataFrame, slices: int | None = None) -> DataFrame:
+def biggest_debtor_lowest_ever(tx: DataFrame) -> DataFrame:
     """The client whose running balance was ever the lowest."""
-    return (lowest_balance_per_client(tx, slices)
+    return (lowest_balance_per_client(tx)
             .orderBy("lowest_balance", "client_id").limit(1))
 
 

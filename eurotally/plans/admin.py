@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.operators import admin
+from eurotally.sources.sinks import append_unseen
 from eurotally.sources.tables import read_table
 
 
@@ -28,12 +29,17 @@ def add_currencies(spark: SparkSession, base: str) -> DataFrame:
     return admin.add_currencies(_t(spark, base, "admin_requests"), _t(spark, base, "currency_rates"))
 
 
-def apply_admin_requests(spark: SparkSession, base: str) -> DataFrame:
-    """All requests in order, with acceptance, assigned id and reject reason."""
-    return admin.apply_admin_requests(
-        _t(spark, base, "admin_requests"), _t(spark, base, "account_managers"),
-        _t(spark, base, "client_accounts"), _t(spark, base, "currency_rates"),
-    ).drop("reason")
+def apply_admin_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """All requests in order, with acceptance and assigned id.
+
+    With ``out``, the registries with their new rows are kept in tables under that
+    folder; rows stored there already stay as they are.
+    """
+    tables = [_t(spark, base, name) for name in ("admin_requests", "account_managers", "client_accounts", "currency_rates")]
+    if out:
+        for name, table in admin.updated_registries(*tables).items():
+            append_unseen(table, f"{out.rstrip('/')}/{name}", "currency" if name == "currency_rates" else "id")
+    return admin.apply_admin_requests(*tables).drop("reason")
 
 
 def admin_request_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eurotally.operators import feeds
 from eurotally.operators.publish import publish_dimension_feeds as publish
 from eurotally.plans.ledger import transactions_of
+from eurotally.sources.sinks import append_unseen, write_records
 from eurotally.sources.tables import read_records, read_table
 
 
@@ -19,14 +20,22 @@ def decode_feed_envelopes(spark: SparkSession, base: str) -> DataFrame:
     return feeds.decode_feed_envelopes(_feed(spark, base))
 
 
-def load_client_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Client-to-manager lookup, first manager seen per client."""
-    return feeds.load_client_feed(_feed(spark, base))
+def load_client_feed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Client-to-manager lookup, first manager seen per client.
 
+    With ``out``, the lookup is kept in that folder and gains only unseen clients.
+    """
+    lookup = feeds.load_client_feed(_feed(spark, base))
+    return append_unseen(lookup, out, "client_id") if out else lookup
 
-def load_currency_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Currency-to-rate lookup, first rate seen per exact currency name."""
-    return feeds.load_currency_feed(_feed(spark, base))
+
+def load_currency_feed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Currency-to-rate lookup, first rate seen per exact currency name.
+
+    With ``out``, the lookup is kept in that folder and gains only unseen currencies.
+    """
+    lookup = feeds.load_currency_feed(_feed(spark, base))
+    return append_unseen(lookup, out, "currency") if out else lookup
 
 
 def ignored_feed_updates(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +51,13 @@ def restamp_transactions(spark: SparkSession, base: str) -> DataFrame:
                                       feeds.load_currency_feed(feed))
 
 
-def publish_dimension_feeds(spark: SparkSession, base: str) -> DataFrame:
-    """Client and currency registry rows as enveloped feed records (key NULL)."""
-    return publish(read_table(spark, base, "client_accounts"),
-                   read_table(spark, base, "currency_rates"))
+def publish_dimension_feeds(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Client and currency registry rows as enveloped feed records (key NULL).
+
+    With ``out``, a new folder, the records are also written there, by topic.
+    """
+    records = publish(read_table(spark, base, "client_accounts"),
+                      read_table(spark, base, "currency_rates"))
+    if out:
+        write_records(records, out, mode="errorifexists")
+    return records

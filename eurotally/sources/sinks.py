@@ -8,7 +8,9 @@ transaction table partitioned by event date so that date filters prune files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_records(records: DataFrame, folder: str, mode: str = "append") -> None:
@@ -27,9 +29,24 @@ def write_records_to_kafka(records: DataFrame, bootstrap_servers: str) -> None:
 
 
 def write_table(table: DataFrame, folder: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a table as Parquet, optionally partitioned."""
+                mode: str = "errorifexists") -> None:
+    """Write a table as Parquet, optionally partitioned; what is stored already is never replaced."""
     writer = table.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+
+
+def append_unseen(rows: DataFrame, folder: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table in ``folder`` does not hold yet, and return the table.
+
+    Stored rows never change, so a rerun, also after a failure, adds nothing twice.
+    """
+    try:
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(folder).select(F.col(key).alias("stored_key"))
+        rows = rows.join(stored, F.col(key).eqNullSafe(F.col("stored_key")), "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

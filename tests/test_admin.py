@@ -93,8 +93,9 @@ def test_updated_registries_append_accepted_rows(spark):
     ])
     tables = admin.updated_registries(reqs, managers, accounts, currencies)
     assert sorted(tuple(r) for r in tables["account_managers"].collect()) == [
-        (1, "a"), (2, "b"), (3, "new boss")]
-    assert sorted(tuple(r) for r in tables["client_accounts"].collect()) == [
-        (6, "x", 1), (7, "new client", 3)]
+        (1, "a", 0.0), (2, "b", 0.0), (3, "new boss", 0.0)]
+    clients = sorted(tuple(r) for r in tables["client_accounts"].collect())
+    assert [c[:3] for c in clients] == [(6, "x", 1), (7, "new client", 3)]
+    assert all(metric == 0 for c in clients for metric in c[3:]) and len(clients[0]) == 8
     assert sorted(tuple(r) for r in tables["currency_rates"].collect()) == [
         ("Dollar", 1.25), ("Yen", 160.5)]

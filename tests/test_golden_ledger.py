@@ -43,15 +43,15 @@ def test_inner_and_outer_balance(tx):
 
 
 def test_balance_history_and_lowest(tx):
-    hist = history.balance_history(tx, slices=3).where(F.col("balance").isNotNull())
+    hist = history.balance_history(tx).where(F.col("balance").isNotNull())
     assert as_dict(hist, "offset", "balance") == {1: -6, 3: -9, 4: -1, 6: 8, 8: -4, 9: 4}
-    assert as_dict(history.lowest_balance_per_client(tx, slices=3), "client_id",
+    assert as_dict(history.lowest_balance_per_client(tx), "client_id",
                    "lowest_balance") == {1: -6, 2: -9, 3: 4}
 
 
 def test_debtor_modes(tx):
     assert leaders.biggest_debtor(tx).first().client_id == 1
-    assert leaders.biggest_debtor_lowest_ever(tx, slices=3).first().client_id == 2
+    assert leaders.biggest_debtor_lowest_ever(tx).first().client_id == 2
     assert leaders.biggest_debtor_last_update(tx).first().client_id == 3
 
 

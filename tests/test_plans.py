@@ -29,7 +29,6 @@ def test_no_python_in_plans(spark, job):
         assert python_node not in text
 
 
-def test_only_bounded_broadcasts_are_forced(spark):
+def test_running_balances_force_no_broadcast(spark):
     plan = ledger.balance_history(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
-    hints = plan.toString().count("broadcast")
-    assert hints <= 1   # the per-slice offsets, at most one row per slice
+    assert "broadcast" not in plan.toString()

@@ -6,6 +6,7 @@ import os
 
 from eurotally.operators import publish
 from eurotally.operators.transactions import decode_transactions
+from eurotally.plans import admin, feeds
 from eurotally.sources.sinks import write_records, write_table
 from eurotally.sources.tables import read_records, read_table
 from tests.conftest import data_dir
@@ -27,3 +28,25 @@ def test_tables_round_trip(spark, scratch):
     accounts = read_table(spark, data_dir("odd"), "client_accounts")
     write_table(accounts, os.path.join(scratch, "client_accounts"))
     assert_same_rows(spark_rows(read_table(spark, scratch, "client_accounts")), spark_rows(accounts))
+
+
+def test_jobs_keep_tables_and_a_rerun_adds_nothing(spark, scratch):
+    base = data_dir("sf0.001")
+    folder = os.path.join(scratch, "registries")
+    applied = admin.apply_admin_requests(spark, base, folder).where("accepted and action = 'add_manager'").count()
+    stored = lambda: {name: spark.read.parquet(os.path.join(folder, name)).count()
+                      for name in ("account_managers", "client_accounts", "currency_rates")}
+    first = stored()
+    assert first["account_managers"] == read_table(spark, base, "account_managers").count() + applied
+    admin.apply_admin_requests(spark, base, folder)
+    assert stored() == first
+    lookup = os.path.join(scratch, "clients")
+    clients = feeds.load_client_feed(spark, base, lookup).count()
+    assert clients == feeds.load_client_feed(spark, base).count() == feeds.load_client_feed(spark, base, lookup).count()
+
+
+def test_published_records_go_to_a_folder_per_topic(spark, scratch):
+    out = os.path.join(scratch, "feeds")
+    records = feeds.publish_dimension_feeds(spark, data_dir("sf0.001"), out)
+    assert spark.read.parquet(out).count() == records.count()
+    assert {name for name in os.listdir(out) if name.startswith("topic=")} == {"topic=DBclientIDsInfo", "topic=DBcurrenciesInfo"}
