@@ -18,7 +18,7 @@ micro-batch runs :meth:`LedgerStream.process_batch` through ``foreachBatch``:
 
 A micro-batch that is replayed after a failure (Spark re-runs the last batch
 whose commit was not recorded in the checkpoint) recomputes the same rows
-from the landed records of earlier batches and overwrites its own version,
+from the landed records of earlier batches and appends the same values again,
 so the tables never count a record twice and never lose one. Late records
 count in full: nothing is dropped by a watermark, because lifetime sums have
 no window to close.
@@ -223,8 +223,8 @@ class LedgerStream:
                          batch_id: int) -> None:
         """Write an update record for every metric this batch changed.
 
-        Records go under the batch id, so a replayed batch rewrites the same
-        records; consumers apply them with last-write-wins upserts.
+        Records go under the batch id. A replayed batch appends the same records
+        again, which :meth:`published_updates` returns once.
         """
         def rows(df, topic, id_col, metric, value):
             return df.select(F.lit(topic).alias("topic"), id_col.cast("long").alias("id"),
@@ -248,8 +248,7 @@ class LedgerStream:
             merged = merged.unionByName(part)
         records = encode_metric_updates(merged)
         (records.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.changelog))
+         .write.mode("append").partitionBy(BATCH).parquet(self.changelog))
 
     def published_updates(self) -> DataFrame | None:
         """All update records written so far, as broker-shaped records in batch order.
@@ -263,7 +262,7 @@ class LedgerStream:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-        return table.select("topic", F.col(BATCH).cast("int").alias("partition"),
+        return table.distinct().select("topic", F.col(BATCH).cast("int").alias("partition"),
                             F.monotonically_increasing_id().alias("offset"),
                             F.lit(0).cast("timestamp").alias("timestamp"), "key", "value")
 

@@ -1,9 +1,9 @@
 """A table upserted by micro-batches, kept as one version of changed rows per batch.
 
-Each micro-batch writes the absolute values of the rows it changed under its
-batch id (overwriting that batch's own folder, so a replayed batch writes the
-same files again). The current table is, per key, the row of the highest
-batch id; ``current(before=b)`` gives the table as it stood before batch ``b``.
+Each micro-batch appends the absolute values of the rows it changed under its
+batch id. A replayed batch appends the same values again, which changes nothing,
+so no stored file is ever replaced. The current table is, per key, the row of the
+highest batch id; ``current(before=b)`` gives the table as it stood before batch ``b``.
 
 Every ``snapshot_every`` batches the whole current table is also written as a
 snapshot. Reads start from the latest usable snapshot and add only the
@@ -41,8 +41,7 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.path))
+         .write.mode("append").partitionBy(BATCH).parquet(self.path))
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
             self.snapshot(batch_id)
 
@@ -50,8 +49,7 @@ class VersionedTable:
         """Write the table as of the end of ``batch_id`` as a snapshot."""
         current = self.current(before=batch_id + 1)
         (current.withColumn(SNAPSHOT, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SNAPSHOT).parquet(self.snapshots))
+         .write.mode("append").partitionBy(SNAPSHOT).parquet(self.snapshots))
 
     def _latest_snapshot(self, before: int | None) -> tuple[DataFrame | None, int | None]:
         snaps = _read(self.spark, self.snapshots)

@@ -120,3 +120,32 @@ def test_hourly_count_stream_equals_batch(spark):
     base = data_dir("sf0.001")
     expected = hourly_payment_count(decode_transactions(read_records(spark, base)))
     assert_same_rows(spark_rows(stream_hourly_payment_count(spark, base)), spark_rows(expected))
+
+
+def test_running_restamp_stream_finds_clients_added_between_batches(spark, scratch):
+    from eurotally.sources.tables import read_record_stream
+    from eurotally.streaming import RestampStream
+    lookups = FeedStream(spark, os.path.join(scratch, "feeds"))
+    order = "ts timestamp, partition int, offset long"
+    lookups.currencies.update(spark.createDataFrame([("Euro", 1.0, EPOCH, 0, 0)], f"currency string, rate double, {order}"))
+
+    def add_client(client):
+        lookups.clients.update(spark.createDataFrame([(client, 7, EPOCH, 0, client)], f"client_id long, manager_id long, {order}"))
+
+    body = {"Counter": 0, "Value": 3, "Currency": "Euro", "Rate": 1.0}
+    staged, source = os.path.join(scratch, "staged"), os.path.join(scratch, "source")
+    _write_files(spark, staged, [[_credit(0, 0)], [record(1, "credit", 2, 5, body)]])
+    os.makedirs(source)
+    add_client(1)
+    stream = RestampStream(spark, scratch, lookups)
+    query = stream.start(read_record_stream(spark, source), available_now=False)
+    try:
+        for number in range(2):
+            if number:
+                add_client(2)
+            name = f"records-{number:03d}.parquet"
+            os.rename(os.path.join(staged, name), os.path.join(source, name))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted((r.client_id, r.manager_id) for r in stream.transactions().collect()) == [(1, 7), (2, 7)]
