@@ -137,6 +137,34 @@ def latest_per_metric(decoded: DataFrame, names: list[str]) -> DataFrame:
         *[F.max((F.col("metric") == n).cast("int")).alias(f"_has_{n}") for n in names])
 
 
+def metric_reconciliation(computed: DataFrame, updates: DataFrame, tolerance: float = 0.0001) -> DataFrame:
+    """Metrics whose last published value disagrees with the computed one.
+
+    ``computed`` has the columns of :func:`metric_changelog`. Money may differ by
+    ``tolerance``, as it is published with four decimals; counts and ids may not.
+    """
+    key = ["topic", "id", "metric"]
+    results = decode_metric_updates(updates, "results", RESULT_METRICS, LEADER_METRICS)
+    published = {
+        "client": decode_metric_updates(updates, "client", CLIENT_METRICS, COUNT_METRICS),
+        "manager": decode_metric_updates(updates, "manager", MANAGER_METRICS),
+        "results": results.where(F.col("id") == RESULTS_ID),
+    }
+    stored = None
+    for topic, rows in published.items():
+        last = (rows.groupBy("id", "metric")
+                .agg(F.max_by("value", F.struct("ts", "partition", "offset")).alias("stored"))
+                .withColumn("topic", F.lit(topic)))
+        stored = last if stored is None else stored.unionByName(last)
+    allowed = F.when(F.col("metric").isin(*COUNT_METRICS, *LEADER_METRICS), F.lit(0.0)).otherwise(F.lit(tolerance))
+    problem = (F.when(F.col("stored").isNull(), F.lit("not_stored"))
+               .when(F.col("computed").isNull(), F.lit("not_computed"))
+               .when(F.abs(F.col("stored") - F.col("computed")) > allowed, F.lit("differs")))
+    return (stored.join(computed.withColumnRenamed("value", "computed"), key, "full_outer")
+            .select(*key, problem.alias("problem"), "stored", "computed")
+            .where(F.col("problem").isNotNull()))
+
+
 def upsert(stored: DataFrame, latest: DataFrame, names: list[str],
            casts: dict[str, str] | None = None) -> DataFrame:
     """Merge pivoted updates into a stored table by ``id``.

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.operators import approx, audit
-from eurotally.plans.ledger import shared_transactions_of, transactions_of
+from eurotally.operators import approx, arrivals, audit, revaluation
+from eurotally.plans.ledger import transactions_of
 from eurotally.sources.tables import read_records, read_table
 
+#: Default cut-off of :func:`client_statement_as_of` (UTC).
+DEFAULT_CUT_OFF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+
 
 def duplicate_event_audit(spark: SparkSession, base: str) -> DataFrame:
     """Events sent more than once under different offsets."""
@@ -24,6 +29,21 @@ def currency_volume_per_day(spark: SparkSession, base: str) -> DataFrame:
     return audit.currency_volume_per_day(transactions_of(spark, base))
 
 
+def currency_revaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Each client's open position per currency at the stored rates, against the euros booked."""
+    return revaluation.currency_revaluation(transactions_of(spark, base), read_table(spark, base, "currency_rates"))
+
+
+def client_statement_as_of(spark: SparkSession, base: str, cut_off: dt.datetime | str = DEFAULT_CUT_OFF) -> DataFrame:
+    """Monthly statements per client as they stood at ``cut_off``, for audits."""
+    return arrivals.client_statement_as_of(transactions_of(spark, base), read_table(spark, base, "tx_landings"), cut_off)
+
+
+def late_window_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Late transactions that bills and hourly counts miss when windows close after a day."""
+    return arrivals.late_window_losses(transactions_of(spark, base), read_table(spark, base, "tx_landings"))
+
+
 def unregistered_client_activity(spark: SparkSession, base: str) -> DataFrame:
     """Activity of client keys that are not in the client registry."""
     return audit.unregistered_client_activity(transactions_of(spark, base),
@@ -38,9 +58,9 @@ def stamped_manager_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_payers_per_hour(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct paying clients per epoch-aligned clock hour."""
-    return approx.approx_distinct_payers_per_hour(shared_transactions_of(spark, base))
+    return approx.approx_distinct_payers_per_hour(transactions_of(spark, base, "payment"))
 
 
 def approx_payment_quantiles_per_manager(spark: SparkSession, base: str) -> DataFrame:
     """Median, 90th and 99th percentile of single payments per stamped manager."""
-    return approx.approx_payment_quantiles_per_manager(shared_transactions_of(spark, base))
+    return approx.approx_payment_quantiles_per_manager(transactions_of(spark, base, "payment"))

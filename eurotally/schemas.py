@@ -16,6 +16,14 @@ RECORD = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+#: When the broker received each transaction record.
+TX_LANDINGS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 CLIENT_ACCOUNTS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -60,6 +68,7 @@ TRANSACTION = T.StructType([
 
 TABLES = {
     "tx_records": RECORD,
+    "tx_landings": TX_LANDINGS,
     "feed_records": RECORD,
     "metric_updates": RECORD,
     "client_accounts": CLIENT_ACCOUNTS,

@@ -10,9 +10,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eurotally.operators import history, leaders, metrics, reports, windows
+from eurotally.operators import changelog, history, leaders, metrics, reports, windows
 from eurotally.operators.transactions import decode_transactions
-from tests.ledger_records import golden_accounts, golden_managers, golden_records
+from tests.ledger_records import EPOCH, golden_accounts, golden_managers, golden_records
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,19 @@ def test_results_summary_on_empty_input(spark, tx):
     summary = reports.results_summary(tx.limit(0)).collect()
     assert len(summary) == 1 and summary[0].total_credits is None
     assert summary[0].client_w_biggest_debt is None
+
+
+def test_reconciliation_lists_only_disagreements(tx):
+    current = changelog.metric_changelog(tx)
+    updates = changelog.encode_metric_updates(current).select(
+        "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.lit(EPOCH).alias("timestamp"), "key", "value")
+    assert changelog.metric_reconciliation(current, updates).collect() == []
+    of = lambda metric, key: (F.col("metric") == metric) & (F.col("id") == key)
+    recomputed = (current.where(~of("revenue", 2))
+                  .withColumn("id", F.when(of("credits", 4), 9).otherwise(F.col("id")))
+                  .withColumn("value", F.when(of("credits", 1), 10.5).otherwise(F.col("value"))))
+    found = {(r.id, r.metric): (r.problem, r.stored, r.computed)
+             for r in changelog.metric_reconciliation(recomputed, updates).collect()}
+    assert found == {(1, "credits"): ("differs", 10, 10.5), (2, "revenue"): ("not_computed", 11, None),
+                     (4, "credits"): ("not_computed", 9, None), (9, "credits"): ("not_stored", None, 9)}
