@@ -10,13 +10,15 @@ list in four languages, plus words and word stems learned from labelled text.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eurotally.llm.common import WordHasher, stored, text_blocks
+from eurotally.llm.common import WordHasher, Words, mix, stored, text_blocks, window_hashes
 from eurotally.llm.learning import MOST_LABELLED, labelled_sample
 
 #: What each kind of word looks like, in English, German, French and Spanish.
@@ -32,6 +34,8 @@ WORDS = {
 #: How many words each kind of context reaches; reported speech lasts to the end of the clause.
 REACH = {"target": 4, "negation": 3, "report": 99}
 STEMS = (4, 5, 6)
+#: One number per hash function that near copies are told by.
+SALTS = np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 CLAUSE_ENDS = b".!?;:"
 MATCHES = ("insult", "threat", "directed", "negated", "reported")
 
@@ -71,12 +75,50 @@ def match_clause(symbols: list[str | None], weights: list[float]) -> list[float]
     return found
 
 
-def learn_terms(docs: DataFrame, sample: DataFrame, least: int = 8, most: int = 5000) -> dict[int, float]:
+def least_windows(words: Words) -> np.ndarray:
+    """The least hash of five words in a row of each text, by each of SALTS; texts without words have no row."""
+    hashes, windows = window_hashes(words.hashes, words.counts, 5)
+    starts = (np.cumsum(windows) - windows)[windows > 0]
+    if not len(starts):
+        return np.zeros((0, len(SALTS)), dtype=np.uint64)
+    return np.column_stack([np.minimum.reduceat(mix(hashes ^ salt), starts) for salt in SALTS])
+
+
+def independent(rows: DataFrame) -> DataFrame:
+    """The doc_id and label of texts (doc_id, label, text) that are no near copy of one with a smaller id.
+
+    Near copies agree in the least hash of their windows by at least one of
+    several hash functions; a text stays if it comes first by all of them.
+    """
+    doc_id = rows.schema["doc_id"].dataType.simpleString()
+
+    def signatures(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            for place, texts in text_blocks(range(batch.num_rows), batch.column("text").to_pylist()):
+                words = hasher.scan(texts)
+                least = least_windows(words).view(np.int64)
+                full = np.array(place)[words.counts > 0]
+                for salt in range(len(SALTS)):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array(full)), batch.column("label").take(pa.array(full)),
+                         pa.array(np.full(len(full), salt, np.int32)), pa.array(least[:, salt])],
+                        names=["doc_id", "label", "salt", "least"])
+
+    return (rows.mapInArrow(signatures, f"doc_id {doc_id}, label int, salt int, least long")
+            .groupBy("label", "salt", "least").agg(F.min("doc_id").alias("doc_id"))
+            .groupBy("doc_id", "label").agg(F.count_distinct("salt").alias("first"))
+            .where(F.col("first") == len(SALTS)).select("doc_id", "label"))
+
+
+def learn_terms(docs: DataFrame, sample: DataFrame, least: int = 5, likelier: float = 20.0) -> dict[int, float]:
     """Words and stems that mark toxic texts, by hash, with their weight.
 
-    Counts in how many labelled texts of either class each term occurs. Kept
-    are the ``most`` terms with the highest log odds that occur in at least
-    ``least`` toxic texts and hardly in others.
+    Counts in how many labelled texts of either class each term occurs; near
+    copies count once, as they repeat all words of one text. Kept is every term
+    that occurs in at least ``least`` toxic texts and is at least ``likelier``
+    times as frequent in them as in others. Neither bound grows with the number
+    of labels, so terms of languages with few texts are learned too.
     """
     def terms(batches):
         hasher = WordHasher()
@@ -97,15 +139,16 @@ def learn_terms(docs: DataFrame, sample: DataFrame, least: int = 8, most: int =
                     pa.array(term.view(np.int64)), pa.array(positive),
                     pa.array(np.bincount(place, minlength=len(term)) - positive)], names=["term", "toxic", "clean"])
 
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
-            .where(F.col("text").isNotNull()).select("text", "label"))
-    totals = sample.agg(F.sum("label"), F.count("*")).first()
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.col("text").isNotNull())
+    single = stored(independent(texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")), "toxicity-single")
+    totals = single.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = totals[0] or 0, totals[1] - (totals[0] or 0)
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    found = (rows.mapInArrow(terms, "term long, toxic long, clean long")
+    found = (texts.join(F.broadcast(single), "doc_id").select("text", "label")
+             .mapInArrow(terms, "term long, toxic long, clean long")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where((F.col("toxic") >= max(least, toxic // 50)) & (F.col("clean") * 50 <= F.col("toxic")))
-             .select("term", odds.alias("weight")).orderBy(F.desc("weight"), "term").limit(most).collect())
+             .where(F.col("toxic") >= least).select("term", odds.alias("weight"))
+             .where(F.col("weight") >= math.log(likelier)).collect())
     return {row["term"]: row["weight"] for row in found}
 
 

@@ -146,6 +146,23 @@ def test_held_out_accuracy(spark, score, label):
     assert score(docs, labels.limit(0), F.lit(False)).count() == 201
 
 
+def test_insults_of_small_languages_are_learned(spark):
+    # Made-up words: "grompf" is the insult of a common language, "zilka" that of a rare one.
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices("abcdefgh", k=7))
+    text = lambda *insult: " ".join([*(word() for _ in range(12)), *insult, *(word() for _ in range(12))])
+    rows = [(text("grompf"), 1) for _ in range(600)] + [(text(), 0) for _ in range(900)] + [(text("zilka"), 1) for _ in range(7)]
+    # One toxic text stored often, each time with another end, says no more about its words than a single one.
+    copied = text("grompf", "harmless")
+    rows += [(f"{copied} {word()}", 1) for _ in range(20)]
+    asked = len(rows)
+    rows += [(text("zilka"), 1), (text("harmless"), 0)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels, F.col("doc_id") >= asked).where(F.col("doc_id") >= asked).collect()}
+    assert found[asked].score >= 0.5 and sum(found[asked + 1].matches) == 0
+
+
 def test_url_rules_and_judgement(spark):
     urls = ["http://A.Example.ORG/es/1?q", "https://example.org/en/12", "https://x.org/", "https://b.com/fr/2", "no url", None,
             "https://casino-bonus.example.net/en/4", "https://garden.example.net/en/4", "http://notexample.org/es/1"]
