@@ -4,7 +4,9 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders. Windows of template words from the benchmark are looked up by hash
 in every document. Where a window matches, the values behind the placeholders
 must correspond one to one, as they do when a question is asked anew with other
-values, but not when two sentences merely look alike.
+values, but not when two sentences merely look alike. Names are told by their
+capital, so windows are also looked up with names as plain words, which finds
+copies in other case.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eurotally.llm.common import text_blocks, window_hashes
+from eurotally.llm.common import mix, text_blocks
 
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
@@ -32,27 +34,54 @@ _NUMBER = re.compile(rb"[0-9][0-9.,:/]*(st|nd|rd|th)?")
 _FIXED = {word.encode(): 1 for word in NUMBER_WORDS} | {word.encode(): 3 for word in UNITS}
 
 
+def fold(word: bytes) -> bytes:
+    """The word without regard to case, in any script."""
+    return word.lower() if word.isascii() else word.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+
+
 class Templates(dict):
-    """The template code of each word: 1 to 3 for placeholders, else a hash of the bare lower-case word."""
+    """The template code of each word: 1 to 3 for placeholders, else a hash of the bare case-folded word."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.names: dict[bytes, int] = {}
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 500_000:
             self.clear()
+            self.names.clear()
         bare = _EDGES.sub(b"", word)
-        lower = bare.lower()
-        code = 1 if _NUMBER.fullmatch(bare) else _FIXED.get(lower, 0)
+        folded = fold(bare)
+        code = 1 if _NUMBER.fullmatch(folded) else _FIXED.get(folded, 0)
+        plain = int.from_bytes(blake2b(folded, digest_size=8).digest()) | 4
         if not code and len(bare) > 1 and bare[:1].isupper() and bare[1:].decode(errors="ignore").islower():
             code = 2
-        self[word] = code = code or int.from_bytes(blake2b(lower, digest_size=8).digest()) | 4
+            self.names[word] = plain
+        self[word] = code = code or plain
         return code
 
-    def codes(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+    def codes(self, words: list[bytes]) -> list[np.ndarray]:
+        """The codes of all words, and if there are names among them, the same with names as plain words."""
+        codes = np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+        names = np.flatnonzero(codes == 2)
+        if not len(names):
+            return [codes]
+        plain = codes.copy()
+        for i in names.tolist():
+            if words[i] not in self.names:
+                self.__missing__(words[i])
+            plain[i] = self.names[words[i]]
+        return [codes, plain]
+
+
+def windows(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every ``size`` codes in a row; there must be as many."""
+    return mix(np.convolve(codes, np.cumprod(np.full(size, 0x9E3779B97F4A7C15, dtype=np.uint64)), "valid"))
 
 
 def slots(words: list[bytes], codes: np.ndarray) -> list[bytes]:
     """The values behind the placeholders, in order."""
-    return [_EDGES.sub(b"", word).lower() for word, code in zip(words, codes) if code <= 3]
+    return [fold(_EDGES.sub(b"", word)) for word, code in zip(words, codes) if code <= 3]
 
 
 def consistent(asked: list[bytes], found: list[bytes]) -> bool:
@@ -71,13 +100,18 @@ def benchmark_windows(items: Iterable[tuple[int, str]], width: int, most: int) -
     templates, block, held = Templates(), {}, 0
     for item, text in items:
         words = (text or "").encode().split()
-        codes = templates.codes(words)
         size = min(width, len(words))
-        hashes, _ = window_hashes(codes, np.array([len(words)]), size)
-        for i, h in enumerate(hashes.tolist()):
-            if (codes[i:i + size] > 3).sum() >= LITERALS:
-                block.setdefault(size, {}).setdefault(h, []).append((item, slots(words[i:i + size], codes[i:i + size])))
-                held += 1
+        if not size:
+            continue
+        for codes in templates.codes(words):
+            hashes = windows(codes, size)
+            for i, h in enumerate(hashes.tolist()):
+                if (codes[i:i + size] > 3).sum() >= LITERALS:
+                    entry = (item, slots(words[i:i + size], codes[i:i + size]))
+                    same = block.setdefault(size, {}).setdefault(h, [])
+                    if entry not in same[-1:]:
+                        same.append(entry)
+                        held += 1
         if held >= most:
             yield block
             block, held = {}, 0
@@ -88,20 +122,25 @@ def benchmark_windows(items: Iterable[tuple[int, str]], width: int, most: int) -
 def matches(text: bytes, templates: Templates, block: Windows, keys: dict[int, np.ndarray]) -> dict[int, list[int]]:
     """Items found in one text: item -> windows, how many of them with other values, first word."""
     words = text.split()
-    codes = templates.codes(words)
-    found: dict[int, list[int]] = {}
+    codings = templates.codes(words)
+    same: dict[tuple[int, int], bool] = {}
     for size, known in keys.items():
         if len(words) < size:
             continue
-        hashes, _ = window_hashes(codes, np.array([len(words)]), size)
-        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        for i in np.flatnonzero(known[place] == hashes).tolist():
-            values = slots(words[i:i + size], codes[i:i + size])
-            for item, asked in block[size][int(hashes[i])]:
-                if consistent(asked, values):
-                    row = found.setdefault(item, [0, 0, i])
-                    row[0] += 1
-                    row[1] += asked != values
+        for codes in codings:
+            hashes = windows(codes, size)
+            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            for i in np.flatnonzero(known[place] == hashes).tolist():
+                values = slots(words[i:i + size], codes[i:i + size])
+                for item, asked in block[size][int(hashes[i])]:
+                    if consistent(asked, values):
+                        same[item, i] = same.get((item, i), False) or asked == values
+    found: dict[int, list[int]] = {}
+    for (item, i), equal in same.items():
+        row = found.setdefault(item, [0, 0, i])
+        row[0] += 1
+        row[1] += not equal
+        row[2] = min(row[2], i)
     return found
 
 
@@ -125,13 +164,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, most: i
         shared = context.broadcast(block)
 
         def run(batches):
-            windows, templates = shared.value, Templates()
-            keys = {size: np.array(sorted(known), dtype=np.uint64) for size, known in windows.items()}
+            asked, templates = shared.value, Templates()
+            keys = {size: np.array(sorted(known), dtype=np.uint64) for size, known in asked.items()}
             for batch in batches:
                 ids = batch.column("doc_id")
                 for start, texts in text_blocks(range(len(ids)), batch.column("text").to_pylist()):
                     rows = [(n, item, *row) for n, text in zip(start, texts)
-                            for item, row in matches(text, templates, windows, keys).items()]
+                            for item, row in matches(text, templates, asked, keys).items()]
                     if rows:
                         place, *columns = map(pa.array, zip(*rows))
                         yield pa.RecordBatch.from_arrays([ids.take(place), *columns], names=[

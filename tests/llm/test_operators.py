@@ -127,6 +127,16 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert decontamination.contaminated(docs.limit(0), bench).count() == 0
 
 
+def test_benchmark_questions_are_found_in_any_case(spark):
+    question = "Every spring the old Miller carries flour to town . Then Élodie weighs each sack and writes down what she finds ."
+    copies = [question, question.lower(), question.upper(), question.title()]
+    docs = spark.createDataFrame([(i, f"so {text} end") for i, text in enumerate(copies)], "doc_id long, text string")
+    for asked in copies:
+        bench = spark.createDataFrame([(9, asked)], "item_id long, text string")
+        rows = decontamination.contaminated(docs, bench).collect()
+        assert {(r.doc_id, r.changed, r.first_word) for r in rows} == {(i, 0, 1) for i in range(4)}
+
+
 def test_clauses_are_scored_in_context():
     match = lambda *symbols: dict(zip(toxicity.MATCHES, toxicity.match_clause(list(symbols), [1.0] * len(symbols))))
     assert match("insult")["insult"] == 1 and match("target", None, "insult")["directed"] == 1
