@@ -1,7 +1,7 @@
 """Find benchmark questions inside documents, also with other numbers and names.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders. Windows of template words from the benchmark are looked up by hash
+placeholders, also where they are written as one word (5km, €5). Windows of template words from the benchmark are looked up by hash
 in every document. Where a window matches, the values behind the placeholders
 must correspond one to one, as they do when a question is asked anew with other
 values, but not when two sentences merely look alike. Names are told by their
@@ -26,11 +26,18 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
 UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg pound pounds ounce ounces ml l litre litres
     liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years
-    cent cents dollar dollars euro euros percent degrees""".split()
+    cent cents dollar dollars euro euros percent degrees min mins sec secs hr hrs lb lbs oz kilometers kilometres
+    kilograms grams meters metres °c °f""".split()
+SIGNS = "$ ¢ £ ¥ € ₹ ₩ ₽ ₺ ₫ ₪ ₦ ₱ ฿ %".split()
 #: Fewest words of a window that must not be placeholders.
 LITERALS = 4
 _EDGES = re.compile(rb"^[^0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff]+$")
 _NUMBER = re.compile(rb"[0-9][0-9.,:/]*(st|nd|rd|th)?")
+_SIGN = "[A-Za-z]{0,3}(?:" + "|".join(map(re.escape, SIGNS)) + ")"
+_SIGN_ALONE = re.compile(rf"[(]*({_SIGN})[.,;:!?)]*".encode())
+_DIGIT = re.compile(rb"[0-9]")
+#: A number with a sign before it or a unit or sign after it, in one word.
+_JOINED = re.compile(rf"[^\w{''.join(SIGNS)}]*({_SIGN})?([0-9](?:[0-9.,:/]*[0-9])?)(?:-?({_SIGN}|°?[^\W\d_]+(?:/[^\W\d_]+)?[²³]?))?[^\w{''.join(SIGNS)}]*")
 _FIXED = {word.encode(): 1 for word in NUMBER_WORDS} | {word.encode(): 3 for word in UNITS}
 
 
@@ -39,8 +46,30 @@ def fold(word: bytes) -> bytes:
     return word.lower() if word.isascii() else word.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
 
 
+def bare(word: bytes) -> bytes:
+    """The word without punctuation around it."""
+    sign = _SIGN_ALONE.fullmatch(word)
+    return sign[1] if sign else _EDGES.sub(b"", word)
+
+
+def split_joined(word: bytes) -> list[bytes]:
+    """The number and the units or signs of a word such as 5km or €5, number first; else the word alone."""
+    found = _JOINED.fullmatch(word.decode(errors="surrogateescape")) if _DIGIT.search(word) else None
+    if not found or (found[3] or "").lower() in ("st", "nd", "rd", "th"):
+        return [word]
+    parts = [part.encode() for part in (found[2], found[1], found[3]) if part]
+    return parts if len(parts) > 1 else [word]
+
+
+#: Words, their codes, and the place in the text of each.
+Coding = tuple[list[bytes], np.ndarray, np.ndarray]
+
+
 class Templates(dict):
-    """The template code of each word: 1 to 3 for placeholders, else a hash of the bare case-folded word."""
+    """The template code of each word: 1 to 3 for placeholders, else a hash of the bare case-folded word.
+
+    A word that joins a number to a unit or sign has code 0 and is to be split.
+    """
 
     def __init__(self) -> None:
         super().__init__()
@@ -50,28 +79,56 @@ class Templates(dict):
         if len(self) > 500_000:
             self.clear()
             self.names.clear()
-        bare = _EDGES.sub(b"", word)
-        folded = fold(bare)
-        code = 1 if _NUMBER.fullmatch(folded) else _FIXED.get(folded, 0)
+        if len(split_joined(word)) > 1:
+            self[word] = 0
+            return 0
+        alone = bare(word)
+        folded = fold(alone)
+        code = 1 if _NUMBER.fullmatch(folded) else 3 if _SIGN_ALONE.fullmatch(alone) else _FIXED.get(folded, 0)
         plain = int.from_bytes(blake2b(folded, digest_size=8).digest()) | 4
-        if not code and len(bare) > 1 and bare[:1].isupper() and bare[1:].decode(errors="ignore").islower():
-            code = 2
-            self.names[word] = plain
+        if not code:
+            letters = alone.decode(errors="ignore")
+            if len(letters) > 1 and letters[0].isupper() and letters[1:].islower():
+                code = 2
+                self.names[word] = plain
         self[word] = code = code or plain
         return code
 
-    def codes(self, words: list[bytes]) -> list[np.ndarray]:
-        """The codes of all words, and if there are names among them, the same with names as plain words."""
-        codes = np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
-        names = np.flatnonzero(codes == 2)
-        if not len(names):
-            return [codes]
+    def codes(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+
+    def codings(self, words: list[bytes]) -> list[Coding]:
+        """The text as templates, and where it holds names, the same with names as plain words.
+
+        Where signs are joined to numbers, both also without these signs, as
+        the same amount may be written without any.
+        """
+        codes, place = self.codes(words), np.arange(len(words))
+        joined = np.flatnonzero(codes == 0).tolist()
+        found = []
+        if joined:
+            split, counts, signs, last = [], np.ones(len(words), dtype=np.int64), [], 0
+            for i in joined:
+                split += words[last:i]
+                parts = split_joined(words[i])
+                signs += [len(split) + n for n, part in enumerate(parts) if _SIGN_ALONE.fullmatch(part)]
+                split += parts
+                counts[i], last = len(parts), i + 1
+            words, place = split + words[last:], np.repeat(place, counts)
+            codes = self.codes(words)
+            if signs:
+                left = np.delete(np.arange(len(words)), signs)
+                found.append(([words[i] for i in left.tolist()], codes[left], place[left]))
+        found.append((words, codes, place))
+        return found + [(words, self._plain(words, codes), place) for words, codes, place in found if (codes == 2).any()]
+
+    def _plain(self, words: list[bytes], codes: np.ndarray) -> np.ndarray:
         plain = codes.copy()
-        for i in names.tolist():
+        for i in np.flatnonzero(codes == 2).tolist():
             if words[i] not in self.names:
                 self.__missing__(words[i])
             plain[i] = self.names[words[i]]
-        return [codes, plain]
+        return plain
 
 
 def windows(codes: np.ndarray, size: int) -> np.ndarray:
@@ -81,7 +138,7 @@ def windows(codes: np.ndarray, size: int) -> np.ndarray:
 
 def slots(words: list[bytes], codes: np.ndarray) -> list[bytes]:
     """The values behind the placeholders, in order."""
-    return [fold(_EDGES.sub(b"", word)) for word, code in zip(words, codes) if code <= 3]
+    return [fold(bare(word)) for word, code in zip(words, codes) if code <= 3]
 
 
 def consistent(asked: list[bytes], found: list[bytes]) -> bool:
@@ -99,11 +156,10 @@ def benchmark_windows(items: Iterable[tuple[int, str]], width: int, most: int) -
     """
     templates, block, held = Templates(), {}, 0
     for item, text in items:
-        words = (text or "").encode().split()
-        size = min(width, len(words))
-        if not size:
-            continue
-        for codes in templates.codes(words):
+        for words, codes, _ in templates.codings((text or "").encode().split()):
+            size = min(width, len(words))
+            if not size:
+                continue
             hashes = windows(codes, size)
             for i, h in enumerate(hashes.tolist()):
                 if (codes[i:i + size] > 3).sum() >= LITERALS:
@@ -121,20 +177,19 @@ def benchmark_windows(items: Iterable[tuple[int, str]], width: int, most: int) -
 
 def matches(text: bytes, templates: Templates, block: Windows, keys: dict[int, np.ndarray]) -> dict[int, list[int]]:
     """Items found in one text: item -> windows, how many of them with other values, first word."""
-    words = text.split()
-    codings = templates.codes(words)
     same: dict[tuple[int, int], bool] = {}
-    for size, known in keys.items():
-        if len(words) < size:
-            continue
-        for codes in codings:
+    for words, codes, places in templates.codings(text.split()):
+        for size, known in keys.items():
+            if len(words) < size:
+                continue
             hashes = windows(codes, size)
             place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             for i in np.flatnonzero(known[place] == hashes).tolist():
                 values = slots(words[i:i + size], codes[i:i + size])
                 for item, asked in block[size][int(hashes[i])]:
                     if consistent(asked, values):
-                        same[item, i] = same.get((item, i), False) or asked == values
+                        first = int(places[i])
+                        same[item, first] = same.get((item, first), False) or asked == values
     found: dict[int, list[int]] = {}
     for (item, i), equal in same.items():
         row = found.setdefault(item, [0, 0, i])

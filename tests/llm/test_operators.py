@@ -137,6 +137,19 @@ def test_benchmark_questions_are_found_in_any_case(spark):
         assert {(r.doc_id, r.changed, r.first_word) for r in rows} == {(i, 0, 1) for i in range(4)}
 
 
+def test_benchmark_questions_are_found_with_other_units_and_signs(spark):
+    question = "{} walks {} in {} with a load of {} and pays {} for the ferry on the way back home ."
+    asked = question.format("Anna", "5km", "30min", "20kg", "€5")
+    others = [("Anna", "5 km", "30 min", "20 kg", "5 €"), ("Émile", "7km", "45min", "12kg", "£7"), ("Peter", "8 miles", "2 hours", "9lb", "$8")]
+    docs = spark.createDataFrame([(i, "so " + question.format(*values)) for i, values in enumerate(others)], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, asked)], "item_id long, text string")
+    rows = {r.doc_id: r for r in decontamination.contaminated(docs, bench, width=20).collect()}
+    assert set(rows) == {0, 1, 2} and rows[0].changed == 0 and rows[1].changed > 0 and rows[1].first_word == 1
+    templates = decontamination.Templates()
+    for sign in (b"$5", b"5%", b"5"):
+        assert any(codes.tolist() == [1] for _, codes, _ in templates.codings([sign]))
+
+
 def test_clauses_are_scored_in_context():
     match = lambda *symbols: dict(zip(toxicity.MATCHES, toxicity.match_clause(list(symbols), [1.0] * len(symbols))))
     assert match("insult")["insult"] == 1 and match("target", None, "insult")["directed"] == 1
