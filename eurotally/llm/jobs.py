@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eurotally.llm import (chat_format, decontamination, exact_dedup, jaccard_join, language_model, learning, mixing,
-                           quality, sharding, toxicity, url_filter)
+from eurotally.llm import (chat_format, collocations, decontamination, exact_dedup, jaccard_join, language_model, learning,
+                           mixing, quality, secrets, sharding, spelling, toxicity, url_filter)
 from eurotally.llm.common import read
 
 
@@ -75,3 +75,22 @@ def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
 def chat_turns(spark: SparkSession, base: str) -> DataFrame:
     """Every conversation with its roles in legal order, rendered turn by turn."""
     return chat_format.repair_roles(read(spark, base, "conversations"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, where it holds passwords, keys or tokens, also under encodings.
+
+    ``base_sha256`` is a digest of the secrets that stand openly in the text.
+    """
+    found = secrets.scan_secrets(read(spark, base, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("open_spans", 256).alias("base_sha256"), "spans")
+
+
+def collocated_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most tellingly."""
+    return collocations.mine_phrases(read(spark, base, "documents"))
+
+
+def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Every frequent word with the more frequent form it is a variant of."""
+    return spelling.spelling_groups(read(spark, base, "documents"))
