@@ -1,6 +1,6 @@
 """Typed access to members of JSON record bodies.
 
-Two readers are offered. :func:`read_members` parses a body once with
+Two readers are offered. :func:`read_objects` parses a body once with
 ``from_json`` into string members; it is the fast path for the high-volume
 transaction records. :func:`parse_json` parses into Spark's VARIANT type,
 which keeps each member's JSON type (string, number, boolean, null) for the
@@ -46,17 +46,23 @@ def _alone(text: Column) -> Column:
     return F.when(text.contains("]"), inside.isNotNull()).otherwise(F.lit(True))
 
 
-def read_members(text: Column, members: list[str]) -> Column:
-    """Parse a JSON object once into a struct of its ``members`` as text.
+def read_objects(text: Column, members: list[str]) -> Column:
+    """Parse JSON text once into an array of structs, one per value, of ``members`` as text.
 
     Strings come back as their content and numbers as written, so ``5`` and
     ``"5"`` read alike; ``true`` and nested objects come back as JSON text and
-    fail the numeric tests. Text that is not exactly one JSON object gives NULL.
-    A repeated member name keeps its last value.
+    fail the numeric tests. A repeated member name keeps its last value.
     """
     fields = ", ".join(f"`{m}`: string" for m in members)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", JSON_OPTIONS)
+
+
+def sole_object(text: Column, found: Column) -> Column:
+    """The one object that :func:`read_objects` found; NULL when ``text`` is not exactly one JSON object.
+
+    ``found`` is used more than once, so it should be computed in a step before.
+    """
     inner = F.trim(text, F.lit(" \t\r\n"))
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", JSON_OPTIONS)
     return F.when(inner.startswith("{") & inner.endswith("}") & (F.size(found) == 1) & _alone(text), F.get(found, F.lit(0)))
 
 

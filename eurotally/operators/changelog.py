@@ -77,13 +77,13 @@ def _schema_text(metric: Column, leader: Column) -> Column:
         F.lit('"}],"optional":false}'))
 
 
-def encode_metric_updates(changelog: DataFrame) -> DataFrame:
+def encode_metric_updates(changelog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode changelog rows as (topic, key, value) update records.
 
     Money is written with exactly four decimals, rounded half-even; counts and
     leader ids as plain integers. The record key is the entity id, except for
     the two leader metrics, whose key is the leader while the payload id
-    stays -1. NULL metrics are skipped.
+    stays -1. NULL metrics are skipped. Columns named in ``keep`` come first.
     """
     metric = F.col("metric")
     leader = metric.isin(*LEADER_METRICS)
@@ -96,7 +96,7 @@ def encode_metric_updates(changelog: DataFrame) -> DataFrame:
     body = F.concat(F.lit('{"schema":'), _schema_text(metric, leader), F.lit(',"payload":'),
                     payload, F.lit("}"))
     return (changelog.where(F.col("value").isNotNull())
-            .select("topic", key.alias("key"), body.alias("value")))
+            .select(*keep, "topic", key.alias("key"), body.alias("value")))
 
 
 def decode_metric_updates(updates: DataFrame, topic: str, names: list[str],

@@ -68,6 +68,19 @@ def evaluate_once(df: DataFrame, columns: list[Column], drop: tuple[str, ...] =
     return df.select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Deal a batch out to all cores when its scan has fewer tasks than there are.
+
+    Large inputs have many more splits than cores and are decoded where they are
+    read. A small one is partitioned by record id, which the removal of copies
+    needs anyway.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records if records.rdd.getNumPartitions() >= cores else records.repartition(cores, *RECORD_ID)
+
+
 def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Decode every record into transaction columns plus ``reason``.
 
@@ -82,12 +95,12 @@ def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     test the members as often as they need without parsing again.
     """
     parsed = evaluate_once(
-        records.select(
+        spread(records).select(
             "topic", "partition", "offset", F.col("timestamp").alias("ts"), "key", "value",
             F.col("value").isNull().alias("null_body")),
-        [J.read_members(F.col("value"), BODY_MEMBERS).alias("body")],
-        drop=("value",),
+        [J.read_objects(F.col("value"), BODY_MEMBERS).alias("found")],
     )
+    parsed = evaluate_once(parsed, [J.sole_object(F.col("value"), F.col("found")).alias("body")], drop=("value", "found"))
     members = parsed.select(
         "topic", "partition", "offset", "ts", "key", "null_body",
         F.col("body").isNotNull().alias("is_object"),

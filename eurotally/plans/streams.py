@@ -29,8 +29,8 @@ def record_files(base: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _ledger(spark: SparkSession, base: str, work: str | None) -> LedgerStream:
-    stream = LedgerStream(spark, work) if work else LedgerStream.in_checkpoint_dir(spark)
+def _ledger(spark: SparkSession, base: str, work: str | None, metrics: bool = True) -> LedgerStream:
+    stream = LedgerStream(spark, work, metrics=metrics) if work else LedgerStream.in_checkpoint_dir(spark, metrics=metrics)
     stream.run_folder(record_files(base), max_files_per_trigger=FILES_PER_BATCH)
     return stream
 
@@ -44,7 +44,12 @@ def _windows(spark: SparkSession, base: str, work: str | None, seconds: int) ->
 
 def ingest_transaction_records(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Land the records as a date-partitioned transaction table (invalid ones quarantined)."""
-    return _ledger(spark, base, work).landed_transactions().drop("batch_id")
+    return _ledger(spark, base, work, metrics=False).landed_transactions()
+
+
+def stream_metric_changelog(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """All eleven metrics as last published by the ledger stream, which publishes every change."""
+    return _ledger(spark, base, work).current_metrics()
 
 
 def stream_client_metrics(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

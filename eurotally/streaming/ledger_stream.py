@@ -1,30 +1,22 @@
-"""A restartable stream that lands transactions and keeps ledger metrics current.
-
-Raw credit and payment records are read as a stream (a folder of Parquet
-files with the record schema, or any source with the same columns). Each
-micro-batch runs :meth:`LedgerStream.process_batch` through ``foreachBatch``:
-
-1. decode the batch once and drop repeated copies inside it;
-2. drop records already landed by earlier batches, with an anti join against
-   the landed tables restricted to the event dates present in the batch
-   (partition pruning); the landed table is the deduplication index, so no
-   state grows in the stream itself;
-3. append the new valid records to ``transactions`` (partitioned by
-   ``event_date``) and the invalid ones, with their reason, to ``quarantine``;
-4. upsert the clients and managers the batch changed into ``client_metrics``
-   and ``manager_revenue``, and the overall totals and leaders into
-   ``results``. Every upsert writes absolute values under the batch id, and
-   the current table is the latest version per key.
-
-A micro-batch that is replayed after a failure (Spark re-runs the last batch
-whose commit was not recorded in the checkpoint) recomputes the same rows
-from the landed records of earlier batches and appends the same values again,
-so the tables never count a record twice and never lose one. Late records
-count in full: nothing is dropped by a watermark, because lifetime sums have
-no window to close.
-
-One stream writes a working folder at a time, as Structured Streaming's own
-checkpoint requires; readers of the tables may run concurrently.
+"""A restartable stream that lands transactions and keeps all ledger metrics current.
+
+Raw credit and payment records are read as a stream (a folder of Parquet files with
+the record schema, or any source with the same columns). Each micro-batch
+
+1. lands its new transactions (see :mod:`eurotally.streaming.landing`);
+2. upserts the metrics of the clients and managers it changed, and the overall
+   results, as absolute values under the batch id;
+3. publishes an update record for every metric that changed.
+
+Sums and hourly counts add what the batch brings to the values before it. A 30-second
+bill needs both kinds, which may arrive far apart: the windows that the batch touched
+are summed again from the landed table, unless the client already has a later bill.
+Nothing is dropped by a watermark, so records count in full however late they are.
+
+A micro-batch that is replayed after a failure starts from the values before it and
+appends the same rows again, so nothing counts twice and nothing is lost. One stream
+writes a working folder at a time, as Structured Streaming's own checkpoint requires;
+readers of the tables may run concurrently.
 """
 
 from __future__ import annotations
@@ -32,239 +24,187 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eurotally.functions.time import utc_date
-from eurotally.operators.changelog import encode_metric_updates
+from eurotally.operators import metrics, windows
+from eurotally.operators.changelog import CLIENT_METRICS, RESULT_METRICS, RESULTS_ID, encode_metric_updates
 from eurotally.operators.reports import merge_single_rows
-from eurotally.operators.transactions import (RECORD_ID, TRANSACTION_COLUMNS,
-                                              decode_records)
+from eurotally.operators.transactions import TRANSACTION_COLUMNS
 from eurotally.session import checkpoint_dir
+from eurotally.streaming.landing import LANDED, REJECTED, Landing
+from eurotally.streaming.leading import PartLeaders
 from eurotally.streaming.runner import run_available
 from eurotally.streaming.versioned import BATCH, VersionedTable
 
+PUBLISHED = f"id long, metric string, amount double, key string, value string, {BATCH} long, topic string"
+
 
 class LedgerStream:
-    """The folders of one ledger stream and the logic of one micro-batch."""
+    """The folders of one ledger stream and the logic of one micro-batch.
+
+    With ``metrics=False`` the stream only lands transactions.
+    """
 
-    def __init__(self, spark: SparkSession, workdir: str, snapshot_every: int = 50):
+    def __init__(self, spark: SparkSession, workdir: str, snapshot_every: int = 50, metrics: bool = True):
         self.spark = spark
         self.workdir = workdir
-        self.transactions = os.path.join(workdir, "transactions")
-        self.quarantine = os.path.join(workdir, "quarantine")
-        self.clients = os.path.join(workdir, "client_metrics")
-        self.managers = os.path.join(workdir, "manager_revenue")
-        self.results = os.path.join(workdir, "results")
+        self.metrics = metrics
+        self.landing = Landing(spark, workdir)
+        self.transactions = self.landing.transactions
         self.changelog = os.path.join(workdir, "changelog")
         self.checkpoint = os.path.join(workdir, "_checkpoint")
-        self._tables = {
-            self.clients: VersionedTable(spark, self.clients, ["client_id"], snapshot_every,
-                                         "client_id long, credits double, payments double"),
-            self.managers: VersionedTable(spark, self.managers, ["manager_id"], snapshot_every,
-                                          "manager_id long, revenue double"),
-            self.results: VersionedTable(spark, self.results, ["id"], snapshot_every,
-                                         "id long, total_credits double, total_payments double, "
-                                         "client_w_biggest_debt long, manager_w_biggest_revenue long"),
-        }
+
+        def table(name: str, key: str, values: str) -> VersionedTable:
+            return VersionedTable(spark, os.path.join(workdir, name), [key], snapshot_every, f"{key} long, {values}")
+
+        self.clients = table("client_metrics", "client_id", "credits double, payments double, bill_at timestamp, "
+                             "last_month_bill double, count_at timestamp, payments_made_in_past_hour long")
+        self.managers = table("manager_revenue", "manager_id", "revenue double")
+        self.results = table("results", "id", "total_credits double, total_payments double, "
+                             "client_w_biggest_debt long, manager_w_biggest_revenue long")
+        self.debtors = PartLeaders(spark, os.path.join(workdir, "leading_debtors"), snapshot_every)
+        self.earners = PartLeaders(spark, os.path.join(workdir, "leading_managers"), snapshot_every)
 
     @classmethod
-    def in_checkpoint_dir(cls, spark: SparkSession, name: str = "ledger") -> "LedgerStream":
+    def in_checkpoint_dir(cls, spark: SparkSession, name: str = "ledger", **options) -> "LedgerStream":
         """A new stream whose folders live in the cluster's checkpoint folder."""
-        return cls(spark, os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}"))
+        return cls(spark, os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}"), **options)
 
     # -- reading stored state ---------------------------------------------------------
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    def _latest(self, path: str, key: str, before: int | None = None) -> DataFrame | None:
-        """Current rows of a versioned metric table: the highest batch id per key."""
-        return self._tables[path].current(before)
-
-    def landed_transactions(self) -> DataFrame | None:
-        table = self._read(self.transactions)
-        if table is None:
-            return None
+    def landed_transactions(self) -> DataFrame:
+        table = self.landing.read(self.transactions, LANDED)
         return table.select(*TRANSACTION_COLUMNS[:4], "event_date", *TRANSACTION_COLUMNS[4:])
 
-    def quarantined(self) -> DataFrame | None:
-        return self._read(self.quarantine)
+    def quarantined(self) -> DataFrame:
+        return self.landing.read(self.landing.quarantine, REJECTED)
 
-    def client_metrics(self) -> DataFrame | None:
-        current = self._latest(self.clients, "client_id")
-        if current is None:
-            return None
-        return current.select("client_id", "credits", "payments",
-                              (F.col("payments") - F.col("credits")).alias("balance"))
+    def client_metrics(self) -> DataFrame:
+        return self.clients.current().select(
+            "client_id", "credits", "payments", (F.col("payments") - F.col("credits")).alias("balance"))
 
-    def manager_revenue(self) -> DataFrame | None:
-        current = self._latest(self.managers, "manager_id")
-        return None if current is None else current.select("manager_id", "revenue")
+    def manager_revenue(self) -> DataFrame:
+        return self.managers.current().select("manager_id", "revenue")
 
-    def overall_results(self) -> DataFrame | None:
-        current = self._latest(self.results, "id")
-        if current is None:
-            return None
-        return current.select("id", "total_credits", "total_payments",
-                              (F.col("total_payments") - F.col("total_credits")).alias("total_balance"),
-                              "client_w_biggest_debt", "manager_w_biggest_revenue")
+    def overall_results(self) -> DataFrame:
+        return self.results.current().select(
+            "id", "total_credits", "total_payments", (F.col("total_payments") - F.col("total_credits")).alias("total_balance"),
+            "client_w_biggest_debt", "manager_w_biggest_revenue")
 
-    # -- one micro-batch ---------------------------------------------------------------
-    def _earlier(self, path: str, days: list, batch_id: int, same_batch: bool) -> DataFrame | None:
-        table = self._read(path)
-        if table is None or not days:
-            return None
-        table = table.where(F.col("event_date").isin(days))
-        table = table.where(F.col(BATCH) == batch_id) if same_batch else table.where(
-            F.col(BATCH) < batch_id)
-        return table.select(*RECORD_ID)
-
-    def _land(self, rows: DataFrame, path: str, days: list, batch_id: int) -> DataFrame:
-        """Rows not landed by earlier batches; append those not yet written by this one."""
-        earlier = self._earlier(path, days, batch_id, same_batch=False)
-        fresh = rows if earlier is None else rows.join(earlier, RECORD_ID, "left_anti")
-        written = self._earlier(path, days, batch_id, same_batch=True)
-        to_write = fresh if written is None else fresh.join(written, RECORD_ID, "left_anti")
-        # Rebalancing by date writes few files per date, and adaptive
-        # execution splits a date that holds a large share of the rows.
-        (to_write.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .hint("rebalance", "event_date")
-         .write.mode("append").partitionBy("event_date").parquet(path))
-        return fresh
-
-    def _write_version(self, rows: DataFrame, path: str, batch_id: int) -> None:
-        self._tables[path].write(rows, batch_id)
+    def _published(self) -> DataFrame:
+        return self.landing.read(self.changelog, self.spark.createDataFrame([], PUBLISHED).schema)
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one micro-batch and upsert the metrics it changes."""
-        decoded = (decode_records(batch)
-                   .withColumn("event_date", utc_date(F.col("ts")))
-                   .persist())
-        try:
-            # The batch's distinct event dates (a few per batch, bounded by the time
-            # it spans, not by its size) prune the landed tables to those dates.
-            days = [r[0] for r in decoded.select("event_date").distinct().collect()]
-            valid = decoded.where(F.col("reason").isNull()).drop("reason")
-            invalid = decoded.where(F.col("reason").isNotNull()).select(
-                *RECORD_ID, "ts", "event_date", "reason")
-            fresh = self._land(valid, self.transactions, days, batch_id).persist()
-            self._land(invalid, self.quarantine, days, batch_id)
-            self._upsert_metrics(fresh, batch_id)
-            fresh.unpersist()
-        finally:
-            decoded.unpersist()
-
-    def _upsert_metrics(self, fresh: DataFrame, batch_id: int) -> None:
-        credit = F.col("kind") == "credit"
-        payment = F.col("kind") == "payment"
-        delta_c = (fresh.where(F.col("client_id").isNotNull()).groupBy("client_id")
-                   .agg(F.sum(F.when(credit, F.col("eur"))).alias("d_credits"),
-                        F.sum(F.when(payment, F.col("eur"))).alias("d_payments")))
-        before_c = self._latest(self.clients, "client_id", before=batch_id)
-        clients = delta_c if before_c is None else delta_c.join(before_c, "client_id", "left")
-        if before_c is None:
-            clients = clients.withColumn("credits", F.lit(None).cast("double")).withColumn(
-                "payments", F.lit(None).cast("double"))
-        clients = clients.select(
-            "client_id",
-            _add("credits", "d_credits").alias("credits"),
-            _add("payments", "d_payments").alias("payments")).persist()
-        self._write_version(clients, self.clients, batch_id)
-
-        pays = fresh.where(payment)
-        delta_m = pays.groupBy("manager_id").agg(
-            F.sum(F.when(F.col("client_id").isNull(), F.lit(0.0)).otherwise(F.col("eur")))
-            .alias("d_revenue"))
-        before_m = self._latest(self.managers, "manager_id", before=batch_id)
-        managers = (delta_m.withColumn("revenue", F.lit(None).cast("double")) if before_m is None
-                    else delta_m.join(before_m, "manager_id", "left"))
-        managers = managers.select("manager_id", _add("revenue", "d_revenue").alias("revenue")).persist()
-        self._write_version(managers, self.managers, batch_id)
-
-        delta_t = fresh.agg(F.sum(F.when(credit, F.col("eur"))).alias("d_credits"),
-                            F.sum(F.when(payment, F.col("eur"))).alias("d_payments"))
-        before_t = self._latest(self.results, "id", before=batch_id)
-        frames = [delta_t]
-        if before_t is not None:
-            frames.append(before_t.select("total_credits", "total_payments"))
-        # Leaders are ranked over the whole current tables, written above.
-        all_clients = self._latest(self.clients, "client_id")
-        frames.append(all_clients.where(F.col("credits").isNotNull() & F.col("payments").isNotNull())
-                      .select(F.col("client_id").alias("client_w_biggest_debt"),
-                              (F.col("payments") - F.col("credits")).alias("_balance"))
-                      .orderBy("_balance", "client_w_biggest_debt").limit(1)
-                      .drop("_balance"))
-        frames.append(self._latest(self.managers, "manager_id")
-                      .orderBy(F.desc("revenue"), "manager_id").limit(1)
-                      .select(F.col("manager_id").alias("manager_w_biggest_revenue")))
-        merged = merge_single_rows(*frames)
-        for name in ("total_credits", "total_payments", "client_w_biggest_debt",
-                     "manager_w_biggest_revenue"):
-            if name not in merged.columns:
-                merged = merged.withColumn(name, F.lit(None).cast(
-                    "double" if name.startswith("total") else "long"))
-        row = merged.select(
-            F.lit(-1).cast("long").alias("id"),
-            _add("total_credits", "d_credits").alias("total_credits"),
-            _add("total_payments", "d_payments").alias("total_payments"),
-            "client_w_biggest_debt", "manager_w_biggest_revenue")
-        row = row.persist()
-        self._write_version(row, self.results, batch_id)
-        self._publish_changes(clients, managers, row, batch_id)
-        for frame in (clients, managers, row):
-            frame.unpersist()
-
-    def _publish_changes(self, clients: DataFrame, managers: DataFrame, results: DataFrame,
-                         batch_id: int) -> None:
-        """Write an update record for every metric this batch changed.
-
-        Records go under the batch id. A replayed batch appends the same records
-        again, which :meth:`published_updates` returns once.
-        """
-        def rows(df, topic, id_col, metric, value):
-            return df.select(F.lit(topic).alias("topic"), id_col.cast("long").alias("id"),
-                             F.lit(metric).alias("metric"), value.cast("double").alias("value"))
-
-        both = F.col("credits").isNotNull() & F.col("payments").isNotNull()
-        changes = [
-            rows(clients, "client", F.col("client_id"), "credits", F.col("credits")),
-            rows(clients, "client", F.col("client_id"), "payments", F.col("payments")),
-            rows(clients.where(both), "client", F.col("client_id"), "balance",
-                 F.col("payments") - F.col("credits")),
-            rows(managers, "manager", F.col("manager_id"), "revenue", F.col("revenue")),
-        ]
-        for name in ("total_credits", "total_payments", "client_w_biggest_debt",
-                     "manager_w_biggest_revenue"):
-            changes.append(rows(results, "results", F.col("id"), name, F.col(name)))
-        changes.append(rows(results, "results", F.col("id"), "total_balance",
-                            F.col("total_payments") - F.col("total_credits")))
-        merged = changes[0]
-        for part in changes[1:]:
-            merged = merged.unionByName(part)
-        records = encode_metric_updates(merged)
-        (records.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy(BATCH).parquet(self.changelog))
+    def current_metrics(self) -> DataFrame:
+        """The value last published of every metric, unrounded, as (topic, id, metric, value)."""
+        return self._published().groupBy("topic", "id", "metric").agg(F.max_by("amount", BATCH).alias("value"))
 
-    def published_updates(self) -> DataFrame | None:
+    def published_updates(self) -> DataFrame:
         """All update records written so far, as broker-shaped records in batch order.
 
         ``offset`` numbers the records within their batch; ``partition`` is the
-        batch id, so (timestamp, partition, offset) orders later batches last.
+        batch id, so (timestamp, partition, offset) orders later batches last. A
+        replayed batch writes its records again; they are returned once.
         """
-        try:
-            table = self.spark.read.parquet(self.changelog)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        return table.distinct().select("topic", F.col(BATCH).cast("int").alias("partition"),
-                            F.monotonically_increasing_id().alias("offset"),
-                            F.lit(0).cast("timestamp").alias("timestamp"), "key", "value")
+        return self._published().distinct().select(
+            "topic", F.col(BATCH).cast("int").alias("partition"), F.monotonically_increasing_id().alias("offset"),
+            F.lit(0).cast("timestamp").alias("timestamp"), "key", "value")
+
+    # -- one micro-batch ---------------------------------------------------------------
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Land one micro-batch and upsert the metrics it changes."""
+        with self.landing.taken(batch, batch_id) as fresh:
+            if not self.metrics:
+                return
+            clients = self._changed_clients(fresh, batch_id).persist()
+            self.clients.write(clients.select(*self.clients.columns), batch_id)
+            managers = self._changed_managers(fresh, batch_id).persist()
+            self.managers.write(managers.select("manager_id", "revenue"), batch_id)
+            self._rank(clients, managers, batch_id)
+            results = self._changed_results(fresh, batch_id).persist()
+            self.results.write(results.select(*self.results.columns), batch_id)
+            self._publish(clients, managers, results, batch_id)
+            for frame in (clients, managers, results):
+                frame.unpersist()
+
+    def _bills(self, fresh: DataFrame, before: DataFrame, batch_id: int) -> DataFrame:
+        """Each client's latest bill among the windows that ``fresh`` touched.
+
+        Windows before the client's stored bill are summed from ``fresh`` alone;
+        their bills are older and never used.
+        """
+        if not self.landing.earlier(batch_id).isEmpty():
+            start = F.window("ts", f"{windows.BILL_SECONDS} seconds").start.alias("window_start")
+            touched = (fresh.select("client_id", start).distinct().join(before.select("client_id", "bill_at"), "client_id", "left")
+                       .where("bill_at is null or window_start >= bill_at").select("client_id", "window_start").persist())
+            days = [row[0] for row in touched.select(utc_date(F.col("window_start"))).distinct().collect()]
+            landed = self.landing.earlier(batch_id, days).select("*", start).join(
+                touched, ["client_id", "window_start"], "left_semi")
+            fresh = fresh.select(*TRANSACTION_COLUMNS).union(landed.select(*TRANSACTION_COLUMNS))
+        return windows.latest_bill_per_client(fresh)
+
+    def _changed_clients(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """New and former (``was_``) metrics of every client in ``fresh``."""
+        fresh = fresh.where(F.col("client_id").isNotNull())
+        before = self.clients.current(before=batch_id)
+        sums = metrics.client_sums(fresh).select("client_id", F.col("credits").alias("more_credits"),
+                                                 F.col("payments").alias("more_payments"))
+        bills = self._bills(fresh, before, batch_id).toDF("client_id", "new_bill_at", "new_bill")
+        counts = windows.latest_hourly_count_per_client(fresh).toDF("client_id", "new_count_at", "new_count")
+        rows = _former(before, "client_id", sums).join(bills, "client_id", "left").join(counts, "client_id", "left")
+        new_bill = F.col("new_bill_at") >= F.coalesce("was_bill_at", "new_bill_at")
+        new_hour = F.col("new_count_at") > F.col("was_count_at")
+        same_hour = F.col("new_count_at") == F.col("was_count_at")
+        count, former = F.col("new_count"), F.col("was_payments_made_in_past_hour")
+        rows = rows.withColumns({
+            "credits": _plus("was_credits", "more_credits"), "payments": _plus("was_payments", "more_payments"),
+            "bill_at": F.when(new_bill, F.col("new_bill_at")).otherwise(F.col("was_bill_at")),
+            "last_month_bill": F.when(new_bill, F.col("new_bill")).otherwise(F.col("was_last_month_bill")),
+            "count_at": F.greatest("was_count_at", "new_count_at"),
+            "payments_made_in_past_hour": F.when(former.isNull() | new_hour, count).when(same_hour, former + count).otherwise(former)})
+        return rows.withColumns({"balance": F.col("payments") - F.col("credits"),
+                                 "was_balance": F.col("was_payments") - F.col("was_credits")})
+
+    def _changed_managers(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        earned = metrics.revenue_per_manager(fresh).withColumnRenamed("revenue", "more")
+        rows = _former(self.managers.current(before=batch_id), "manager_id", earned)
+        return rows.withColumn("revenue", _plus("was_revenue", "more"))
+
+    def _rank(self, clients: DataFrame, managers: DataFrame, batch_id: int) -> None:
+        balance = [F.col("client_id").alias("id"), (F.col("payments") - F.col("credits")).alias("value")]
+        revenue = [F.col("manager_id").alias("id"), (-F.col("revenue")).alias("value")]
+        for leaders, changed, table, entry in ((self.debtors, clients, self.clients, balance),
+                                               (self.earners, managers, self.managers, revenue)):
+            leaders.update(changed.select(*entry).where("value is not null"),
+                           table.current(before=batch_id + 1).select(*entry).where("value is not null"), batch_id)
+
+    def _changed_results(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """The one results row, new and former; no row while there are no transactions."""
+        more = metrics.totals(fresh).select(F.col("total_credits").alias("more_credits"), F.col("total_payments").alias("more_payments"))
+        before = self.results.current(before=batch_id)
+        before = before.select(*(F.col(name).alias(f"was_{name}") for name in before.columns))
+        row = merge_single_rows(more, before, self.debtors.leader("client_w_biggest_debt"),
+                                self.earners.leader("manager_w_biggest_revenue")).withColumns({
+            "id": F.lit(RESULTS_ID).cast("long"), "total_credits": _plus("was_total_credits", "more_credits"),
+            "total_payments": _plus("was_total_payments", "more_payments")})
+        return row.withColumns({"total_balance": F.col("total_payments") - F.col("total_credits"),
+                                "was_total_balance": F.col("was_total_payments") - F.col("was_total_credits")}
+                               ).where("total_credits is not null or total_payments is not null")
+
+    def _publish(self, clients: DataFrame, managers: DataFrame, results: DataFrame, batch_id: int) -> None:
+        """Write an update record, by topic, for every metric whose value changed."""
+        def changes(rows: DataFrame, topic: str, key: str, names: list[str]) -> DataFrame:
+            each = [F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value"),
+                             F.col(f"was_{name}").cast("double").alias("was")) for name in names]
+            return (rows.select(F.lit(topic).alias("topic"), F.col(key).alias("id"), F.inline(F.array(*each)))
+                    .where(F.col("value").isNotNull() & ~F.col("value").eqNullSafe(F.col("was"))))
+
+        changed = (changes(clients, "client", "client_id", CLIENT_METRICS)
+                   .union(changes(managers, "manager", "manager_id", ["revenue"]))
+                   .union(changes(results, "results", "id", RESULT_METRICS)))
+        records = encode_metric_updates(changed.withColumn("amount", F.col("value")), keep=("id", "metric", "amount"))
+        (records.withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy(BATCH, "topic").parquet(self.changelog))
 
     # -- running ------------------------------------------------------------------------
     def start(self, records: DataFrame, available_now: bool = True, processing_time: str | None = None):
@@ -282,7 +222,11 @@ class LedgerStream:
                       max_files_per_trigger)
 
 
-def _add(stored: str, delta: str):
-    """Stored total plus a batch delta; NULL only while both are NULL."""
-    return F.when(F.col(stored).isNull() & F.col(delta).isNull(), F.lit(None).cast("double")) \
-        .otherwise(F.coalesce(F.col(stored), F.lit(0.0)) + F.coalesce(F.col(delta), F.lit(0.0)))
+def _former(before: DataFrame, key: str, changed: DataFrame) -> DataFrame:
+    """``changed`` with the stored row of each key beside it, its columns named ``was_...``."""
+    return changed.join(before.select(key, *(F.col(c).alias(f"was_{c}") for c in before.columns if c != key)), key, "left")
+
+
+def _plus(stored: str, more: str) -> Column:
+    """The sum of two columns, where NULL means that there was nothing to add."""
+    return F.coalesce(F.col(stored) + F.col(more), stored, more)

@@ -39,6 +39,11 @@ class VersionedTable:
         self.schema = schema
         self.snapshot_every = snapshot_every
 
+    @property
+    def columns(self) -> list[str]:
+        """Names of the declared columns."""
+        return self.spark.createDataFrame([], self.schema).columns
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy(BATCH).parquet(self.path))

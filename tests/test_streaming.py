@@ -113,3 +113,44 @@ def test_metrics_from_the_landed_table_equal_metrics_from_records(spark, scratch
         march._jdf.queryExecution().executedPlan().toString()
     expected = tx.where((F.col("ts") >= "2024-03-10") & (F.col("ts") < "2024-03-20")).count()
     assert march.count() == expected
+
+
+def test_all_metrics_equal_the_changelog_for_any_split(spark, scratch):
+    from eurotally.operators.changelog import metric_changelog
+    records = read_records(spark, data_dir("odd")).cache()
+    expected = spark_rows(metric_changelog(decode_transactions(records)))
+    late = F.col("timestamp") < F.lit("2024-03-12").cast("timestamp")
+    splits = {
+        "kinds": [F.col("topic") == "Credits_Topic", F.col("topic") != "Credits_Topic"],
+        "late": [~late, late & (F.col("offset") % 2 == 0), late],
+        "invalid": [F.col("value").isNull(), F.col("offset") % 3 == 0, F.lit(True)],
+    }
+    for name, parts in splits.items():
+        for i, part in enumerate(parts):
+            # A new object per batch stands for a restart; the last batch is replayed.
+            for _ in range(1 + (i == len(parts) - 1)):
+                stream = LedgerStream(spark, os.path.join(scratch, name), snapshot_every=2)
+                stream.process_batch(records.where(part), i)
+        assert_same_rows(spark_rows(stream.current_metrics()), expected)
+
+
+def test_leaders_that_lose_their_place(spark, scratch):
+    from eurotally.streaming.leading import PartLeaders
+    leaders, current = PartLeaders(spark, os.path.join(scratch, "leaders")), {}
+    batches = [{i: float(i % 7) for i in range(100)}, {7: 9.0, 14: 0.0}, {0: 50.0}, {i: 5.0 for i in range(0, 100, 7)},
+               {3: -1.0}, {3: 4.0, 98: 2.0}, {99: 1.0}]
+    for batch_id, changed in enumerate(batches):
+        current |= changed
+        entries = spark.createDataFrame(list(current.items()), "id long, value double")
+        leaders.update(spark.createDataFrame(list(changed.items()), "id long, value double"), entries, batch_id)
+        assert leaders.leader("id").first().id == min(current, key=lambda i: (current[i], i))
+
+
+def test_streams_without_valid_records(spark, scratch):
+    none = read_records(spark, data_dir("odd")).where("value = 'no such body'")
+    stream = LedgerStream(spark, os.path.join(scratch, "none"))
+    stream.process_batch(none, 0)
+    stream.process_batch(read_records(spark, data_dir("odd")).selectExpr(
+        "topic", "partition", "offset", "timestamp", "key", "'[]' AS value").limit(20), 1)
+    assert stream.landed_transactions().count() == stream.current_metrics().count() == stream.overall_results().count() == 0
+    assert stream.quarantined().count() > 0
