@@ -146,25 +146,33 @@ def apply_admin_requests(requests: DataFrame, managers: DataFrame, accounts: Dat
                          F.when(~accepted, reason).alias("reason"))
 
 
-def updated_registries(requests: DataFrame, managers: DataFrame, accounts: DataFrame,
-                       currencies: DataFrame) -> dict[str, DataFrame]:
-    """The three registries after applying the requests: new rows appended.
+def accepted_rows(decided: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New rows of the manager, client and currency tables from the result of :func:`apply_admin_requests`."""
+    rows = decided.where("accepted").drop("action").join(distinct_requests(requests), "request_id")
 
-    Managers get revenue 0.0 and clients zeroed metrics, the state before any
-    metric update is applied.
-    """
-    applied = apply_admin_requests(requests, managers, accounts, currencies).where("accepted")
-    reqs = distinct_requests(requests)
-    rows = applied.join(reqs.drop("action"), "request_id")
-    new_managers = rows.where(F.col("action") == "add_manager").select(
-        F.col("assigned_id").alias("id"), "name")
-    new_clients = rows.where(F.col("action") == "add_client").select(
-        F.col("assigned_id").alias("id"), "name",
-        parse_integer(F.col("manager")).alias("mymanager_id"))
-    new_currencies = rows.where(F.col("action") == "add_currency").select(
-        "currency", parse_decimal_number(F.col("rate")).alias("rate"))
+    def of(action: str) -> DataFrame:
+        return rows.where(F.col("action") == action)
+
+    return (of("add_manager").select(F.col("assigned_id").alias("id"), "name"),
+            of("add_client").select(F.col("assigned_id").alias("id"), "name",
+                                    parse_integer(F.col("manager")).alias("mymanager_id")),
+            of("add_currency").select("currency", parse_decimal_number(F.col("rate")).alias("rate")))
+
+
+def seeded(managers: DataFrame, accounts: DataFrame, currencies: DataFrame) -> dict[str, DataFrame]:
+    """Registry rows as stored before any metric update: managers with revenue 0.0, clients with zeroed metrics."""
     return {
-        "account_managers": managers.select("id", "name").unionByName(new_managers).withColumn("revenue", F.lit(0.0)),
-        "client_accounts": seeded_clients(accounts.select("id", "name", "mymanager_id").unionByName(new_clients)),
-        "currency_rates": currencies.select("currency", "rate").unionByName(new_currencies),
+        "account_managers": managers.select("id", "name", F.lit(0.0).alias("revenue")),
+        "client_accounts": seeded_clients(accounts.select("id", "name", "mymanager_id")),
+        "currency_rates": currencies.select("currency", "rate"),
     }
+
+
+def updated_registries(requests: DataFrame, managers: DataFrame, accounts: DataFrame,
+                       currencies: DataFrame) -> dict[str, DataFrame]:
+    """The three registries after applying the requests: new rows appended."""
+    applied = apply_admin_requests(requests, managers, accounts, currencies)
+    new_managers, new_clients, new_currencies = accepted_rows(applied, requests)
+    return seeded(managers.select("id", "name").unionByName(new_managers),
+                  accounts.select("id", "name", "mymanager_id").unionByName(new_clients),
+                  currencies.select("currency", "rate").unionByName(new_currencies))

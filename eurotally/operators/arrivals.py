@@ -25,24 +25,31 @@ def client_statement_as_of(tx: DataFrame, landings: DataFrame, cut_off: dt.datet
     return monthly_statement(tx.where(F.col("client_id").isNotNull()).join(known, RECORD_ID, "left_semi"))
 
 
-def late_window_losses(tx: DataFrame, landings: DataFrame, open_seconds: int = OPEN_SECONDS) -> DataFrame:
-    """Transactions that land after their 30-second bill or hourly count has closed.
+def arrivals(tx: DataFrame, landings: DataFrame) -> DataFrame:
+    """Transactions with a client and the time at which their record landed."""
+    received = (landings.where(F.col("landed_at").isNotNull())
+                .groupBy(*RECORD_ID).agg(F.min("landed_at").alias("landed_at")))
+    return (tx.where(F.col("client_id").isNotNull())
+            .select(*RECORD_ID, "client_id", "ts", "kind", "eur").join(received, RECORD_ID))
+
+
+def window_losses(arrived: DataFrame, seen: DataFrame | None = None, open_seconds: int = OPEN_SECONDS) -> DataFrame:
+    """Rows of :func:`arrivals` that land after their 30-second bill or hourly count has closed.
 
     Stream time is the latest event time that a topic partition has seen so far.
     It is a running maximum inside each hour of arrival, joined to the maximum of
-    the earlier hours, so a busy partition is spread over many groups.
+    the earlier hours, so a busy partition is spread over many groups. ``seen``
+    (topic, partition, latest) continues from rows that arrived before all of these.
     """
-    received = (landings.where(F.col("landed_at").isNotNull())
-                .groupBy(*RECORD_ID).agg(F.min("landed_at").alias("landed_at")))
-    arrived = (tx.where(F.col("client_id").isNotNull())
-               .select(*RECORD_ID, "client_id", "ts", "kind", "eur").join(received, RECORD_ID)
-               .withColumn("hour", F.floor(F.unix_seconds("landed_at") / 3600)))
+    hourly = arrived.withColumn("hour", F.floor(F.unix_seconds("landed_at") / 3600))
+    latest = hourly.groupBy("topic", "partition", "hour").agg(F.max("ts").alias("latest"))
+    if seen is not None:
+        latest = latest.union(seen.select("topic", "partition", F.lit(-(1 << 62)), "latest"))
     before = Window.partitionBy("topic", "partition").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (arrived.groupBy("topic", "partition", "hour").agg(F.max("ts").alias("latest"))
-               .select("topic", "partition", "hour", F.max("latest").over(before).alias("earlier")))
+    earlier = latest.select("topic", "partition", "hour", F.max("latest").over(before).alias("earlier"))
     inside = (Window.partitionBy("topic", "partition", "hour").orderBy("landed_at", "offset")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    timed = (arrived.withColumn("latest", F.max("ts").over(inside))
+    timed = (hourly.withColumn("latest", F.max("ts").over(inside))
              .join(earlier, ["topic", "partition", "hour"])
              .withColumn("stream_time", F.greatest("latest", "earlier")))
 
@@ -54,3 +61,8 @@ def late_window_losses(tx: DataFrame, landings: DataFrame, open_seconds: int = O
         *RECORD_ID, "client_id", "ts", "eur", "stream_time", closed(BILL_SECONDS).alias("lost_bill"),
         ((F.col("kind") == "payment") & closed(COUNT_SECONDS)).alias("lost_count"),
     ).where(F.col("lost_bill") | F.col("lost_count"))
+
+
+def late_window_losses(tx: DataFrame, landings: DataFrame, open_seconds: int = OPEN_SECONDS) -> DataFrame:
+    """Transactions that land after their 30-second bill or hourly count has closed."""
+    return window_losses(arrivals(tx, landings), open_seconds=open_seconds)

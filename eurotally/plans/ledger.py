@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.operators import history, leaders, metrics, transactions, windows
+from eurotally.operators import history, leaders, metrics, settlement, transactions, windows
 from eurotally.session import checkpoint_dir
 from eurotally.sources.tables import read_records
 
@@ -162,6 +162,11 @@ def lowest_balance_per_client(spark: SparkSession, base: str) -> DataFrame:
     return history.lowest_balance_per_client(transactions_of(spark, base))
 
 
+def credit_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every charge is still open and when it was paid off, oldest first."""
+    return settlement.credit_settlement(transactions_of(spark, base))
+
+
 def client_balance_as_of(spark: SparkSession, base: str,
                          as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Credits, payments and balance per client from transactions before ``as_of``."""

@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eurotally.session import checkpoint_dir
-from eurotally.sources.tables import table_path
+from eurotally.sources.tables import read_table, table_path
+from eurotally.streaming.histories import LateLossStream, LowestBalanceStream, StatementStream
 from eurotally.streaming.ledger_stream import LedgerStream
+from eurotally.streaming.registries import RequestStream, StoredMetricsStream
 from eurotally.streaming.windowed import WindowedMetricsStream
 
 #: Most record files that one micro-batch takes.
 FILES_PER_BATCH = 500
 
 
-def record_files(base: str) -> str:
-    """The stored transaction records as a pattern, which a stream can read be it one file or a folder."""
-    path = table_path(base, "tx_records")
+def record_files(base: str, name: str = "tx_records") -> str:
+    """A stored table as a pattern, which a stream can read be it one file or a folder."""
+    path = table_path(base, name)
     return f"{path[:-1]}[{path[-1]}]"
 
 
@@ -35,11 +37,18 @@ def _ledger(spark: SparkSession, base: str, work: str | None, metrics: bool = Tr
     return stream
 
 
+def _folder(spark: SparkSession, work: str | None, name: str) -> str:
+    return work or os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def _consumed(stream, base: str, name: str = "tx_records"):
+    """``stream`` after it has read all files of a table that it had not read before."""
+    stream.run_folder(record_files(base, name), max_files_per_trigger=FILES_PER_BATCH)
+    return stream
+
+
 def _windows(spark: SparkSession, base: str, work: str | None, seconds: int) -> DataFrame:
-    work = work or os.path.join(checkpoint_dir(spark), f"windows-{uuid.uuid4().hex}")
-    stream = WindowedMetricsStream(spark, work, seconds=seconds)
-    stream.run_folder(record_files(base), max_files_per_trigger=FILES_PER_BATCH)
-    return stream.windows()
+    return _consumed(WindowedMetricsStream(spark, _folder(spark, work, "windows"), seconds=seconds), base).windows()
 
 
 def ingest_transaction_records(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -77,3 +86,36 @@ def stream_hourly_payment_count(spark: SparkSession, base: str, work: str | None
     """Payments per client and clock hour, kept by a watermarked stream (a day after each start)."""
     return (_windows(spark, base, work, 3600).where(F.col("n_payments") > 0)
             .select("client_id", "window_start", "window_end", F.col("n_payments").alias("payments")))
+
+
+def stream_lowest_balance(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """The lowest balance each client ever had, late records taking their place in event order."""
+    return _consumed(LowestBalanceStream(spark, _folder(spark, work, "lowest")), base).lowest.current()
+
+
+def stream_monthly_statements(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Monthly statements and bills per client; records count in their month however late they arrive."""
+    return _consumed(StatementStream(spark, _folder(spark, work, "statements")), base).statements()
+
+
+def stream_late_losses(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Late transactions that closed windows miss, reported as records arrive.
+
+    Files must come in the order in which their records landed; inside a file any order will do.
+    """
+    landings = read_table(spark, base, "tx_landings")
+    return _consumed(LateLossStream(spark, _folder(spark, work, "losses"), landings), base).losses.current()
+
+
+def stream_stored_metrics(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Stored client, manager and overall metrics after merging all metric updates, the last write of each winning."""
+    stream = StoredMetricsStream(spark, _folder(spark, work, "metrics"), read_table(spark, base, "client_accounts"),
+                                 read_table(spark, base, "account_managers"))
+    return _consumed(stream, base, "metric_updates").metrics()
+
+
+def stream_admin_requests(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Administration requests applied to the stored registries as they arrive, in order, each id assigned once."""
+    tables = [read_table(spark, base, name) for name in ("account_managers", "client_accounts", "currency_rates")]
+    stream = _consumed(RequestStream(spark, _folder(spark, work, "requests"), *tables), base, "admin_requests")
+    return stream.decisions().drop("reason")

@@ -38,14 +38,14 @@ def read_records(spark: SparkSession, base: str, name: str = "tx_records") -> Da
 
 def read_record_stream(spark: SparkSession, folder: str,
                        max_files_per_trigger: int | None = None,
-                       glob: str = "*.parquet") -> DataFrame:
-    """Read a folder of Parquet record files as a stream with the record schema.
+                       glob: str = "*.parquet", schema: T.StructType = schemas.RECORD) -> DataFrame:
+    """Read a folder of Parquet files as a stream with a declared schema, that of broker records by default.
 
     New files dropped into ``folder`` are picked up in later micro-batches; the
     query's checkpoint remembers which files were read, so a restart resumes
     where it stopped.
     """
-    reader = spark.readStream.schema(schemas.RECORD).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -64,8 +64,7 @@ class LedgerStream:
         self.managers = table("manager_revenue", "manager_id", "revenue double")
         self.results = table("results", "id", "total_credits double, total_payments double, "
                              "client_w_biggest_debt long, manager_w_biggest_revenue long")
-        self.debtors = PartLeaders(spark, os.path.join(workdir, "leading_debtors"), snapshot_every)
-        self.earners = PartLeaders(spark, os.path.join(workdir, "leading_managers"), snapshot_every)
+        self.leaders = PartLeaders(spark, os.path.join(workdir, "leaders"), snapshot_every)
 
     @classmethod
     def in_checkpoint_dir(cls, spark: SparkSession, name: str = "ledger", **options) -> "LedgerStream":
@@ -171,20 +170,22 @@ class LedgerStream:
         return rows.withColumn("revenue", _plus("was_revenue", "more"))
 
     def _rank(self, clients: DataFrame, managers: DataFrame, batch_id: int) -> None:
-        balance = [F.col("client_id").alias("id"), (F.col("payments") - F.col("credits")).alias("value")]
-        revenue = [F.col("manager_id").alias("id"), (-F.col("revenue")).alias("value")]
-        for leaders, changed, table, entry in ((self.debtors, clients, self.clients, balance),
-                                               (self.earners, managers, self.managers, revenue)):
-            leaders.update(changed.select(*entry).where("value is not null"),
-                           table.current(before=batch_id + 1).select(*entry).where("value is not null"), batch_id)
+        """Update the biggest debtor (lowest balance) and the top manager (largest revenue)."""
+        def entries(clients: DataFrame, managers: DataFrame) -> DataFrame:
+            return (clients.select(F.lit("debtor").alias("board"), F.col("client_id").alias("id"),
+                                   (F.col("payments") - F.col("credits")).alias("value"))
+                    .union(managers.select(F.lit("manager"), "manager_id", -F.col("revenue"))).where("value is not null"))
+
+        self.leaders.update(entries(clients, managers), entries(
+            self.clients.current(before=batch_id + 1), self.managers.current(before=batch_id + 1)), batch_id)
 
     def _changed_results(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         """The one results row, new and former; no row while there are no transactions."""
         more = metrics.totals(fresh).select(F.col("total_credits").alias("more_credits"), F.col("total_payments").alias("more_payments"))
         before = self.results.current(before=batch_id)
         before = before.select(*(F.col(name).alias(f"was_{name}") for name in before.columns))
-        row = merge_single_rows(more, before, self.debtors.leader("client_w_biggest_debt"),
-                                self.earners.leader("manager_w_biggest_revenue")).withColumns({
+        leaders = self.leaders.leaders(debtor="client_w_biggest_debt", manager="manager_w_biggest_revenue")
+        row = merge_single_rows(more, before, leaders).withColumns({
             "id": F.lit(RESULTS_ID).cast("long"), "total_credits": _plus("was_total_credits", "more_credits"),
             "total_payments": _plus("was_total_payments", "more_payments")})
         return row.withColumns({"total_balance": F.col("total_payments") - F.col("total_credits"),

@@ -20,9 +20,10 @@ BATCH = "batch_id"
 SNAPSHOT = "snapshot_id"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: str | None, place: str) -> DataFrame | None:
+    """A stored table, read with its declared schema if there is one; ``place`` is its partition column."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(f"{schema}, {place} long") if schema else spark.read).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -57,7 +58,7 @@ class VersionedTable:
          .write.mode("append").partitionBy(SNAPSHOT).parquet(self.snapshots))
 
     def _latest_snapshot(self, before: int | None) -> tuple[DataFrame | None, int | None]:
-        snaps = _read(self.spark, self.snapshots)
+        snaps = _read(self.spark, self.snapshots, self.schema, SNAPSHOT)
         if snaps is None:
             return None, None
         ids = snaps.select(SNAPSHOT).distinct()
@@ -69,7 +70,7 @@ class VersionedTable:
         return snaps.where(F.col(SNAPSHOT) == latest).drop(SNAPSHOT), latest
 
     def current(self, before: int | None = None) -> DataFrame | None:
-        table = _read(self.spark, self.path)
+        table = _read(self.spark, self.path, self.schema, BATCH)
         if table is None:
             return self.spark.createDataFrame([], self.schema) if self.schema else None
         if before is not None:
