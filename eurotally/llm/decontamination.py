@@ -3,7 +3,7 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, also where they are written as one word (5km, €5). Windows of template words from the benchmark are looked up by hash
 in every document. Where a window matches, the values behind the placeholders
-must correspond one to one, as they do when a question is asked anew with other
+must correspond one to one over the whole passage, as they do when a question is asked anew with other
 values, but not when two sentences merely look alike. Names are told by their
 capital, so windows are also looked up with names as plain words, which finds
 copies in other case.
@@ -29,8 +29,10 @@ UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg pound
     cent cents dollar dollars euro euros percent degrees min mins sec secs hr hrs lb lbs oz kilometers kilometres
     kilograms grams meters metres °c °f""".split()
 SIGNS = "$ ¢ £ ¥ € ₹ ₩ ₽ ₺ ₫ ₪ ₦ ₱ ฿ %".split()
-#: Fewest words of a window that must not be placeholders.
+#: Fewest words of a window that must not be placeholders, for it to match with other values.
 LITERALS = 4
+#: Items without such a window match as they are, if they have this many words.
+LEAST_WORDS = 5
 _EDGES = re.compile(rb"^[^0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff]+$")
 _NUMBER = re.compile(rb"[0-9][0-9.,:/]*(st|nd|rd|th)?")
 _SIGN = "[A-Za-z]{0,3}(?:" + "|".join(map(re.escape, SIGNS)) + ")"
@@ -141,9 +143,21 @@ def slots(words: list[bytes], codes: np.ndarray) -> list[bytes]:
     return [fold(bare(word)) for word, code in zip(words, codes) if code <= 3]
 
 
-def consistent(asked: list[bytes], found: list[bytes]) -> bool:
-    """Whether the values of two windows correspond one to one."""
-    return len(set(zip(asked, found))) == len(set(asked)) == len(set(found))
+def one_to_one(pairs: set[tuple[bytes, bytes]]) -> bool:
+    """Whether the values of two passages correspond one to one."""
+    return len(pairs) == len({asked for asked, _ in pairs}) == len({found for _, found in pairs})
+
+
+def passages(places: Iterable[int]) -> Iterator[list[int]]:
+    """Cut sorted places into runs without gaps."""
+    run: list[int] = []
+    for place in places:
+        if run and place > run[-1] + 1:
+            yield run
+            run = []
+        run.append(place)
+    if run:
+        yield run
 
 
 Windows = dict[int, dict[int, list[tuple[int, list[bytes]]]]]
@@ -161,8 +175,11 @@ def benchmark_windows(items: Iterable[tuple[int, str]], width: int, most: int) -
             if not size:
                 continue
             hashes = windows(codes, size)
+            telling = np.convolve(codes > 3, np.ones(size, dtype=int), "valid") >= LITERALS
+            if not telling.any() and len(words) >= LEAST_WORDS:
+                telling[:] = True
             for i, h in enumerate(hashes.tolist()):
-                if (codes[i:i + size] > 3).sum() >= LITERALS:
+                if telling[i]:
                     entry = (item, slots(words[i:i + size], codes[i:i + size]))
                     same = block.setdefault(size, {}).setdefault(h, [])
                     if entry not in same[-1:]:
@@ -176,8 +193,11 @@ def benchmark_windows(items: Iterable[tuple[int, str]], width: int, most: int) -
 
 
 def matches(text: bytes, templates: Templates, block: Windows, keys: dict[int, np.ndarray]) -> dict[int, list[int]]:
-    """Items found in one text: item -> windows, how many of them with other values, first word."""
-    same: dict[tuple[int, int], bool] = {}
+    """Items found in one text: item -> windows, how many of them with other values, first word.
+
+    Windows in a row form a passage, whose values are compared as a whole.
+    """
+    met: dict[int, dict[int, tuple[bool, set]]] = {}
     for words, codes, places in templates.codings(text.split()):
         for size, known in keys.items():
             if len(words) < size:
@@ -186,16 +206,18 @@ def matches(text: bytes, templates: Templates, block: Windows, keys: dict[int, n
             place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             for i in np.flatnonzero(known[place] == hashes).tolist():
                 values = slots(words[i:i + size], codes[i:i + size])
+                telling = (codes[i:i + size] > 3).sum() >= LITERALS
                 for item, asked in block[size][int(hashes[i])]:
-                    if consistent(asked, values):
-                        first = int(places[i])
-                        same[item, first] = same.get((item, first), False) or asked == values
+                    if telling or asked == values:
+                        equal, pairs = met.setdefault(item, {}).get(int(places[i]), (False, set()))
+                        met[item][int(places[i])] = (equal or asked == values, pairs | set(zip(asked, values)))
     found: dict[int, list[int]] = {}
-    for (item, i), equal in same.items():
-        row = found.setdefault(item, [0, 0, i])
-        row[0] += 1
-        row[1] += not equal
-        row[2] = min(row[2], i)
+    for item, at in met.items():
+        for run in passages(sorted(at)):
+            if one_to_one(set().union(*(at[i][1] for i in run))):
+                row = found.setdefault(item, [0, 0, run[0]])
+                row[0] += len(run)
+                row[1] += sum(not at[i][0] for i in run)
     return found
 
 
@@ -206,8 +228,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, most: i
     windows), changed (those with other numbers, names or units) and first_word.
     Whole documents are searched. The benchmark is taken in blocks of about
     ``most`` windows, each of which is broadcast and joined with all documents,
-    so its size is not limited. Null and empty texts match nothing, nor do items
-    with fewer than four words besides placeholders.
+    so its size is not limited. Null and empty texts match nothing. Items with
+    fewer than LITERALS words besides placeholders are found with the same values
+    only, and not at all when shorter than LEAST_WORDS. Rows that share a doc_id
+    share their matches, other columns are ignored, and an empty table gives no rows.
     """
     context = docs.sparkSession.sparkContext
     narrow = docs.select("doc_id", F.col("text").cast("binary").alias("text"))

@@ -67,6 +67,11 @@ def _parts(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(keys, ends), [len(keys)]))
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in 32 bits where all fit, else in 64."""
+    return counts.astype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64)
+
+
 def _save(folder: str, name: str, array: np.ndarray) -> None:
     """Write under a name of its own, then rename, so that a task may run twice."""
     own = f"{folder}/{name}-{uuid.uuid4().hex}"
@@ -115,7 +120,7 @@ class PairModel:
     def lookup(self, kind: str, keys: np.ndarray, columns: int) -> np.ndarray:
         """Stored numbers of each key, zeros for unknown ones."""
         wanted, back = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(wanted), columns), dtype=np.uint32)
+        found = np.zeros((len(wanted), columns), dtype=np.uint64)
         ends = _parts(wanted, self.bits)
         for part in np.flatnonzero(np.diff(ends)):
             path = f"{self.folder}/{kind}-{part}"
@@ -186,18 +191,18 @@ def train(texts: DataFrame, folder: str | None = None) -> PairModel:
     def own_pairs(batches):
         for part, packed in _by_part(batches):
             a, b = (np.concatenate([_unpack(row[i], WORD_BYTES) for row in packed]) for i in (0, 1))
-            counts = np.concatenate([_unpack(row[2], 4, np.uint32) for row in packed])
+            counts = np.concatenate([_unpack(row[2], 4) for row in packed])
             keys, one, (counts,) = _add_up(pair_keys(a, b), counts)
             _save(folder, f"pairs-{part}-keys", keys)
-            _save(folder, f"pairs-{part}-values", counts)
-            a, b, zero = a[one], b[one], np.zeros(len(one), dtype=np.uint32)
+            _save(folder, f"pairs-{part}-values", narrow(counts))
+            a, b, zero = a[one], b[one], np.zeros(len(one), dtype=np.uint64)
             types = [(counts == 1), (counts == 2), (counts > 2)]
-            stats = np.vstack([np.column_stack([counts, zero + 1, zero, zero, zero, zero]),
-                               np.column_stack([zero, zero, counts, *types])]).astype(np.uint32)
+            stats = np.vstack([np.column_stack([counts, zero + np.uint64(1), zero, zero, zero, zero]),
+                               np.column_stack([zero, zero, counts, *types])]).astype(np.uint64)
             words = np.concatenate((b, a))
             keys, one, sums = _add_up(mix(words), *stats.T)
-            yield rows(keys, keys, np.zeros(len(keys), np.uint8), np.column_stack(sums).astype(np.uint32), (8, 1, 24))
-            seen = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
+            yield rows(keys, keys, np.zeros(len(keys), np.uint8), np.column_stack(sums), (8, 1, 48))
+            seen = np.bincount(np.minimum(counts, 5).astype(int), minlength=6)[1:5].astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([seen.tobytes()]), pa.array([b""]), pa.array([b""])],
                                              names=["part", "a", "b", "counts"])
 
@@ -206,11 +211,11 @@ def train(texts: DataFrame, folder: str | None = None) -> PairModel:
             if part < 0:
                 seen, totals = sum(np.frombuffer(row[0], np.int64) for row in packed), np.zeros(3, np.int64)
             else:
-                stats = np.concatenate([_unpack(row[2], 24, "V24").view(np.uint32).reshape(-1, 6) for row in packed])
+                stats = np.concatenate([_unpack(row[2], 48, "V48").view(np.uint64).reshape(-1, 6) for row in packed])
                 keys, _, sums = _add_up(np.concatenate([_unpack(row[0], 8) for row in packed]), *stats.T)
                 _save(folder, f"words-{part}-keys", keys)
-                _save(folder, f"words-{part}-values", np.column_stack(sums).astype(np.uint32))
-                seen = np.bincount(np.minimum(sums[1], 5), minlength=6)[1:].astype(np.int64)
+                _save(folder, f"words-{part}-values", narrow(np.column_stack(sums)))
+                seen = np.bincount(np.minimum(sums[1], 5).astype(int), minlength=6)[1:].astype(np.int64)
                 totals = np.array([sums[0].sum(dtype=np.int64), (sums[0] > 0).sum(), sums[1].sum(dtype=np.int64)])
             yield pa.RecordBatch.from_arrays([pa.array([min(part, 0)], pa.int32()), pa.array([seen.tobytes()]),
                                               pa.array([totals.tobytes()]), pa.array([b""])], names=["part", "a", "b", "counts"])

@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,63 @@ def test_benchmark_questions_are_found_with_other_units_and_signs(spark):
         assert any(codes.tolist() == [1] for _, codes, _ in templates.codings([sign]))
 
 
+def test_values_correspond_over_whole_passages(spark):
+    asked = "Anna buys 3 apples and 4 pears at the old market while her brother waits outside for 20 minutes ."
+    texts = [asked, asked.replace("3", "8").replace("4", "9").replace("20", "45"), asked.replace("3", "7").replace("4", "7").replace("20", "7"),
+             "first convert 5 km to miles . then rest", "first convert 6 km to miles . then rest", "word " * 30_000 + asked, asked]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, item_id long, windows long")
+    bench = spark.createDataFrame([(1, asked), (2, "Convert 5 km to miles ."), (3, "3 4")], "item_id long, text string")
+    rows = decontamination.contaminated(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(0, 1), (1, 1), (3, 2), (5, 1), (6, 1)}
+
+
+def test_counts_beyond_32_bits(tmp_path):
+    keys, _, (counts,) = language_model._add_up(np.array([5, 5, 9], np.uint64), np.array([3_000_000_000, 3_000_000_000, 1], np.uint64))
+    assert counts.tolist() == [6_000_000_000, 1]
+    assert language_model._unpack(language_model._pack(counts, 8), 8).tolist() == counts.tolist()
+    parts = language_model._parts(keys, 3)
+    for part in range(8):
+        inside = slice(parts[part], parts[part + 1])
+        language_model._save(str(tmp_path), f"pairs-{part}-keys", keys[inside])
+        language_model._save(str(tmp_path), f"pairs-{part}-values", language_model.narrow(counts[inside]))
+    model = language_model.PairModel(str(tmp_path), 3)
+    assert model.lookup("pairs", np.array([9, 5, 7], np.uint64), 1)[:, 0].tolist() == [1, 6_000_000_000, 0]
+
+
+def test_terms_are_found_beside_punctuation():
+    known, kinds = toxicity.vocabulary({})
+    for text in ("You are an idiot", "you are an idiot.", "You, idiot, go!", '"Idiot"!'):
+        assert toxicity.match_texts(toxicity.WordHasher(), [text.encode()], known, kinds).sum() == 4.0, text
+    assert toxicity.match_texts(toxicity.WordHasher(), [b"I will kill you.", b"kill time ...", b"...", b""], known, kinds).sum(axis=1).tolist() == [4, 0, 0, 0]
+
+
+def test_pipeline_stages_keep_clean_rows_whole(spark, tmp_path):
+    """Each stage against what it should keep, with odd rows and clashing column names."""
+    import corpus_pipeline
+    rng = random.Random(8)
+    text = lambda: " ".join(rng.choices(["stone", "river", "cloud", "lamp", "field", "iron", "glass"], k=40))
+    asked = "Which of the three grey towers beside the northern harbour was built before the great storm of spring"
+    clean = [(i, text(), "s", 0.0) for i in range(40)]
+    toxic = [(100 + i, f"{text()} You IDIOT, you worthless scum! {text()}", "s", 0.0) for i in range(10)]
+    near = [(200 + i, t + " end", "s", 0.0) for i, t, *_ in clean[:8]]
+    leaked = [(300, f"{text()} {asked} {text()}", "s", 0.0)]
+    odd = [(None, text(), None, None), (400, None, None, None), (401, "", "s", None)]
+    schema = "doc_id long, text string, source string, score double"
+    spark.createDataFrame([(i, int(i >= 100)) for i in (*range(0, 40, 2), *range(100, 110, 2))], "doc_id long, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, asked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs, rows = spark.createDataFrame(clean + toxic + near + leaked + odd, schema), lambda df: sorted(map(str, df.collect()))
+    expect = [clean + near + leaked + odd, clean + leaked + odd, clean + odd]
+    for (_, stage), kept in zip(corpus_pipeline.STAGES, expect):
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "test")
+        assert rows(docs) == rows(spark.createDataFrame(kept, schema))
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    mixed = corpus_pipeline.stored(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)), "test")
+    assert mixed.columns == docs.columns and set(rows(mixed)) <= set(rows(docs)) and max(Counter(rows(mixed)).values()) <= 3
+    placed = corpus_pipeline.shard(spark, mixed, str(tmp_path))
+    assert rows(placed.drop("shard", "slot")) == rows(mixed) and placed.where("slot is null or shard is null").isEmpty()
+
+
 def test_clauses_are_scored_in_context():
     match = lambda *symbols: dict(zip(toxicity.MATCHES, toxicity.match_clause(list(symbols), [1.0] * len(symbols))))
     assert match("insult")["insult"] == 1 and match("target", None, "insult")["directed"] == 1
