@@ -19,14 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eurotally.llm.common import WordHasher, mix, stored, text_blocks
+from eurotally.llm.common import WordHasher, bitmap_of, listed, mix, stored, text_blocks
 
 MOST_WORDS = 5
 #: Characters that end a piece of text become line ends, at which no phrase continues.
 PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of the largest bitmap (64 MB), and of one row that Spark builds it from.
-MOST_BITS, ROW_BITS = 1 << 29, 1 << 15
 #: Most hashes a task counts before it passes them on.
 HELD_HASHES = 1 << 22
 
@@ -51,27 +49,6 @@ def phrase_hashes(hasher: WordHasher, texts: list[bytes], langs: list[str], most
         yield hashes, piece[:len(hashes)] == piece[width - 1:]
 
 
-def listed(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    """Which hashes the bitmap holds."""
-    slots = hashes & np.uint64(len(bitmap) * 8 - 1)
-    return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
-def bitmap_of(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of all values of column ``hash``, of at most MOST_BITS bits."""
-    bits = ROW_BITS
-    while bits < MOST_BITS and bits < 32 * hashes.count():
-        bits *= 2
-    slot = F.col("hash").bitwiseAND(F.lit(bits - 1)) + 1
-    rows = (hashes.groupBy(F.bitmap_bucket_number(slot).alias("row"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
-    bitmap = np.zeros(bits // 8, dtype=np.uint8)
-    for row in rows.toLocalIterator():
-        start = (row["row"] - 1) * ROW_BITS // 8
-        bitmap[start:start + ROW_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap
-
-
 def _blocks(batch, limit: int = 1 << 20):
     return text_blocks(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), limit)
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +19,17 @@ from eurotally.session import checkpoint_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+#: Bits of the largest bitmap (64 MB), and of one row that Spark builds it from.
+MOST_BITS, ROW_BITS = 1 << 29, 1 << 15
+#: Punctuation that may stand before or after a word.
+EDGES = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+_EDGE = np.isin(np.arange(256), list(EDGES))
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -70,6 +77,44 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def listed(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Which hashes the bitmap holds."""
+    slots = hashes & np.uint64(len(bitmap) * 8 - 1)
+    return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def bitmap_of(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of all values of column ``hash``, of at most MOST_BITS bits."""
+    bits = ROW_BITS
+    while bits < MOST_BITS and bits < 32 * hashes.count():
+        bits *= 2
+    slot = F.col("hash").bitwiseAND(F.lit(bits - 1)) + 1
+    rows = (hashes.groupBy(F.bitmap_bucket_number(slot).alias("row"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    bitmap = np.zeros(bits // 8, dtype=np.uint8)
+    for row in rows.toLocalIterator():
+        start = (row["row"] - 1) * ROW_BITS // 8
+        bitmap[start:start + ROW_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not among ``ids``; rows without a doc_id stay.
+
+    Texts are not shuffled: rows that a bitmap of the ids does not list stay where
+    they are, and only the others are joined.
+    """
+    gone = stored(ids.select("doc_id").where("doc_id is not null").distinct(), "ids")
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(gone.select(F.xxhash64("doc_id").alias("hash"))))
+
+    @F.pandas_udf("boolean")
+    def asked(hashes: pd.Series) -> pd.Series:
+        return pd.Series(listed(hashes.to_numpy().view(np.uint64), shared.value))
+
+    hit = F.col("doc_id").isNotNull() & asked(F.xxhash64("doc_id"))
+    return docs.where(~hit).union(docs.where(hit).join(gone.hint("merge"), "doc_id", "left_anti").select(docs.columns))
+
+
 @dataclass
 class Words:
     """The words of several texts: where each lies in the joined bytes, its hash, and words per text."""
@@ -82,6 +127,18 @@ class Words:
     hashes: np.ndarray
     counts: np.ndarray
 
+    def bare(self) -> np.ndarray:
+        """Hashes of the words without punctuation around them; a word of nothing else keeps its own."""
+        data, found = np.frombuffer(self.joined, np.uint8), self.hashes.copy()
+        some = np.flatnonzero(_EDGE[data[self.starts]] | _EDGE[data[self.ends - 1]])
+        inner = np.flatnonzero(~_EDGE[data] & ~_BLANK[data])
+        first = np.searchsorted(inner, self.starts[some])
+        last = np.searchsorted(inner, self.ends[some]) - 1
+        some, first, last = (part[first <= last] for part in (some, first, last))
+        begin, end = inner[first] - 1, inner[last]
+        found[some] = mix((self.sums[end] - self.sums[begin]) * self.inverses[begin])
+        return found
+
     def stems(self, length: int) -> np.ndarray:
         """Hashes of the first ``length`` bytes of each word; 0 where it is not longer."""
         begin = self.starts - 1

@@ -11,6 +11,7 @@ list in four languages, plus words and word stems learned from labelled text.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -128,7 +129,7 @@ def learn_terms(docs: DataFrame, sample: DataFrame, least: int = 5, likelier: fl
                 text = np.repeat(np.arange(len(texts)), words.counts)
                 toxic = np.array(labels, dtype=np.int64)
                 seen = {"term": [], "toxic": []}
-                for hashes in (words.hashes, *map(words.stems, STEMS)):
+                for hashes in (words.bare(), *map(words.stems, STEMS)):
                     pairs = np.unique(np.rec.fromarrays([hashes, text], names="term,text"))
                     pairs = pairs[pairs["term"] != 0]
                     seen["term"].append(pairs["term"])
@@ -175,7 +176,7 @@ def match_texts(hasher: WordHasher, texts: list[bytes], known: np.ndarray, kinds
     found = np.zeros((len(texts), len(MATCHES)))
     if not len(words.hashes):
         return found
-    place = _lookup(words.hashes, known)
+    place = _lookup(words.bare(), known)
     for length in STEMS:
         place = np.where(place < 0, _lookup(words.stems(length), known), place)
     harmful = np.array([kind in ("insult", "threat") for kind, _ in kinds])
@@ -204,35 +205,47 @@ def fit_curve(matches: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, most: int = MOST_LABELLED) -> DataFrame:
-    """Score every document from 0 to 1; higher means toxic is likelier.
+def toxicity_scorer(docs: DataFrame, labels: DataFrame, held_out: Column,
+                    most: int = MOST_LABELLED) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
+    """Learn from labelled documents how to score texts; see :func:`score_toxicity`.
 
-    ``labels`` holds doc_id and toxic (0 or 1); rows where ``held_out`` (an
-    expression on doc_id) is true are never learned from, and at most about
-    ``most`` others are. Returns doc_id, the summed weights of matched clauses
-    (``matches``) and score for every row. Null text counts as empty, which
-    matches nothing. Without labels the built-in terms alone decide.
+    Returns two functions: the first gives the matches of a text column, the second
+    the score of matches.
     """
     sample = stored(labelled_sample(labels, "toxic", held_out, most), "toxicity-sample")
     known, kinds = vocabulary(learn_terms(docs, sample))
 
-    def match(batches):
+    @F.arrow_udf("array<double>")
+    def match(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
-        for batch in batches:
-            found = [match_texts(hasher, texts, known, kinds)
-                     for _, texts in text_blocks(batch.column("text").to_pylist(), batch.column("text").to_pylist())]
-            rows = np.log1p(np.concatenate(found)).tolist() if found else []
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))],
-                                             names=["doc_id", "matches"])
-
-    narrow = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    doc_id = narrow.schema["doc_id"].dataType.simpleString()
-    matched = stored(narrow.mapInArrow(match, f"doc_id {doc_id}, matches array<double>"), "toxicity-matches")
-    rows: pd.DataFrame = matched.join(F.broadcast(sample), "doc_id").select("matches", "label").toPandas()
+        for column in columns:
+            texts = column.to_pylist()
+            found = [match_texts(hasher, block, known, kinds) for _, block in text_blocks(texts, texts)]
+            yield pa.array(np.log1p(np.concatenate(found)).tolist() if found else [], pa.list_(pa.float64()))
+
+    labelled = docs.join(F.broadcast(sample), "doc_id").select(match(F.col("text").cast("binary")).alias("matches"), "label")
+    rows: pd.DataFrame = labelled.toPandas()
     curve = np.array([1.5, 1.5, 1.5, 0.2, 0.2, -2.0])
     if rows["label"].nunique() == 2:
         curve = fit_curve(np.array(rows["matches"].tolist()), rows["label"].to_numpy(float))
-    total = F.lit(float(curve[-1]))
-    for i, weight in enumerate(curve[:-1]):
-        total += F.col("matches")[i] * F.lit(max(0.0, float(weight)))
-    return matched.withColumn("score", 1 / (1 + F.exp(-total)))
+    weights = F.lit([max(0.0, float(weight)) for weight in curve[:-1]])
+
+    def score(matches: Column) -> Column:
+        total = F.aggregate(F.zip_with(matches, weights, lambda m, w: m * w), F.lit(float(curve[-1])), lambda a, b: a + b)
+        return 1 / (1 + F.exp(-total))
+
+    return lambda text: match(text.cast("binary")), score
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, most: int = MOST_LABELLED) -> DataFrame:
+    """Score every document from 0 to 1; higher means toxic is likelier.
+
+    ``labels`` holds doc_id and toxic (0 or 1); rows where ``held_out`` (an
+    expression on doc_id) is true are never learned from, and at most about
+    ``most`` others are. Returns doc_id, the summed weights of matched clauses
+    (``matches``) and score for every row. Null text counts as empty, which
+    matches nothing. Without labels the built-in terms alone decide. Repeated rows
+    are scored alike, other columns are ignored, and an empty table gives no rows.
+    """
+    match, score = toxicity_scorer(docs, labels, held_out, most)
+    return docs.select("doc_id", match(F.col("text")).alias("matches")).withColumn("score", score(F.col("matches")))
