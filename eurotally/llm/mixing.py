@@ -124,18 +124,22 @@ def plan(docs: DataFrame, levels: int = 4, block_rows: int = 1000, seed: int = 7
     rows = tagged.select(F.struct(*names).alias("doc"), "mix.*")
     draws = F.col("full") + F.coalesce(F.array_contains("picked", F.col("key")), F.lit(False)).cast("int")
     return (rows.join(blocks, "source").withColumn("block", F.pmod("key", "blocks"))
-            .join(dealt, ["source", "block"])
+            .join(dealt.hint("merge"), ["source", "block"])
             .select("doc.*", F.struct("size", "source_size", "target", F.slice("shards", F.lit(1), draws).alias("shards"),
                                       F.col("key").alias("order")).alias("mix")))
 
 
+def draws(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
+    """One row per draw: the documents' columns, mix, mix_draw and mix_shard. See :func:`plan`."""
+    return plan(docs, seed=seed, **options).select("*", F.posexplode("mix.shards").alias("mix_draw", "mix_shard"))
+
+
 def mix(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
     """The mixed corpus: the documents' columns and mix_shard, one row per draw.
 
     Rows of a shard lie together, in random order. See :func:`plan`.
     """
-    return (plan(docs, seed=seed, **options)
-            .select("*", F.posexplode("mix.shards").alias("mix_draw", "mix_shard"))
+    return (draws(docs, seed, **options)
             .withColumn("mix_order", F.xxhash64("mix.order", "mix_draw", F.lit(seed)))
             .repartition("mix_shard", F.shiftright("mix_order", 58))
             .sortWithinPartitions("mix_shard", "mix_order").drop("mix", "mix_draw", "mix_order"))
