@@ -60,6 +60,7 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, rounds: int
     Documents with the same value of ``link`` belong together; null links to
     nothing. Shards differ by one row at most. Repeated rows are placed one by
     one. An empty table gives no rows. Columns named shard or slot are replaced.
+    Places are found for row numbers; the rows themselves are moved once, at the end.
     """
     names = [c for c in docs.columns if c not in ("shard", "slot")]
     rows = stored(docs.select(F.struct(*names).alias("doc"), F.xxhash64(link).alias("link"), link.isNull().alias("alone"),
@@ -69,8 +70,8 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, rounds: int
     spread = F.xxhash64("row", F.lit(seed))
     groups = (rows.where(~F.col("alone")).groupBy("link").agg(F.count("*").alias("rows")).where("rows > 1")
               .select("link", F.ceil(F.col("rows") / max(1, total // shards // 2)).alias("parts")))
-    placed = (rows.join(groups, "link", "left")
-              .select("doc", "row", spread.alias("order"), F.pmod(spread, F.lit(shards)).cast("int").alias("start"),
+    placed = (rows.select("row", "link", "alone").join(groups, "link", "left")
+              .select("row", spread.alias("order"), F.pmod(spread, F.lit(shards)).cast("int").alias("start"),
                       F.when(F.col("parts").isNotNull() & ~F.col("alone"),
                              F.xxhash64("link", F.pmod(F.shiftright(spread, 20), F.col("parts")))).alias("part")))
     narrow = rows.select("row", "link", "alone").join(groups, "link").where(~F.col("alone")).select(
@@ -79,7 +80,7 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, rounds: int
     moved = propagate(stored(narrow.groupBy("part", "start").agg(F.count("*").alias("rows")), "shard-groups"), quotas, rounds)
     half = F.shiftrightunsigned("order", 1)
     settled = stored(placed.join(moved, ["part", "start"], "left").select(
-        "doc", "row", F.coalesce("shard", "start").alias("shard"),
+        "row", F.coalesce("shard", "start").alias("shard"),
         F.when(F.col("part").isNull(), half).otherwise(-half - 1).alias("order")), "shard-settled")
 
     counts = dict(settled.groupBy("shard").count().collect())
@@ -91,10 +92,11 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, rounds: int
     extra = F.col("position") - F.get(numbers(quotas), F.col("shard"))
     index = F.get(numbers(over_start), F.col("shard")) + extra
     target = _case(F.col("index"), free_end, list(range(shards)))
-    return (numbered(settled, ["shard"], "order", ["row"])
+    slots = (numbered(settled, ["shard"], "order", ["row"])
             .withColumn("index", F.when(extra >= 0, index))
             .withColumn("target", F.when(F.col("index").isNotNull(), target))
-            .select("doc.*", F.coalesce("target", "shard").alias("shard"),
+            .select("row", F.coalesce("target", "shard").alias("shard"),
                     F.when(F.col("index").isNull(), F.col("position")).otherwise(
                         F.get(numbers([n - e + f for n, e, f in zip(counts, free_end, free)]), F.col("target"))
                         + F.col("index")).cast("long").alias("slot")))
+    return rows.select("row", "doc").join(slots.hint("merge"), "row").select("doc.*", "shard", "slot")
