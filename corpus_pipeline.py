@@ -10,22 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eurotally.llm.common import read, stored
+from eurotally.llm.common import read, stored, without
 from eurotally.llm.decontamination import contaminated
 from eurotally.llm.jaccard_join import similar_groups
-from eurotally.llm.mixing import mix
+from eurotally.llm.mixing import draws
 from eurotally.llm.sharding import balanced_shards
-from eurotally.llm.toxicity import score_toxicity
-
-
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+from eurotally.llm.toxicity import toxicity_scorer
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not. Rows without a doc_id stay."""
-    scores = score_toxicity(docs, read(spark, sf_dir, "labels"), F.lit(False))
-    return _without(docs, scores.where("score >= 0.5"))
+    """Leave out documents that are more likely toxic than not; each row is judged by its own text."""
+    match, score = toxicity_scorer(docs, read(spark, sf_dir, "labels"), F.lit(False))
+    return docs.where(score(match(F.col("text"))) < 0.5)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,21 +29,23 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Of rows that repeat a doc_id one stays. Rows without a doc_id stay.
     """
-    groups = stored(similar_groups(docs), "pipeline-groups")
-    kept = _without(docs, groups.where("doc_id != component_id"))
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    once = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return _without(kept, repeated).union(once)
+    groups = stored(similar_groups(docs), "pipeline-groups").where("doc_id is not null")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = without(docs, groups.where("doc_id != component_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return without(kept, repeated).union(once)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold benchmark questions. Rows without a doc_id stay."""
-    return _without(docs, contaminated(docs, read(spark, sf_dir, "benchmark")))
+    return without(docs, contaminated(docs, read(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that sources meet their target shares; some are drawn up to three times."""
-    return mix(docs).select(docs.columns)
+    return draws(docs).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
