@@ -42,11 +42,13 @@ class Landing:
     def read(self, path: str, schema: T.StructType) -> DataFrame:
         """A table with its declared schema, without rows while nothing has landed."""
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            table = self.spark.read.schema(schema).parquet(path)
+            if table.inputFiles():
+                return table
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], schema)
 
     def earlier(self, batch_id: int, days: list[dt.date] | None = None) -> DataFrame:
         """Transactions landed before batch ``batch_id``, of all event dates or the given ones."""

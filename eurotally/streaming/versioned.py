@@ -23,7 +23,9 @@ SNAPSHOT = "snapshot_id"
 def _read(spark: SparkSession, path: str, schema: str | None, place: str) -> DataFrame | None:
     """A stored table, read with its declared schema if there is one; ``place`` is its partition column."""
     try:
-        return (spark.read.schema(f"{schema}, {place} long") if schema else spark.read).parquet(path)
+        table = (spark.read.schema(f"{schema}, {place} long") if schema else spark.read).parquet(path)
+        # A batch without rows leaves a folder without partitions, whose later files this plan could not read.
+        return table if table.inputFiles() else None
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
