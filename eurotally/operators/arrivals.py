@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eurotally.functions.time import utc_date
 from eurotally.operators.history import monthly_statement
+from eurotally.operators.metrics import credit_sum, payment_sum
 from eurotally.operators.transactions import RECORD_ID
 from eurotally.operators.windows import BILL_SECONDS, COUNT_SECONDS
 
@@ -33,6 +35,29 @@ def arrivals(tx: DataFrame, landings: DataFrame) -> DataFrame:
             .select(*RECORD_ID, "client_id", "ts", "kind", "eur").join(received, RECORD_ID))
 
 
+def daily_close(tx: DataFrame, landings: DataFrame) -> DataFrame:
+    """Each client's day of postings: a transaction is posted on the UTC day on which it landed.
+
+    What lands later never changes a closed day. Late amounts, whose event day is
+    over when they land, are part of ``credits`` and ``payments`` and also shown alone.
+    """
+    posted = arrivals(tx, landings).withColumn("posting_date", utc_date(F.col("landed_at")))
+    late = F.when(utc_date(F.col("ts")) < F.col("posting_date"), F.col("eur"))
+    sums = {"credits": credit_sum(), "payments": payment_sum(),
+            "late_credits": credit_sum(late), "late_payments": payment_sum(late)}
+    days = posted.groupBy("client_id", "posting_date").agg(
+        *[F.coalesce(total, F.lit(0.0)).alias(name) for name, total in sums.items()])
+    upto = (Window.partitionBy("client_id").orderBy("posting_date")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return days.withColumn("closing_balance", F.sum(F.col("payments") - F.col("credits")).over(upto))
+
+
+def unposted_transactions(tx: DataFrame, landings: DataFrame) -> DataFrame:
+    """Valid transactions without a landing time, which no daily close has posted."""
+    return (tx.select(*RECORD_ID, "client_id", "ts", "kind", "eur")
+            .join(landings.where(F.col("landed_at").isNotNull()), RECORD_ID, "left_anti"))
+
+
 def window_losses(arrived: DataFrame, seen: DataFrame | None = None, open_seconds: int = OPEN_SECONDS) -> DataFrame:
     """Rows of :func:`arrivals` that land after their 30-second bill or hourly count has closed.
 

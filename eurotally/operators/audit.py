@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eurotally.functions.time import utc_date
 from eurotally.operators import metrics
-from eurotally.operators.transactions import decode_records
+from eurotally.operators.transactions import decode_records, decode_transactions
 
 
 def duplicate_event_audit(records: DataFrame) -> DataFrame:
@@ -25,6 +25,27 @@ def duplicate_event_audit(records: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def resend_corrections(records: DataFrame) -> DataFrame:
+    """What re-sent events added to each client's ledger, and its metrics without them.
+
+    One record of an event counts and its other copies are surplus. Events are told
+    apart by a digest of key and body, so the bodies themselves are not shuffled.
+    A credit without a body has no digest and is never surplus.
+    """
+    event = F.sha2(F.concat("key", F.lit(":"), "value"), 256)
+    tx = decode_transactions(records.withColumn("event", event), keep=("event",))
+    events = (tx.where(F.col("client_id").isNotNull()).groupBy("client_id", "kind", "event")
+              .agg(F.min("eur").alias("eur"), (F.count("event") - 1).alias("copies")))
+    surplus = F.when(F.col("copies") > 0, F.col("copies") * F.col("eur"))
+    return (events.groupBy("client_id")
+            .agg(F.sum(F.greatest("copies", F.lit(0))).alias("surplus_records"),
+                 F.coalesce(metrics.credit_sum(surplus), F.lit(0.0)).alias("surplus_credits"),
+                 F.coalesce(metrics.payment_sum(surplus), F.lit(0.0)).alias("surplus_payments"),
+                 metrics.credit_sum().alias("credits"), metrics.payment_sum().alias("payments"))
+            .where(F.col("surplus_records") > 0)
+            .withColumn("balance", F.col("payments") - F.col("credits")))
+
+
 def reject_summary(records: DataFrame) -> DataFrame:
     """Rejected transaction records per UTC day, topic and reason."""
     rejects = decode_records(records).where(F.col("reason").isNotNull())

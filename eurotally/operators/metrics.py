@@ -12,7 +12,7 @@ side as 0.0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eurotally.operators.transactions import payments_by_manager
@@ -27,14 +27,14 @@ def _is_payment():
     return F.col("kind") == F.lit("payment")
 
 
-def credit_sum():
-    """Sum of euro credits, NULL without credits."""
-    return F.sum(F.when(_is_credit(), F.col("eur")))
+def credit_sum(amount: Column | None = None):
+    """Sum of euro credits, or of another amount of theirs; NULL without any."""
+    return F.sum(F.when(_is_credit(), F.col("eur") if amount is None else amount))
 
 
-def payment_sum():
-    """Sum of euro payments, NULL without payments."""
-    return F.sum(F.when(_is_payment(), F.col("eur")))
+def payment_sum(amount: Column | None = None):
+    """Sum of euro payments, or of another amount of theirs; NULL without any."""
+    return F.sum(F.when(_is_payment(), F.col("eur") if amount is None else amount))
 
 
 def credit_count():

@@ -81,14 +81,15 @@ def spread(records: DataFrame) -> DataFrame:
     return records if records.rdd.getNumPartitions() >= cores else records.repartition(cores, *RECORD_ID)
 
 
-def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
+def decode_records(records: DataFrame, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every record into transaction columns plus ``reason``.
 
     ``reason`` is NULL for a valid record. With ``distinct`` (the default) the
     result has one row per (topic, partition, offset). Deduplication runs on
     the narrow decoded rows, after the JSON bodies are gone, so the shuffle it
     needs carries about a hundred bytes per record whatever the body size.
-    Works on streaming DataFrames with ``distinct=False``.
+    Works on streaming DataFrames with ``distinct=False``. Columns named in
+    ``keep`` are carried along; copies of a record must agree on them.
 
     Each body is parsed a single time per record, by one ``from_json`` into
     string members inside :func:`evaluate_once`; the validation rules then
@@ -97,7 +98,7 @@ def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     parsed = evaluate_once(
         spread(records).select(
             "topic", "partition", "offset", F.col("timestamp").alias("ts"), "key", "value",
-            F.col("value").isNull().alias("null_body")),
+            F.col("value").isNull().alias("null_body"), *keep),
         [J.read_objects(F.col("value"), BODY_MEMBERS).alias("found")],
     )
     parsed = evaluate_once(parsed, [J.sole_object(F.col("value"), F.col("found")).alias("body")], drop=("value", "found"))
@@ -108,7 +109,7 @@ def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
         F.col("body.Value").alias("value_t"),
         F.col("body.Currency").alias("currency_t"),
         F.col("body.Rate").alias("rate_t"),
-        F.col("body.Manager").alias("manager_t"))
+        F.col("body.Manager").alias("manager_t"), *keep)
     typed = evaluate_once(members, [
         _kind(F.col("topic")).alias("kind"),
         F.col("key").isNotNull().alias("has_key"),
@@ -152,7 +153,7 @@ def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
         valid(currency_out).alias("currency"),
         valid(c("rate")).alias("rate"),
         valid(to_eur(value_out, currency_out, c("rate"))).alias("eur"),
-        "reason")
+        "reason", *keep)
     if distinct:
         # Copies of a record are identical rows, so a distinct over the decoded
         # columns keeps one per (topic, partition, offset). It plans as a hash
@@ -162,7 +163,8 @@ def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     return decoded
 
 
-def decode_transactions(records: DataFrame, distinct: bool = True, kind: str | None = None) -> DataFrame:
+def decode_transactions(records: DataFrame, distinct: bool = True, kind: str | None = None,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid records as typed transactions with their euro amount.
 
     With ``kind`` (``credit`` or ``payment``) the other topic is filtered out in
@@ -170,9 +172,9 @@ def decode_transactions(records: DataFrame, distinct: bool = True, kind: str | N
     """
     if kind:
         records = records.where(F.col("topic") == (CREDIT_TOPIC if kind == "credit" else PAYMENT_TOPIC))
-    return (decode_records(records, distinct)
+    return (decode_records(records, distinct, keep)
             .where(F.col("reason").isNull())
-            .select(*TRANSACTION_COLUMNS))
+            .select(*TRANSACTION_COLUMNS, *keep))
 
 
 def transaction_rejects(records: DataFrame, distinct: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.operators import approx, arrivals, audit, revaluation
+from eurotally.operators import approx, arrivals, audit, charge, revaluation
 from eurotally.plans.ledger import transactions_of
 from eurotally.sources.tables import read_records, read_table
 
@@ -19,6 +19,26 @@ def duplicate_event_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit.duplicate_event_audit(read_records(spark, base))
 
 
+def resend_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """What re-sent events wrongly added to each client's ledger, and its metrics without them."""
+    return audit.resend_corrections(read_records(spark, base))
+
+
+def daily_close(spark: SparkSession, base: str) -> DataFrame:
+    """Each client's postings and closing balance per day of landing, late ones also shown alone."""
+    return arrivals.daily_close(transactions_of(spark, base), read_table(spark, base, "tx_landings"))
+
+
+def unposted_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Valid transactions without a landing time, which the daily close leaves out."""
+    return arrivals.unposted_transactions(transactions_of(spark, base), read_table(spark, base, "tx_landings"))
+
+
+def manager_revenue_in_charge(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue of the managers in charge at the time of payment, beside what is booked to them."""
+    return charge.manager_revenue_in_charge(transactions_of(spark, base, "payment"), read_records(spark, base, "feed_records"))
+
+
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:
     """Rejected transaction records per UTC day, topic and reason."""
     return audit.reject_summary(read_records(spark, base))

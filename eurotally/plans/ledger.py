@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eurotally.operators import history, leaders, metrics, settlement, transactions, windows
+from eurotally.operators import debts, history, leaders, metrics, settlement, transactions, windows
 from eurotally.session import checkpoint_dir
 from eurotally.sources.tables import read_records
 
@@ -167,6 +167,11 @@ def credit_settlement(spark: SparkSession, base: str) -> DataFrame:
     return settlement.credit_settlement(transactions_of(spark, base))
 
 
+def debt_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Every unbroken period in which a client was in debt, and how deep the debt got."""
+    return debts.debt_periods(transactions_of(spark, base))
+
+
 def client_balance_as_of(spark: SparkSession, base: str,
                          as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Credits, payments and balance per client from transactions before ``as_of``."""
