@@ -12,6 +12,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,14 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return found
 
 
+@lru_cache(maxsize=1 << 14)
+def mapped(path: str) -> tuple[np.ndarray, np.ndarray] | None:
+    """Keys and values stored under ``path``, or None; they stay mapped, as every block of text needs most ranges."""
+    if not os.path.exists(f"{path}-keys.npy"):
+        return None
+    return np.load(f"{path}-keys.npy", mmap_mode="r"), np.load(f"{path}-values.npy", mmap_mode="r")
+
+
 @dataclass
 class PairModel:
     """Where the model's arrays lie, and its totals."""
@@ -123,10 +132,9 @@ class PairModel:
         found = np.zeros((len(wanted), columns), dtype=np.uint64)
         ends = _parts(wanted, self.bits)
         for part in np.flatnonzero(np.diff(ends)):
-            path = f"{self.folder}/{kind}-{part}"
-            if os.path.exists(f"{path}-keys.npy"):
+            if stored := mapped(f"{self.folder}/{kind}-{part}"):
+                known, values = stored
                 asked = wanted[ends[part]:ends[part + 1]]
-                known, values = (np.load(f"{path}-{n}.npy", mmap_mode="r") for n in ("keys", "values"))
                 place = np.minimum(np.searchsorted(known, asked), len(known) - 1)
                 hit = known[place] == asked
                 found[ends[part]:ends[part + 1]][hit] = values[place[hit]].reshape(-1, columns)
@@ -150,11 +158,13 @@ def train(texts: DataFrame, folder: str | None = None) -> PairModel:
     """Count all word pairs of ``texts`` (text binary) and store the model.
 
     ``folder`` must be a path that the driver and all workers can open, such as a
-    mounted share; by default it is made in the session's checkpoint folder.
+    mounted share; by default it is made in the session's checkpoint folder. Every model
+    gets a folder of its own inside it.
     """
     folder = (folder or shared_folder(texts.sparkSession, "pair-model")).removeprefix("file://").removeprefix("file:")
     if "://" in folder:
         raise ValueError(f"workers cannot map files in {folder}; name a folder on a mounted share")
+    folder = f"{folder}/{uuid.uuid4().hex}"  # workers keep files mapped, so no two models may share names
     os.makedirs(folder, exist_ok=True)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(3, int(size // RANGE_BYTES).bit_length())
