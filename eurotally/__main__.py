@@ -25,7 +25,7 @@ def jobs() -> dict:
     for module in MODULES:
         for name, func in inspect.getmembers(module, inspect.isfunction):
             if func.__module__ == module.__name__ and not name.startswith("_") \
-                    and name not in ("transactions_of", "shared_transactions_of"):
+                    and name not in ("transactions_of", "summed_transactions_of"):
                 found[name] = func
     return found
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eurotally.operators.transactions import payments_by_manager
+from eurotally.operators.transactions import payments_by_manager, stamped_amount
 
 
 
@@ -111,8 +111,7 @@ def total_balance(tx: DataFrame) -> DataFrame:
 
 def revenue_per_manager(tx: DataFrame) -> DataFrame:
     """Sum of payments per manager stamped on the payment."""
-    return (payments_by_manager(tx).groupBy("manager_id")
-            .agg(F.sum("amount").alias("revenue")))
+    return tx.where(_is_payment()).groupBy("manager_id").agg(F.sum(stamped_amount()).alias("revenue"))
 
 
 def max_payment_per_manager(tx: DataFrame) -> DataFrame:

@@ -189,12 +189,12 @@ def convert_to_eur(tx: DataFrame) -> DataFrame:
     return tx.select("topic", "partition", "offset", "currency", "eur")
 
 
-def payments_by_manager(tx: DataFrame) -> DataFrame:
-    """Each payment attributed to the manager stamped on it.
+def stamped_amount() -> Column:
+    """What a payment adds to its manager's revenue: 0.0 euro without a client key."""
+    return F.when(F.col("client_id").isNull(), F.lit(0.0)).otherwise(F.col("eur"))
 
-    A payment without a client key still reaches its manager, with 0.0 euro.
-    """
+
+def payments_by_manager(tx: DataFrame) -> DataFrame:
+    """Each payment attributed to the manager stamped on it, also without a client key."""
     return (tx.where(F.col("kind") == "payment")
-            .select("topic", "partition", "offset", "manager_id",
-                    F.when(F.col("client_id").isNull(), F.lit(0.0))
-                    .otherwise(F.col("eur")).alias("amount")))
+            .select("topic", "partition", "offset", "manager_id", stamped_amount().alias("amount")))

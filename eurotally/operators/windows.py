@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eurotally.functions.time import utc_month
+from eurotally.functions.time import tumbling_start, utc_month
 from eurotally.operators.metrics import credit_sum, payment_sum
 
 BILL_SECONDS = 30
@@ -95,10 +95,22 @@ def _seconds(duration: str) -> int:
     return int(amount) * factor
 
 
+def condense(tx: DataFrame, seconds: int | None = BILL_SECONDS) -> DataFrame:
+    """Transactions summed by client, manager, kind and window of ``seconds`` (None: over all time).
+
+    Has the columns that sums, balances, revenues, bills and hourly payment counts
+    read, and gives the same values for them; ``n`` is the number of transactions
+    in a row. Jobs with several of these metrics decode and sum the records once.
+    """
+    window = [] if seconds is None else [tumbling_start(F.col("ts"), seconds).alias("ts")]
+    return tx.groupBy("client_id", "manager_id", "kind", *window).agg(F.sum("eur").alias("eur"), F.count("*").alias("n"))
+
+
 def hourly_payment_count(tx: DataFrame, seconds: int = COUNT_SECONDS) -> DataFrame:
-    """Number of payments per client and clock hour."""
+    """Number of payments per client and clock hour; ``tx`` may be condensed."""
+    number = F.sum("n") if "n" in tx.columns else F.count(F.lit(1))
     agg = _keyed(tx, "payment").groupBy("client_id", _window(seconds)).agg(
-        F.count(F.lit(1)).alias("payments"))
+        number.alias("payments"))
     return _flatten(agg, "payments")
 
 

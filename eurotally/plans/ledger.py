@@ -26,20 +26,18 @@ def transactions_of(spark: SparkSession, base: str, kind: str | None = None) ->
     return transactions.decode_transactions(read_records(spark, base), kind=kind)
 
 
-def shared_transactions_of(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded transactions materialised once for jobs that read them several times.
-
-    Jobs that combine several metrics (changelogs, summaries, listings) read
-    the transactions in many branches, each pushing its own filters below
-    the deduplication, so Spark cannot share one scan between them. The
-    decoded rows are written once with a reliable checkpoint in the cluster's
-    checkpoint folder and every branch reads that copy. Unlike a session
-    cache, the copy belongs to this job only: later jobs never read it in
-    place of the records, so they see new files and keep their own filter
-    push-down.
+def summed_transactions_of(spark: SparkSession, base: str, seconds: int | None = windows.BILL_SECONDS) -> DataFrame:
+    """Transactions condensed by window, materialised once for jobs that read them several times.
+
+    Jobs that combine several metrics (changelogs, summaries, listings) read the
+    transactions in many branches, each pushing its own filters below the
+    deduplication, so Spark cannot share one scan between them. Only the sums
+    they need are written, with a reliable checkpoint in the cluster's checkpoint
+    folder. Unlike a session cache, the copy belongs to this job only: later jobs
+    see new files and keep their own filter push-down.
     """
     checkpoint_dir(spark)
-    return transactions_of(spark, base).checkpoint(eager=True)
+    return windows.condense(transactions_of(spark, base), seconds).checkpoint(eager=True)
 
 
 def decode_transactions(spark: SparkSession, base: str) -> DataFrame:

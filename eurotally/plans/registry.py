@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from eurotally.operators import reports
-from eurotally.plans.ledger import shared_transactions_of, transactions_of
+from eurotally.plans.ledger import summed_transactions_of, transactions_of
 from eurotally.sources.tables import read_table
 
 #: Defaults of :func:`clients_without_payments_window` (UTC).
@@ -46,13 +46,13 @@ def report_client_bill(spark: SparkSession, base: str) -> DataFrame:
 def list_clients(spark: SparkSession, base: str) -> DataFrame:
     """Every registered client with its five metrics and nested manager."""
     return reports.list_clients(_accounts(spark, base), _managers(spark, base),
-                                shared_transactions_of(spark, base))
+                                summed_transactions_of(spark, base))
 
 
 def list_managers(spark: SparkSession, base: str) -> DataFrame:
     """Every registered manager with revenue and its sorted, possibly empty, clients."""
     return reports.list_managers(_managers(spark, base), _accounts(spark, base),
-                                 shared_transactions_of(spark, base))
+                                 summed_transactions_of(spark, base, None))
 
 
 def list_currencies(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +62,7 @@ def list_currencies(spark: SparkSession, base: str) -> DataFrame:
 
 def results_summary(spark: SparkSession, base: str) -> DataFrame:
     """The single overall row: totals, balance, biggest debtor and top manager."""
-    return reports.results_summary(shared_transactions_of(spark, base))
+    return reports.results_summary(summed_transactions_of(spark, base, None))
 
 
 def clients_without_payments(spark: SparkSession, base: str) -> DataFrame:
