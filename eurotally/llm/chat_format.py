@@ -86,7 +86,8 @@ def repair_roles(turns: DataFrame) -> DataFrame:
     Returns a row per turn: conv_id, turn, message (number of the message it
     belongs to, from 0), role (repaired), action (keep, merge or relabel), inserted
     (role of an empty message put before it, or null) and rendered; the rendered
-    parts of a conversation in order make up its text. Turns are ordered by turn
+    parts of a conversation in order make up its text. ``<|`` inside a text is
+    written ``<\\|``, so that it opens no turn. Turns are ordered by turn
     number, ties by role and text. Roles are compared in lower case without
     blanks; an unknown or null role takes the cheapest fitting one. Null text is
     empty. A conversation is read as a stream, whatever its length.
@@ -117,6 +118,8 @@ def repair_roles(turns: DataFrame) -> DataFrame:
     ordered = (turns.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
                .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text"))
     empty = F.when(F.col("inserted").isNotNull(), F.concat(F.lit("<|"), "inserted", F.lit("|>\n\n"))).otherwise("")
+    # One more backslash inside "<|", so that no text can open a turn; taking one away gives the text back.
+    body = F.regexp_replace("text", r"<(\\*)\|", r"<\\$1|")
     head = F.when(F.col("action") == "merge", "").otherwise(F.concat(F.lit("<|"), "role", F.lit("|>\n")))
     return ordered.mapInArrow(run, schema).select(
-        "conv_id", "turn", "message", "role", "action", "inserted", F.concat(empty, head, "text", F.lit("\n")).alias("rendered"))
+        "conv_id", "turn", "message", "role", "action", "inserted", F.concat(empty, head, body, F.lit("\n")).alias("rendered"))
