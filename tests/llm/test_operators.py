@@ -52,6 +52,19 @@ def test_exact_duplicates(docs):
         assert row.group_size == len(ids) and row.keep_id == max((i for i in ids if i is not None), default=None)
 
 
+def test_index_splits_full_buckets_and_chains_collisions(spark):
+    # Made-up keys: half of them share their first three bits, and under one key lie two texts.
+    keys = [(i << 58) - (1 << 63) for i in range(0, 64, 4)] + [(1 << 60) + i * (1 << 55) for i in range(16)]
+    rows = [(i, bytes([i]), 1, key, i) for i, key in enumerate(keys)] + [(90, b"x", 1, keys[0], 90), (91, b"x", 1, keys[0], 91)]
+    entries = spark.createDataFrame(rows, "doc_id long, digest binary, bytes int, key long, row long")
+    index = exact_dedup.build_index(exact_dedup.in_buckets(entries, capacity=4)).collect()
+    held = defaultdict(set)
+    for row in index:
+        held[row.bucket].add(row.key)
+    assert len(index) == 33 and max(map(len, held.values())) <= 4 and len(held) > 8
+    assert [(r.chain, r.keep_id, r.group_size) for r in sorted(index, key=lambda r: r.chain) if r.key == keys[0]] == [(0, 0, 1), (1, 91, 2)]
+
+
 def test_similar_groups_match_all_pairs(docs):
     rows = {r.doc_id: words(r.text) for r in docs.where("doc_id is not null").collect()}
     sets = {i: {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set() for i, w in rows.items()}
