@@ -1,8 +1,8 @@
 """Find benchmark questions inside documents, also with other numbers and names.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders, also where they are written as one word (5km, €5). Windows of template words from the benchmark are looked up by hash
-in every document. Where a window matches, the values behind the placeholders
+placeholders, also where they are written as one word (5km, €5). Windows of template words from the benchmark are joined by hash
+with those of every document. Where a window matches, the values behind the placeholders
 must correspond one to one over the whole passage, as they do when a question is asked anew with other
 values, but not when two sentences merely look alike. Names are told by their
 capital, so windows are also looked up with names as plain words, which finds
@@ -12,15 +12,16 @@ copies in other case.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eurotally.llm.common import mix, text_blocks
+from eurotally.llm.common import bitmap_of, listed, mix, stored, text_blocks
 
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
@@ -138,127 +139,107 @@ def windows(codes: np.ndarray, size: int) -> np.ndarray:
     return mix(np.convolve(codes, np.cumprod(np.full(size, 0x9E3779B97F4A7C15, dtype=np.uint64)), "valid"))
 
 
-def slots(words: list[bytes], codes: np.ndarray) -> list[bytes]:
-    """The values behind the placeholders, in order."""
-    return [fold(bare(word)) for word, code in zip(words, codes) if code <= 3]
+@lru_cache(1 << 16)
+def value_hash(value: bytes) -> int:
+    """A signed 64-bit hash of a value, without regard to case and punctuation."""
+    return int.from_bytes(blake2b(fold(bare(value)), digest_size=8).digest(), signed=True)
 
 
-def one_to_one(pairs: set[tuple[bytes, bytes]]) -> bool:
-    """Whether the values of two passages correspond one to one."""
-    return len(pairs) == len({asked for asked, _ in pairs}) == len({found for _, found in pairs})
+def slots(words: list[bytes], codes: np.ndarray) -> list[int]:
+    """Hashes of the values behind the placeholders, in order."""
+    return [value_hash(words[i]) for i in np.flatnonzero(codes <= 3).tolist()]
 
 
-def passages(places: Iterable[int]) -> Iterator[list[int]]:
-    """Cut sorted places into runs without gaps."""
-    run: list[int] = []
-    for place in places:
-        if run and place > run[-1] + 1:
-            yield run
-            run = []
-        run.append(place)
-    if run:
-        yield run
-
-
-Windows = dict[int, dict[int, list[tuple[int, list[bytes]]]]]
-
-
-def benchmark_windows(items: Iterable[tuple[int, str]], width: int, most: int) -> Iterator[Windows]:
-    """Blocks of benchmark windows: window width -> hash -> (item, values), about ``most`` windows each.
+def item_windows(text: bytes, templates: Templates, width: int) -> Iterator[tuple]:
+    """Windows by which a benchmark item is found: size, hash, whether other values may match, and values.
 
     An item shorter than ``width`` is one window of its own length.
     """
-    templates, block, held = Templates(), {}, 0
-    for item, text in items:
-        for words, codes, _ in templates.codings((text or "").encode().split()):
-            size = min(width, len(words))
-            if not size:
-                continue
-            hashes = windows(codes, size)
-            telling = np.convolve(codes > 3, np.ones(size, dtype=int), "valid") >= LITERALS
-            if not telling.any() and len(words) >= LEAST_WORDS:
-                telling[:] = True
-            for i, h in enumerate(hashes.tolist()):
-                if telling[i]:
-                    entry = (item, slots(words[i:i + size], codes[i:i + size]))
-                    same = block.setdefault(size, {}).setdefault(h, [])
-                    if entry not in same[-1:]:
-                        same.append(entry)
-                        held += 1
-        if held >= most:
-            yield block
-            block, held = {}, 0
-    if block:
-        yield block
-
-
-def matches(text: bytes, templates: Templates, block: Windows, keys: dict[int, np.ndarray]) -> dict[int, list[int]]:
-    """Items found in one text: item -> windows, how many of them with other values, first word.
-
-    Windows in a row form a passage, whose values are compared as a whole.
-    """
-    met: dict[int, dict[int, tuple[bool, set]]] = {}
+    for words, codes, _ in templates.codings(text.split()):
+        size = min(width, len(words))
+        if not size:
+            continue
+        hashes = windows(codes, size).view(np.int64).tolist()
+        telling = np.convolve(codes > 3, np.ones(size, dtype=int), "valid") >= LITERALS
+        exact = not telling.any() and len(words) >= LEAST_WORDS
+        for i in range(len(hashes)) if exact else np.flatnonzero(telling).tolist():
+            yield size, hashes[i], not exact, slots(words[i:i + size], codes[i:i + size])
+
+
+def document_windows(text: bytes, templates: Templates, sizes: list[int], bitmap: np.ndarray) -> Iterator[tuple]:
+    """Windows of a document that the benchmark may hold: size, hash, first word, and values."""
     for words, codes, places in templates.codings(text.split()):
-        for size, known in keys.items():
+        for size in sizes:
             if len(words) < size:
                 continue
             hashes = windows(codes, size)
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            for i in np.flatnonzero(known[place] == hashes).tolist():
-                values = slots(words[i:i + size], codes[i:i + size])
-                telling = (codes[i:i + size] > 3).sum() >= LITERALS
-                for item, asked in block[size][int(hashes[i])]:
-                    if telling or asked == values:
-                        equal, pairs = met.setdefault(item, {}).get(int(places[i]), (False, set()))
-                        met[item][int(places[i])] = (equal or asked == values, pairs | set(zip(asked, values)))
-    found: dict[int, list[int]] = {}
-    for item, at in met.items():
-        for run in passages(sorted(at)):
-            if one_to_one(set().union(*(at[i][1] for i in run))):
-                row = found.setdefault(item, [0, 0, run[0]])
-                row[0] += len(run)
-                row[1] += sum(not at[i][0] for i in run)
-    return found
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, most: int = 500_000) -> DataFrame:
+            for i in np.flatnonzero(listed(hashes, bitmap) & listed(hashes >> np.uint64(32), bitmap)).tolist():
+                yield size, int(hashes[i].view(np.int64)), int(places[i]), slots(words[i:i + size], codes[i:i + size])
+
+
+def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """The windows of all benchmark items as a stored table: item_id, size, hash, telling, asked (values)."""
+    schema = "item_id long, size int, hash long, telling boolean, asked array<long>"
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
+
+    def run(batches):
+        templates = Templates()
+        for batch in batches:
+            for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
+                rows = [(item, *row) for row in item_windows(text, templates, width)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                                     names=["item_id", "size", "hash", "telling", "asked"])
+
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return stored(items.mapInArrow(run, schema).distinct(), "benchmark-windows")
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
     """Documents that hold a benchmark item, or ``width`` words in a row of one.
 
     Returns a row per document and item: doc_id, item_id, windows (matching
     windows), changed (those with other numbers, names or units) and first_word.
-    Whole documents are searched. The benchmark is taken in blocks of about
-    ``most`` windows, each of which is broadcast and joined with all documents,
-    so its size is not limited. Null and empty texts match nothing. Items with
-    fewer than LITERALS words besides placeholders are found with the same values
-    only, and not at all when shorter than LEAST_WORDS. Rows that share a doc_id
-    share their matches, other columns are ignored, and an empty table gives no rows.
+    Whole documents are searched. Windows of both tables are joined by hash; a bitmap of
+    fixed size keeps back nearly all document windows that match nothing. Windows
+    in a row form a passage, whose values must correspond one to one. Null and
+    empty texts match nothing. Items with fewer than LITERALS words besides
+    placeholders are found with the same values only, and not at all when shorter
+    than LEAST_WORDS. Rows that share a doc_id share their matches, other columns
+    are ignored, and an empty table gives no rows.
     """
-    context = docs.sparkSession.sparkContext
-    narrow = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    schema = (f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, item_id long, "
-              "windows long, changed long, first_word long")
-    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").toLocalIterator()
-
-    def search(block: Windows) -> DataFrame:
-        shared = context.broadcast(block)
-
-        def run(batches):
-            asked, templates = shared.value, Templates()
-            keys = {size: np.array(sorted(known), dtype=np.uint64) for size, known in asked.items()}
-            for batch in batches:
-                ids = batch.column("doc_id")
-                for start, texts in text_blocks(range(len(ids)), batch.column("text").to_pylist()):
-                    rows = [(n, item, *row) for n, text in zip(start, texts)
-                            for item, row in matches(text, templates, asked, keys).items()]
-                    if rows:
-                        place, *columns = map(pa.array, zip(*rows))
-                        yield pa.RecordBatch.from_arrays([ids.take(place), *columns], names=[
-                            "doc_id", "item_id", "windows", "changed", "first_word"])
-
-        return narrow.mapInArrow(run, schema)
-
-    found = docs.sparkSession.createDataFrame([], schema)
-    for block in benchmark_windows(items, width, most):
-        found = found.unionByName(search(block))
-    return (found.groupBy("doc_id", "item_id").agg(
-        F.sum("windows").alias("windows"), F.sum("changed").alias("changed"), F.min("first_word").alias("first_word")))
+    asked = benchmark_windows(benchmark, width)
+    sizes = sorted(row["size"] for row in asked.select("size").distinct().collect())
+    shared = docs.sparkSession.sparkContext.broadcast(
+        bitmap_of(asked.select("hash").union(asked.select(F.shiftrightunsigned("hash", 32)))))
+    narrow = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
+    doc_id = narrow.schema["doc_id"].dataType.simpleString()
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+
+    def run(batches):
+        bitmap, templates = shared.value, Templates()
+        for batch in batches:
+            keys = batch.select(["doc_id", "row"])
+            for start, texts in text_blocks(range(len(keys)), batch.column("text").to_pylist()):
+                rows = [(n, *row) for n, text in zip(start, texts) for row in document_windows(text, templates, sizes, bitmap)]
+                if rows:
+                    place, *columns = zip(*rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [*keys.take(pa.array(place)).columns, *(pa.array(c, t) for c, t in zip(columns, types))],
+                        names=["doc_id", "row", "size", "hash", "place", "found"])
+
+    same = F.col("asked") == F.col("found")
+    met = (narrow.mapInArrow(run, f"doc_id {doc_id}, row long, size int, hash long, place long, found array<long>")
+           .join(asked, ["size", "hash"]).where(F.col("telling") | same).repartition("row", "item_id"))
+    values = [F.flatten(F.collect_list(side)).alias(side) for side in ("asked", "found")]
+    in_text = Window.partitionBy("row", "item_id").orderBy("place")
+    passages = (met.groupBy("doc_id", "row", "item_id", "place").agg(F.max(same).alias("equal"), *values)
+                .withColumn("passage", F.col("place") - F.row_number().over(in_text))
+                .groupBy("doc_id", "row", "item_id", "passage")
+                .agg(F.count("*").alias("windows"), F.count_if(~F.col("equal")).alias("changed"),
+                     F.min("place").alias("first_word"), *values))
+    different = lambda values: F.size(F.array_distinct(values))
+    pairs = different(F.zip_with("asked", "found", lambda a, b: F.xxhash64(a, b)))
+    return (passages.where((pairs == different("asked")) & (pairs == different("found")))
+            .groupBy("doc_id", "item_id").agg(F.sum("windows").alias("windows"), F.sum("changed").alias("changed"),
+                                              F.min("first_word").alias("first_word")))
