@@ -2,19 +2,20 @@
 
 Per client and tumbling window the stream keeps euro credits, payments, the
 bill (|payments - credits| when the window holds both kinds) and the payment
-count. A window accepts late records until the watermark, the largest event
-time seen minus ``delay``, passes its end; later records for it are dropped
-and its state is released. With a 30-second window, a delay of 86,370
-seconds keeps each window open for a day after its start.
-
-Copies of a record are dropped with ``dropDuplicatesWithinWatermark``: copies
-are identical rows with the same event time, so the deduplication state is
-released together with the window state. The aggregation runs in update mode
-and each micro-batch upserts the windows it changed into a versioned table.
+count. Records are taken until the watermark, the largest event time seen minus
+``delay``, passes them; later ones are dropped. With a 30-second window, a delay
+of 86,370 seconds keeps each window open for a day after its start.
+
+A micro-batch may hold months of records, so no record or window waits in the
+memory of a task. Each micro-batch is summed as a whole, added to the stored sums
+of the windows that are still open, and upserted into a versioned table. The ids
+of its records are stored beside it; only those after the watermark are read
+again, to drop copies that arrive later.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,28 +24,44 @@ from pyspark.sql import functions as F
 from eurotally.operators.metrics import credit_sum, payment_count, payment_sum
 from eurotally.operators.transactions import RECORD_ID, decode_records
 from eurotally.operators.windows import latest_window_per_client
-from eurotally.sources.tables import read_record_stream
-from eurotally.streaming.versioned import VersionedTable
+from eurotally.streaming.runner import run_available
+from eurotally.streaming.versioned import BATCH, VersionedTable
 
 #: Watermark delays that keep a window open one day after its start.
 DAY_AFTER_START = {30: "86370 seconds", 3600: "82800 seconds"}
 
+SUMS = "client_id long, window_start timestamp, window_end timestamp, credits double, payments double, bill double, n_payments long"
+SEEN = f"topic string, partition int, offset long, timestamp timestamp, {BATCH} long"
 
-def windowed_metrics(records: DataFrame, seconds: int = 30, delay: str | None = None) -> DataFrame:
-    """Streaming (or batch) per-client window sums with a watermark on event time."""
-    delay = delay or DAY_AFTER_START.get(seconds, f"{86400 - seconds} seconds")
-    decoded = (decode_records(records, distinct=False)
+
+def _delay(seconds: int, delay: str | None) -> str:
+    return delay or DAY_AFTER_START.get(seconds, f"{86400 - seconds} seconds")
+
+
+def windowed_metrics(records: DataFrame, seconds: int = 30, delay: str | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """Window sums per client, of a stream with a watermark on event time or of all records of a batch.
+
+    The sums of a batch are added to those of ``stored`` windows; only windows that
+    the batch touched are returned, with their latest event time as ``latest``.
+    """
+    decoded = (decode_records(records, distinct=not records.isStreaming)
                .where(F.col("reason").isNull() & F.col("client_id").isNotNull())
-               .drop("reason")
-               .withWatermark("ts", delay)
-               .dropDuplicatesWithinWatermark(RECORD_ID))
+               .drop("reason"))
+    if records.isStreaming:
+        decoded = decoded.withWatermark("ts", _delay(seconds, delay)).dropDuplicatesWithinWatermark(RECORD_ID)
     agg = decoded.groupBy("client_id", F.window("ts", f"{seconds} seconds")).agg(
         credit_sum().alias("credits"), payment_sum().alias("payments"),
-        payment_count().alias("n_payments"))
-    return agg.select(
-        "client_id", F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"), "credits", "payments",
-        F.abs(F.col("payments") - F.col("credits")).alias("bill"), "n_payments")
+        payment_count().alias("n_payments"), F.max("ts").alias("latest"))
+    sums = agg.select("client_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "credits", "payments", "n_payments", "latest")
+    if stored is not None:
+        keys = ["client_id", "window_start", "window_end"]
+        before = stored.select(*keys, "credits", "payments", "n_payments", F.lit(None).cast("timestamp").alias("latest"))
+        sums = sums.union(before).groupBy(*keys).agg(
+            *(F.sum(name).alias(name) for name in ("credits", "payments", "n_payments")), F.max("latest").alias("latest")
+        ).where(F.col("latest").isNotNull())
+    return sums.select("client_id", "window_start", "window_end", "credits", "payments",
+                       F.abs(F.col("payments") - F.col("credits")).alias("bill"), "n_payments", "latest")
 
 
 class WindowedMetricsStream:
@@ -54,30 +71,42 @@ class WindowedMetricsStream:
                  delay: str | None = None):
         self.spark = spark
         self.seconds = seconds
-        self.delay = delay
+        self.delay = _delay(seconds, delay)
         self.table = VersionedTable(spark, os.path.join(workdir, "windows"),
-                                    ["client_id", "window_start"], schema=(
-                                        "client_id long, window_start timestamp, window_end timestamp, credits double, "
-                                        "payments double, bill double, n_payments long"))
+                                    ["client_id", "window_start"], schema=f"{SUMS}, latest timestamp")
+        self.seen = os.path.join(workdir, "seen")
         self.checkpoint = os.path.join(workdir, "_checkpoint")
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.write(changed, batch_id)
+    def _watermark(self, batch_id: int) -> dt.datetime | None:
+        """The watermark as it stood when the batch before ``batch_id`` began; None while there is none."""
+        latest = self.table.current(before=batch_id - 1).agg(F.max("latest").alias("latest"))
+        return latest.select(F.col("latest") - F.expr(f"INTERVAL {self.delay}")).first()[0]
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the records of one micro-batch that are neither late nor copies of earlier ones."""
+        passed = self._watermark(batch_id) if batch_id > 1 else None
+        fresh, stored = batch, None
+        if passed is not None:
+            fresh = fresh.where(F.col("timestamp") > F.lit(passed))
+        if batch_id:
+            seen = self.spark.read.schema(SEEN).parquet(self.seen).where(F.col(BATCH) < batch_id)
+            stored = self.table.current(before=batch_id)
+            if passed is not None:
+                seen = seen.where(F.col("timestamp") > F.lit(passed))
+                stored = stored.where(F.col("window_start") > F.lit(passed - dt.timedelta(seconds=self.seconds)))
+            fresh = fresh.join(seen.select(*RECORD_ID), RECORD_ID, "left_anti")
+        (batch.select(*RECORD_ID, "timestamp", F.lit(batch_id).cast("long").alias(BATCH))
+         .write.mode("append").partitionBy(BATCH).parquet(self.seen))
+        self.table.write(windowed_metrics(fresh, self.seconds, stored=stored), batch_id)
 
     def run_folder(self, folder: str, glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> None:
-        stream = read_record_stream(self.spark, folder, max_files_per_trigger, glob)
-        query = (windowed_metrics(stream, self.seconds, self.delay).writeStream
-                 .outputMode("update").foreachBatch(self._upsert)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
+        """Consume every record file now in ``folder`` and stop; resumes on the next call."""
+        run_available(self.spark, folder, self.process_batch, self.checkpoint, glob, max_files_per_trigger)
 
     def windows(self) -> DataFrame | None:
         """Current windows: credits, payments, bill (NULL unless both kinds) and payments count."""
-        return self.table.current()
+        return self.table.current().drop("latest")
 
     def latest_bills(self) -> DataFrame | None:
         """Each client's bill of its latest window that has one (``last_month_bill``)."""

@@ -71,6 +71,15 @@ def test_windows_equal_batch_when_nothing_is_late(spark, scratch):
     assert_same_rows(spark_rows(stream.latest_bills()), spark_rows(latest_bill_per_client(tx)))
 
 
+def test_windows_hold_no_records_in_state(spark, scratch):
+    source = os.path.join(scratch, "source")
+    _write_files(spark, source, [[_credit(0, 0), _credit(1, 30)]])
+    stream = WindowedMetricsStream(spark, os.path.join(scratch, "windows"), seconds=30)
+    stream.run_folder(source)
+    assert stream.windows().count() == 2
+    assert not os.path.exists(os.path.join(stream.checkpoint, "state"))
+
+
 def test_feed_stream_keeps_first_seen_across_runs(spark, scratch):
     feed = read_records(spark, data_dir("odd"), "feed_records")
     source = os.path.join(scratch, "source")
