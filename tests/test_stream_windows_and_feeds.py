@@ -80,6 +80,18 @@ def test_windows_hold_no_records_in_state(spark, scratch):
     assert not os.path.exists(os.path.join(stream.checkpoint, "state"))
 
 
+def test_hourly_counts_add_up_over_replayed_batches(spark, scratch):
+    def payment(offset, seconds):
+        return record(offset, "payment", 1, seconds, {"Counter": offset, "Value": 1, "Currency": "Euro", "Rate": 1.0, "Manager": 3})
+
+    batches = [[payment(0, 0), payment(1, 3600)], [payment(0, 0), payment(2, 5)], [payment(2, 5), payment(3, 7)]]
+    for batch_id in (0, 0, 1, 2, 2):
+        stream = WindowedMetricsStream(spark, scratch, seconds=3600)
+        stream.process_batch(spark.createDataFrame(batches[batch_id], RECORD), batch_id)
+    got = {int(r.window_start.timestamp() - EPOCH.timestamp()): r.n_payments for r in stream.windows().collect()}
+    assert got == {0: 3, 3600: 1}
+
+
 def test_feed_stream_keeps_first_seen_across_runs(spark, scratch):
     feed = read_records(spark, data_dir("odd"), "feed_records")
     source = os.path.join(scratch, "source")
