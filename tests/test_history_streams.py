@@ -137,6 +137,14 @@ def test_settlement_equals_a_queue(spark, slice_rows):
     assert {r.offset: (r.amount, r.open_amount, r.settled) for r in found} == micros
 
 
+def test_settlement_reads_its_transactions_once(spark, scratch):
+    row = (CREDIT_TOPIC, 0, 0, EPOCH, "credit", 1, 1, 0, 5.0, "Euro", 1.0, 5.0)
+    spark.createDataFrame([row], TRANSACTION).write.parquet(os.path.join(scratch, "tx"))
+    found = settlement.credit_settlement(spark.read.parquet(os.path.join(scratch, "tx")))
+    assert [r.open_amount for r in found.collect()] == [5.0]
+    assert not [file for file in found.inputFiles() if scratch in file]
+
+
 def test_added_rows_are_kept(spark, scratch):
     from eurotally.plans import admin as jobs
     for _ in range(2):
