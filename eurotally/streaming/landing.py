@@ -62,8 +62,14 @@ class Landing:
         landed = self.read(path, schema).where(
             F.col("event_date").isin([row["event_date"] for row in span])
             & F.col("offset").between(min(row["first"] for row in span), max(row["last"] for row in span)))
-        fresh = rows.join(landed.where(F.col(BATCH) < batch_id).select(*RECORD_ID), RECORD_ID, "left_anti")
-        missing = fresh.join(landed.where(F.col(BATCH) == batch_id).select(*RECORD_ID), RECORD_ID, "left_anti")
+        # Most batches bring dates or offsets that have not landed yet; their rows need no comparison and are not moved for it.
+        found = {row["earlier"] for row in landed.select((F.col(BATCH) < batch_id).alias("earlier")).distinct().collect()}
+        fresh = rows
+        if True in found:
+            fresh = rows.join(landed.where(F.col(BATCH) < batch_id).select(*RECORD_ID), RECORD_ID, "left_anti").persist()
+        missing = fresh
+        if False in found:
+            missing = fresh.join(landed.where(F.col(BATCH) == batch_id).select(*RECORD_ID), RECORD_ID, "left_anti")
         # Rebalancing by date writes few files per date, and adaptive execution
         # splits a date that holds a large share of the rows.
         (missing.withColumn(BATCH, F.lit(batch_id).cast("long")).hint("rebalance", "event_date")
@@ -78,9 +84,9 @@ class Landing:
         span = decoded.groupBy("event_date").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
         valid = decoded.where(F.col("reason").isNull()).drop("reason")
         invalid = decoded.where(F.col("reason").isNotNull()).select(*RECORD_ID, "ts", "reason", "event_date")
-        fresh = self._append(valid, self.transactions, LANDED, span, batch_id).persist()
+        fresh = self._append(valid, self.transactions, LANDED, span, batch_id)
         try:
-            self._append(invalid, self.quarantine, REJECTED, span, batch_id)
+            self._append(invalid, self.quarantine, REJECTED, span, batch_id).unpersist()
             yield fresh
         finally:
             fresh.unpersist()
