@@ -1,7 +1,10 @@
-"""What landing moves between tasks. Records are made up for the tests."""
+"""What landing and decoding move between tasks. Records are made up for the tests."""
 
 from __future__ import annotations
 
+import pytest
+
+from eurotally.operators.transactions import decode_records
 from eurotally.schemas import RECORD
 from eurotally.streaming.landing import Landing
 from tests.ledger_records import record
@@ -22,3 +25,12 @@ def test_new_offsets_are_not_compared_with_landed_ones(spark, scratch):
         with landing.taken(_records(spark, *offsets), batch_id) as fresh:
             assert ("Join" in _plan(fresh)) == (new < 2)
             assert fresh.count() == new
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_rows_are_partitioned_before_copies_are_dropped(spark, copies):
+    records = _records(spark, *range(20)).repartition(spark.sparkContext.defaultParallelism + 1)
+    decoded = decode_records(records.union(records) if copies == 2 else records)
+    moved = _plan(decoded).split("Exchange hashpartitioning")
+    assert len(moved) == 2 and "HashAggregate" in moved[0] and "HashAggregate" not in moved[1]
+    assert decoded.count() == 20
