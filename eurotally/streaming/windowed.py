@@ -15,7 +15,6 @@ again, to drop copies that arrive later.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +40,8 @@ def _delay(seconds: int, delay: str | None) -> str:
 def windowed_metrics(records: DataFrame, seconds: int = 30, delay: str | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Window sums per client, of a stream with a watermark on event time or of all records of a batch.
 
-    The sums of a batch are added to those of ``stored`` windows; only windows that
-    the batch touched are returned, with their latest event time as ``latest``.
+    The sums of a batch are added to those of ``stored`` windows. Only windows that the
+    batch touched are returned, with the latest event time it brought as ``latest``.
     """
     decoded = (decode_records(records, distinct=not records.isStreaming)
                .where(F.col("reason").isNull() & F.col("client_id").isNotNull())
@@ -61,7 +60,8 @@ def windowed_metrics(records: DataFrame, seconds: int = 30, delay: str | None =
             *(F.sum(name).alias(name) for name in ("credits", "payments", "n_payments")), F.max("latest").alias("latest")
         ).where(F.col("latest").isNotNull())
     return sums.select("client_id", "window_start", "window_end", "credits", "payments",
-                       F.abs(F.col("payments") - F.col("credits")).alias("bill"), "n_payments", "latest")
+                       F.abs(F.col("payments") - F.col("credits")).alias("bill"), "n_payments",
+                       *([] if records.isStreaming else ["latest"]))
 
 
 class WindowedMetricsStream:
@@ -77,23 +77,23 @@ class WindowedMetricsStream:
         self.seen = os.path.join(workdir, "seen")
         self.checkpoint = os.path.join(workdir, "_checkpoint")
 
-    def _watermark(self, batch_id: int) -> dt.datetime | None:
-        """The watermark as it stood when the batch before ``batch_id`` began; None while there is none."""
+    def _watermark(self, batch_id: int) -> int | None:
+        """The watermark in microseconds as it stood when the batch before ``batch_id`` began; None while there is none."""
         latest = self.table.current(before=batch_id - 1).agg(F.max("latest").alias("latest"))
-        return latest.select(F.col("latest") - F.expr(f"INTERVAL {self.delay}")).first()[0]
+        return latest.select(F.unix_micros(F.col("latest") - F.expr(f"INTERVAL {self.delay}"))).first()[0]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add the records of one micro-batch that are neither late nor copies of earlier ones."""
         passed = self._watermark(batch_id) if batch_id > 1 else None
         fresh, stored = batch, None
         if passed is not None:
-            fresh = fresh.where(F.col("timestamp") > F.lit(passed))
+            fresh = fresh.where(F.col("timestamp") > F.timestamp_micros(F.lit(passed)))
         if batch_id:
             seen = self.spark.read.schema(SEEN).parquet(self.seen).where(F.col(BATCH) < batch_id)
             stored = self.table.current(before=batch_id)
             if passed is not None:
-                seen = seen.where(F.col("timestamp") > F.lit(passed))
-                stored = stored.where(F.col("window_start") > F.lit(passed - dt.timedelta(seconds=self.seconds)))
+                seen = seen.where(F.col("timestamp") > F.timestamp_micros(F.lit(passed)))
+                stored = stored.where(F.col("window_start") > F.timestamp_micros(F.lit(passed - self.seconds * 1_000_000)))
             fresh = fresh.join(seen.select(*RECORD_ID), RECORD_ID, "left_anti")
         (batch.select(*RECORD_ID, "timestamp", F.lit(batch_id).cast("long").alias(BATCH))
          .write.mode("append").partitionBy(BATCH).parquet(self.seen))
