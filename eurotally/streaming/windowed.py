@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eurotally.operators.metrics import credit_sum, payment_count, payment_sum
-from eurotally.operators.transactions import RECORD_ID, decode_records
+from eurotally.operators.transactions import RECORD_ID, decode_records, tasks_for
 from eurotally.operators.windows import latest_window_per_client
 from eurotally.streaming.runner import run_available
 from eurotally.streaming.versioned import BATCH, VersionedTable
@@ -37,13 +37,15 @@ def _delay(seconds: int, delay: str | None) -> str:
     return delay or DAY_AFTER_START.get(seconds, f"{86400 - seconds} seconds")
 
 
-def windowed_metrics(records: DataFrame, seconds: int = 30, delay: str | None = None, stored: DataFrame | None = None) -> DataFrame:
+def windowed_metrics(records: DataFrame, seconds: int = 30, delay: str | None = None, stored: DataFrame | None = None,
+                     dealt_out: bool = False) -> DataFrame:
     """Window sums per client, of a stream with a watermark on event time or of all records of a batch.
 
     The sums of a batch are added to those of ``stored`` windows. Only windows that the
     batch touched are returned, with the latest event time it brought as ``latest``.
+    ``dealt_out`` is that of :func:`decode_records`.
     """
-    decoded = (decode_records(records, distinct=not records.isStreaming)
+    decoded = (decode_records(records, distinct=not records.isStreaming, dealt_out=dealt_out)
                .where(F.col("reason").isNull() & F.col("client_id").isNotNull())
                .drop("reason"))
     if records.isStreaming:
@@ -84,20 +86,23 @@ class WindowedMetricsStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add the records of one micro-batch that are neither late nor copies of earlier ones."""
+        (batch.select(*RECORD_ID, "timestamp", F.lit(batch_id).cast("long").alias(BATCH))
+         .write.mode("append").partitionBy(BATCH).parquet(self.seen))
+        ids = self.spark.read.schema(SEEN).parquet(self.seen)
         passed = self._watermark(batch_id) if batch_id > 1 else None
-        fresh, stored = batch, None
+        # Files may hold any number of records; their ids, just written, tell how many tasks should decode them.
+        tasks = tasks_for(ids.where(F.col(BATCH) == batch_id).count(), self.spark.sparkContext.defaultParallelism)
+        fresh, stored = batch.repartition(tasks, *RECORD_ID), None
         if passed is not None:
             fresh = fresh.where(F.col("timestamp") > F.timestamp_micros(F.lit(passed)))
         if batch_id:
-            seen = self.spark.read.schema(SEEN).parquet(self.seen).where(F.col(BATCH) < batch_id)
+            seen = ids.where(F.col(BATCH) < batch_id)
             stored = self.table.current(before=batch_id)
             if passed is not None:
                 seen = seen.where(F.col("timestamp") > F.timestamp_micros(F.lit(passed)))
                 stored = stored.where(F.col("window_start") > F.timestamp_micros(F.lit(passed - self.seconds * 1_000_000)))
             fresh = fresh.join(seen.select(*RECORD_ID), RECORD_ID, "left_anti")
-        (batch.select(*RECORD_ID, "timestamp", F.lit(batch_id).cast("long").alias(BATCH))
-         .write.mode("append").partitionBy(BATCH).parquet(self.seen))
-        self.table.write(windowed_metrics(fresh, self.seconds, stored=stored), batch_id)
+        self.table.write(windowed_metrics(fresh, self.seconds, stored=stored, dealt_out=True), batch_id)
 
     def run_folder(self, folder: str, glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> None:

@@ -170,3 +170,20 @@ def test_running_restamp_stream_finds_clients_added_between_batches(spark, scrat
     finally:
         query.stop()
     assert sorted((r.client_id, r.manager_id) for r in stream.transactions().collect()) == [(1, 7), (2, 7)]
+
+
+def test_one_file_is_decoded_by_many_tasks(spark, scratch, monkeypatch):
+    """However many records a file holds, a task decodes a bounded number of them."""
+    from eurotally.operators import transactions
+    from eurotally.streaming import windowed
+
+    monkeypatch.setattr(transactions, "TASK_RECORDS", 10)
+    tasks, decode = [], windowed.decode_records
+    monkeypatch.setattr(windowed, "decode_records", lambda records, **options: (
+        tasks.append(records.rdd.getNumPartitions()), decode(records, **options))[1])
+    source = os.path.join(scratch, "source")
+    _write_files(spark, source, [[_credit(offset, offset) for offset in range(100)]])
+    stream = WindowedMetricsStream(spark, os.path.join(scratch, "windows"), seconds=30)
+    stream.run_folder(source)
+    assert tasks == [10]
+    assert stream.windows().agg(F.sum("credits")).first()[0] == 100
