@@ -5,6 +5,10 @@ with an anti join against the table itself, so no state grows in the stream. Onl
 landed rows with the event dates and offsets of the batch are read for that: copies
 of a record agree in both. Invalid records go to ``quarantine`` with their reason.
 
+Records are dealt out by event date and record id before they are decoded, so they
+move once: copies meet in one task, each task decodes a bounded number of records
+and writes the files of few dates.
+
 A replayed batch yields the same fresh rows again and appends only those that it
 had not written before it failed.
 """
@@ -22,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eurotally.functions.time import utc_date
-from eurotally.operators.transactions import RECORD_ID, decode_records
+from eurotally.operators.transactions import RECORD_ID, decode_records, tasks_for
 from eurotally.schemas import TRANSACTION
-from eurotally.streaming.versioned import BATCH
+from eurotally.streaming.versioned import BATCH, no_rows
 
 _PLACE = [T.StructField(BATCH, T.LongType()), T.StructField("event_date", T.DateType())]
 LANDED = T.StructType([*TRANSACTION.fields, *_PLACE])
@@ -48,7 +52,7 @@ class Landing:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-        return self.spark.createDataFrame([], schema)
+        return no_rows(self.spark, schema)
 
     def earlier(self, batch_id: int, days: list[dt.date] | None = None) -> DataFrame:
         """Transactions landed before batch ``batch_id``, of all event dates or the given ones."""
@@ -70,18 +74,24 @@ class Landing:
         missing = fresh
         if False in found:
             missing = fresh.join(landed.where(F.col(BATCH) == batch_id).select(*RECORD_ID), RECORD_ID, "left_anti")
-        # Rebalancing by date writes few files per date, and adaptive execution
-        # splits a date that holds a large share of the rows.
-        (missing.withColumn(BATCH, F.lit(batch_id).cast("long")).hint("rebalance", "event_date")
+        if path == self.quarantine or missing is not rows:
+            # Few rows of each task are left, or a join has dealt them out by record id. Rebalancing by date writes
+            # few files per date, and adaptive execution splits a date that holds a large share of the rows.
+            missing = missing.hint("rebalance", "event_date")
+        (missing.withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy("event_date").parquet(path))
         return fresh
 
     @contextmanager
     def taken(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Land one micro-batch; gives its valid transactions that are new."""
-        decoded = decode_records(batch).withColumn("event_date", utc_date(F.col("ts"))).persist()
+        dated = batch.withColumn("event_date", utc_date(F.col("timestamp")))
         # One row per event date in the batch, which the time it spans bounds, not its size.
-        span = decoded.groupBy("event_date").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+        span = dated.groupBy("event_date").agg(
+            F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("n")).collect()
+        tasks = tasks_for(sum(row["n"] for row in span), self.spark.sparkContext.defaultParallelism)
+        dealt = dated.repartitionByRange(tasks, "event_date", *RECORD_ID)
+        decoded = decode_records(dealt, keep=("event_date",), dealt_out=True).persist()
         valid = decoded.where(F.col("reason").isNull()).drop("reason")
         invalid = decoded.where(F.col("reason").isNotNull()).select(*RECORD_ID, "ts", "reason", "event_date")
         fresh = self._append(valid, self.transactions, LANDED, span, batch_id)

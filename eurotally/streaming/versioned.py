@@ -15,11 +15,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "batch_id"
 SNAPSHOT = "snapshot_id"
 
 
+def no_rows(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
+    """A table without rows, which Spark leaves out of joins and unions when it plans them."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def _read(spark: SparkSession, path: str, schema: str | None, place: str) -> DataFrame | None:
     """A stored table, read with its declared schema if there is one; ``place`` is its partition column."""
     try:
@@ -74,7 +80,7 @@ class VersionedTable:
     def current(self, before: int | None = None) -> DataFrame | None:
         table = _read(self.spark, self.path, self.schema, BATCH)
         if table is None:
-            return self.spark.createDataFrame([], self.schema) if self.schema else None
+            return no_rows(self.spark, self.schema) if self.schema else None
         if before is not None:
             table = table.where(F.col(BATCH) < before)
         base, snapshot_id = self._latest_snapshot(before)
