@@ -64,10 +64,12 @@ def windowed_bill(tx: DataFrame, seconds: int = BILL_SECONDS, how: str = "inner"
     With ``how="inner"`` (the ledger's rule) only windows holding both kinds
     have a bill; ``"outer"`` counts a missing side as 0.0.
     """
-    agg = (_keyed(tx).groupBy("client_id", _window(seconds))
-           .agg(_bill(how).alias("bill"))
+    # Most windows hold one transaction, so nearly every row is moved: the start alone names a window.
+    agg = (_keyed(tx).select("client_id", "kind", "eur", _window(seconds).start.alias("window_start"))
+           .groupBy("client_id", "window_start").agg(_bill(how).alias("bill"))
            .where(F.col("bill").isNotNull()))
-    return _flatten(agg, "bill")
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds))
+    return agg.select("client_id", "window_start", end.alias("window_end"), "bill")
 
 
 def daily_bill(tx: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from eurotally.operators.transactions import decode_records
+from eurotally.operators import transactions
+from eurotally.operators.transactions import decode_records, decode_transactions
+from eurotally.operators.windows import windowed_bill
 from eurotally.schemas import RECORD
 from eurotally.streaming.landing import Landing
 from tests.ledger_records import record
@@ -34,3 +36,19 @@ def test_rows_are_partitioned_before_copies_are_dropped(spark, copies):
     moved = _plan(decoded).split("Exchange hashpartitioning")
     assert len(moved) == 2 and "HashAggregate" in moved[0] and "HashAggregate" not in moved[1]
     assert decoded.count() == 20
+
+
+def test_new_rows_move_once_to_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(transactions, "TASK_RECORDS", 10)
+    landing = Landing(spark, scratch)
+    with landing.taken(_records(spark, *range(40)), 0) as fresh:
+        moves = _plan(fresh).split("Initial Plan")[-1].split("Exchange ")[1:]
+        assert len(moves) == 1 and moves[0].startswith("rangepartitioning(event_date")
+        assert fresh.rdd.getNumPartitions() == 4
+        assert fresh.count() == 40
+    assert spark.read.parquet(landing.transactions).count() == 40
+
+
+def test_bills_are_moved_by_the_start_of_their_window(spark):
+    plan = _plan(windowed_bill(decode_transactions(_records(spark, 1, 2))))
+    assert "hashpartitioning(client_id" in plan and ", window_start" in plan.split("hashpartitioning(client_id")[1].split(")")[0]
