debt_periods: read the records once and move rows once to their hour

Symptom: debt_periods shuffled about ten times the bytes it read and decoded every record twice.
Evidence: On 0.09 GB (3.9 million records) it read 7,861,942 rows, wrote 872 MB of shuffle and read 998 MB back; the joins with earlier hours ran their whole input again, as a filter on one side kept Spark from sharing it.
Fix: Rows go once to the hour of their client, where all windows find them. One join brings the balance before each hour and the hour in which a running debt began, so periods need no second numbering and join.
Effect: at 1 GB of input CPU 2103 -> 1361 s, shuffle 9.38 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 0.89 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 990 -> 705 MB; at 6 GB of input CPU 10789 -> 6360 s, shuffle 57.86 -> 26.34 GB, spill 0.00 -> 0.00 GB, read 10.75 -> 5.37 GB, longest task 46 -> 71 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 1998 -> 1173 s, shuffle 9.06 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 0.88 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 1023 -> 638 MB.

@@ -1,8 +1,9 @@
 """Periods in which clients were in debt.
 
 Amounts are decimals with four places, so a balance of exactly zero is no debt.
-Balances and period numbers are counted inside clock hours on top of the hours
-before, so that a busy client is spread over many groups.
+Balances are summed inside clock hours on top of the hours before, so that a busy
+client is spread over many groups. A period that outlasts its hour is named by the
+hour in which it began, which later hours find in the summaries of those before.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 from eurotally.operators.segments import hour_of
 
 
-def _with_earlier_hours(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """``rows`` and the sum of ``value`` over the earlier hours of their client."""
+def _hours(running: DataFrame) -> DataFrame:
+    """Per client and hour: the balance before and after it, and the hour in which a debt carried into it began."""
     before = Window.partitionBy("client_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = rows.groupBy("client_id", "hour").agg(F.sum(value).alias("total")).select(
-        "client_id", "hour", F.coalesce(F.sum("total").over(before), F.lit(0)).alias(name))
-    return rows.join(hours, ["client_id", "hour"])
+    hours = (running.groupBy("client_id", "hour").agg(F.sum("amount").alias("total"), F.max("inside").alias("highest"))
+             .withColumn("opening", F.coalesce(F.sum("total").over(before), F.lit(0))))
+    # A debt can only have begun in an hour that was not spent in debt from its start to its end.
+    free = (F.col("opening") >= 0) | (F.col("opening") + F.col("highest") >= 0)
+    return hours.select("client_id", "hour", "opening", (F.col("opening") + F.col("total") < 0).alias("ends_in_debt"),
+                        F.max(F.when(free, F.col("hour"))).over(before).alias("debt_hour"))
 
 
 def debt_periods(tx: DataFrame) -> DataFrame:
@@ -28,25 +32,33 @@ def debt_periods(tx: DataFrame) -> DataFrame:
     is NULL while the debt lasts.
     """
     amount = F.bround("eur", 4).cast("decimal(28,4)")
-    moments = (tx.where(F.col("client_id").isNotNull())
-               .groupBy("client_id", hour_of("ts").alias("hour"), "ts")
-               .agg(F.sum(F.when(F.col("kind") == "payment", amount).otherwise(-amount)).alias("change")))
-    inside = (Window.partitionBy("client_id", "hour").orderBy("ts")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    balance = F.col("balance")
-    earlier = balance - F.col("change")
-    turns = (_with_earlier_hours(moments, "change", "opening")
-             .withColumn("balance", F.col("opening") + F.sum("change").over(inside))
-             .select("client_id", "hour", "ts", "balance",
-                     F.when((balance < 0) & (earlier >= 0), 1).otherwise(0).alias("begins"),
-                     ((balance >= 0) & (earlier < 0)).alias("ends")))
-    # A period's rows, up to the start of the next one, share the number of starts so far.
-    numbered = (turns.withColumn("inside", F.sum("begins").over(inside))
-                .groupBy("client_id", "hour", "inside")
-                .agg(F.sum("begins").alias("begins"), F.min(F.when(F.col("begins") == 1, F.col("ts"))).alias("began_at"),
-                     F.min(F.when(F.col("ends"), F.col("ts"))).alias("ended_at"), F.min("balance").alias("lowest")))
-    return (_with_earlier_hours(numbered, "begins", "before")
-            .groupBy("client_id", (F.col("before") + F.col("inside")).alias("period"))
+    inside = Window.partitionBy("client_id", "hour").orderBy("ts")
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_hour = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Rows move once to the hour of their client; all that is summed inside hours finds them there.
+    # The range up to a row includes all others of its time. Rows without a time go first, not in
+    # the join below, which would filter one of its sides only and have the records decoded twice.
+    running = (tx.where(F.col("client_id").isNotNull())
+               .select("client_id", hour_of("ts").alias("hour"), "ts",
+                       F.when(F.col("kind") == "payment", amount).otherwise(-amount).alias("amount"))
+               .where("hour is not null")
+               .repartition("client_id", "hour")
+               .withColumn("inside", F.sum("amount").over(inside.rangeBetween(Window.unboundedPreceding, Window.currentRow))))
+    balances = running.join(_hours(running), ["client_id", "hour"]).select(
+        "client_id", "hour", "debt_hour", "ends_in_debt", "ts", "opening", (F.col("opening") + F.col("inside")).alias("balance"))
+    balance, earlier = F.col("balance"), F.coalesce(F.lag("balance").over(inside), "opening")
+    turns = balances.select(
+        "client_id", "hour", "debt_hour", "ends_in_debt", "ts", "balance",
+        F.when((balance < 0) & (earlier >= 0), F.col("ts")).alias("began_at"),
+        F.when((balance >= 0) & (earlier < 0), F.col("ts")).alias("ended_at"))
+    # A period is named by the hour of its start and its number there, or 0 if it outlasts that hour.
+    number, last = F.count("began_at").over(upto), F.count("began_at").over(all_hour)
+    named = (turns.select("*", number.alias("number"), last.alias("last"))
+             .where("balance < 0 or ended_at is not null")
+             .select("client_id", "began_at", "ended_at", "balance",
+                     F.when(F.col("number") == 0, F.col("debt_hour")).otherwise(F.col("hour")).alias("hour"),
+                     F.when(F.col("ends_in_debt") & (F.col("number") == F.col("last")), 0).otherwise(F.col("number")).alias("number")))
+    return (named.groupBy("client_id", "hour", "number")
             .agg(F.min("began_at").alias("began_at"), F.min("ended_at").alias("ended_at"),
-                 F.min("lowest").cast("double").alias("lowest_balance"))
-            .where(F.col("period") > 0).drop("period"))
+                 F.min("balance").cast("double").alias("lowest_balance"))
+            .drop("hour", "number"))

@@ -86,3 +86,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]):
     e_sorted = sorted(expected, key=lambda r: _sort_key(r, float_cols))
     for a, e in zip(a_sorted, e_sorted):
         assert _close(a, e), f"row {a} != expected {e}"
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The plan that ran when ``df`` was collected; shared exchanges show their input once."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

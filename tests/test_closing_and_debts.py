@@ -10,7 +10,7 @@ from eurotally.operators import arrivals, audit, charge, debts
 from eurotally.operators.feeds import CLIENT_FEED_TOPIC
 from eurotally.operators.transactions import decode_transactions
 from eurotally.schemas import RECORD, TX_LANDINGS
-from tests.frames import assert_same_rows, spark_rows
+from tests.frames import assert_same_rows, executed_plan, spark_rows
 from tests.ledger_records import EPOCH, dt, record
 
 
@@ -44,6 +44,19 @@ def test_debt_periods_equal_a_walk_through_each_ledger(spark):
     assert_same_rows(spark_rows(debts.debt_periods(decode_transactions(records))), expected)
 
 
+def test_debts_that_outlast_their_hour_come_from_one_reading_of_the_records(spark):
+    hour = 3600
+    events = [("credit", 1, 10, 5), ("payment", 1, hour + 5, 2), ("credit", 1, hour + 9, 4), ("payment", 1, 5 * hour, 7),
+              ("credit", 1, 5 * hour + 1, 1), ("payment", 1, 5 * hour + 2, 1), ("credit", 1, 5 * hour + 3, 3),
+              ("payment", 1, 7 * hour, 1), ("credit", 2, hour, 1), ("payment", 2, hour, 1), ("credit", None, 0, 9)]
+    rows = [record(i, kind, client, t, body(value)) for i, (kind, client, t, value) in enumerate(events)]
+    untimed = (*record(99, "credit", 3, 0, body(1))[:3], None, "3", json.dumps(body(1)))
+    found = debts.debt_periods(decode_transactions(spark.createDataFrame([*rows, *rows[:4], untimed], RECORD)))
+    assert_same_rows(spark_rows(found), [
+        (1, at(10), at(5 * hour), -7.0), (1, at(5 * hour + 1), at(5 * hour + 2), -1.0), (1, at(5 * hour + 3), None, -3.0)])
+    assert executed_plan(found).count("Scan ExistingRDD") == 1
+
+
 def test_closed_days_never_change(spark):
     day = 86_400
     records = spark.createDataFrame([
