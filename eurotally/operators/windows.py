@@ -10,7 +10,7 @@ day of the UTC month instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eurotally.functions.time import tumbling_start, utc_month
@@ -64,6 +64,8 @@ def windowed_bill(tx: DataFrame, seconds: int = BILL_SECONDS, how: str = "inner"
     With ``how="inner"`` (the ledger's rule) only windows holding both kinds
     have a bill; ``"outer"`` counts a missing side as 0.0.
     """
+    if how == "inner" and seconds == BILL_SECONDS and "both_kinds" in tx.columns:
+        tx = tx.where("both_kinds")
     # Most windows hold one transaction, so nearly every row is moved: the start alone names a window.
     agg = (_keyed(tx).select("client_id", "kind", "eur", _window(seconds).start.alias("window_start"))
            .groupBy("client_id", "window_start").agg(_bill(how).alias("bill"))
@@ -103,9 +105,17 @@ def condense(tx: DataFrame, seconds: int | None = BILL_SECONDS) -> DataFrame:
     Has the columns that sums, balances, revenues, bills and hourly payment counts
     read, and gives the same values for them; ``n`` is the number of transactions
     in a row. Jobs with several of these metrics decode and sum the records once.
+    Rows by window tell in ``both_kinds`` whether the client has credits and payments
+    there, so that bills need not move the many windows that have none.
     """
-    window = [] if seconds is None else [tumbling_start(F.col("ts"), seconds).alias("ts")]
-    return tx.groupBy("client_id", "manager_id", "kind", *window).agg(F.sum("eur").alias("eur"), F.count("*").alias("n"))
+    sums = F.sum("eur").alias("eur"), F.count("*").alias("n")
+    if seconds is None:
+        return tx.groupBy("client_id", "manager_id", "kind").agg(*sums)
+    # All rows of a client's window meet in one task, which sums and compares them.
+    placed = tx.select("client_id", "manager_id", "kind", "eur", tumbling_start(F.col("ts"), seconds).alias("ts"))
+    window = Window.partitionBy("client_id", "ts")
+    return (placed.repartition("client_id", "ts").groupBy("client_id", "manager_id", "kind", "ts").agg(*sums)
+            .withColumn("both_kinds", F.min("kind").over(window) < F.max("kind").over(window)))
 
 
 def hourly_payment_count(tx: DataFrame, seconds: int = COUNT_SECONDS) -> DataFrame:
